@@ -1,0 +1,41 @@
+"""SQL statements of the activity copy's result, for checking the job against a SQL engine.
+
+They read the landed tables as they were before the run (cursors from the registry).
+"""
+
+# Rows one copy run appends: enabled installations with a cursor, ids above it, dated 2020
+# on, displayable action and non-vendor user of the same installation, repeats once.
+ACTIVITY_DELTA_SQL = """
+SELECT DISTINCT l.id, l.user_id, l.date, l.action_id, l.installation_id
+FROM users_actions_log l
+JOIN installations i ON i.id = l.installation_id
+WHERE i.connect = '1' AND i.max_ual IS NOT NULL AND l.id > i.max_ual
+  AND l.date >= TIMESTAMP '2020-01-01 00:00:00'
+  AND EXISTS (SELECT 1 FROM users_actions a WHERE a.installation_id = l.installation_id
+              AND a.id = l.action_id AND a.to_display = 1)
+  AND EXISTS (SELECT 1 FROM users u WHERE u.installation_id = l.installation_id
+              AND u.id = l.user_id AND u.organization_id <> 15)
+"""
+
+# Rows a full recopy of installation 2 holds afterwards, whatever its cursor or flag.
+BACKFILL_INSTALLATION_SQL = """
+SELECT DISTINCT l.id, l.user_id, l.date, l.action_id, l.installation_id
+FROM users_actions_log l
+WHERE l.installation_id = 2
+  AND l.date >= TIMESTAMP '2020-01-01 00:00:00'
+  AND EXISTS (SELECT 1 FROM users_actions a WHERE a.installation_id = l.installation_id
+              AND a.id = l.action_id AND a.to_display = 1)
+  AND EXISTS (SELECT 1 FROM users u WHERE u.installation_id = l.installation_id
+              AND u.id = l.user_id AND u.organization_id <> 15)
+"""
+
+# Cursors after one copy run: enabled installations with a cursor move up to their
+# highest log id (never down); all others keep their stored value.
+CURSOR_ADVANCE_SQL = """
+SELECT i.id, i.name,
+       CASE WHEN i.connect = '1' AND i.max_ual IS NOT NULL AND h.hi IS NOT NULL
+            THEN greatest(i.max_ual, h.hi) ELSE i.max_ual END AS max_ual
+FROM installations i
+LEFT JOIN (SELECT installation_id, max(id) AS hi FROM users_actions_log GROUP BY 1) h
+       ON h.installation_id = i.id
+"""
