@@ -56,11 +56,25 @@ def name_key(name: str | Column) -> Column:
     lower-cases character by character (so accents stay and 'ß' does not become 'ss').
     Empty results become null so that callers can drop them with one null test.
     """
-    collapsed = F.regexp_replace(col(name), r"\s+", " ")
-    key = F.lower(F.trim(collapsed))
+    collapsed = F.regexp_replace(col(name), WHITE_SPACE_RUN, " ")
+    key = F.lower(strip_space(collapsed))
     return F.when(key != "", key)
 
 
+# A run of white space, Unicode spaces and tabs included.
+WHITE_SPACE_RUN = r"(?U)\s+"
+
+
+def strip_space(c: str | Column) -> Column:
+    """Remove white space (tabs and Unicode spaces too) at both ends."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
+def normalized_label(c: str | Column) -> Column:
+    """Trim white space at both ends and lower-case (inner spacing is kept)."""
+    return F.lower(strip_space(c))
+
+
 def is_non_empty(c: str | Column) -> Column:
     """Neither null nor the empty string."""
     return F.coalesce(col(c) != F.lit(""), F.lit(False))

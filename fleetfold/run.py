@@ -17,7 +17,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from .jobs.activity_copy import ActivityCopy
-from .plans import catalog
+from .plans import accounts, activity, catalog, content, fleet, quality, sessions
 from .session import build_session, new_run_dir
 from .sources.tables import FleetTables
 
@@ -57,6 +57,162 @@ def research_group_summary(spark: SparkSession, root: str) -> DataFrame:
     return catalog.research_group_summary(_t(spark, root))
 
 
+# ---- activity reports ----------------------------------------------------------------------
+
+def activity_enriched(spark: SparkSession, root: str) -> DataFrame:
+    return activity.activity_enriched(_t(spark, root))
+
+
+def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return activity.daily_active_users(_t(spark, root))
+
+
+def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return activity.monthly_active_users(_t(spark, root))
+
+
+def action_usage_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return activity.action_usage_monthly(_t(spark, root))
+
+
+def module_usage_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return activity.module_usage_monthly(_t(spark, root))
+
+
+def organization_activity(spark: SparkSession, root: str) -> DataFrame:
+    return activity.organization_activity(_t(spark, root))
+
+
+def country_activity(spark: SparkSession, root: str) -> DataFrame:
+    return activity.country_activity(_t(spark, root))
+
+
+def activity_by_role(spark: SparkSession, root: str) -> DataFrame:
+    return activity.activity_by_role(_t(spark, root))
+
+
+def yearly_activity(spark: SparkSession, root: str) -> DataFrame:
+    return activity.yearly_activity(_t(spark, root))
+
+
+def hourly_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    return activity.hourly_weekday_profile(_t(spark, root))
+
+
+def new_user_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return activity.new_user_cohort_retention(_t(spark, root))
+
+
+def feature_adoption(spark: SparkSession, root: str) -> DataFrame:
+    return activity.feature_adoption(_t(spark, root))
+
+
+# ---- account reports -----------------------------------------------------------------------
+
+def user_last_activity(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.user_last_activity(_t(spark, root))
+
+
+def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.dormant_accounts(_t(spark, root))
+
+
+def inactive_admin_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.inactive_admin_accounts(_t(spark, root))
+
+
+def top_actions_per_installation(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.top_actions_per_installation(_t(spark, root))
+
+
+def top_users_per_installation(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.top_users_per_installation(_t(spark, root))
+
+
+def users_per_organization(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.users_per_organization(_t(spark, root))
+
+
+def duplicate_usernames(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.duplicate_usernames(_t(spark, root))
+
+
+def cross_installation_users(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.cross_installation_users(_t(spark, root))
+
+
+def organization_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.organization_name_matches(_t(spark, root))
+
+
+# ---- research content reports --------------------------------------------------------------
+
+def research_group_content_by_organization(spark: SparkSession, root: str) -> DataFrame:
+    return content.research_group_content_by_organization(_t(spark, root))
+
+
+def installation_content_totals(spark: SparkSession, root: str) -> DataFrame:
+    return content.installation_content_totals(_t(spark, root))
+
+
+def germplasm_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return content.germplasm_growth_monthly(_t(spark, root))
+
+
+def research_groups_without_owner(spark: SparkSession, root: str) -> DataFrame:
+    return content.research_groups_without_owner(_t(spark, root))
+
+
+def configuration_key_variants(spark: SparkSession, root: str) -> DataFrame:
+    return content.configuration_key_variants(_t(spark, root))
+
+
+# ---- data quality checks -------------------------------------------------------------------
+
+def key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.key_violations(_t(spark, root))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_references(_t(spark, root))
+
+
+def late_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_rows(_t(spark, root))
+
+
+# ---- registry and cursors ------------------------------------------------------------------
+
+def cursor_read(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.cursor_read(_t(spark, root))
+
+
+def cursor_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.cursor_lookup(_t(spark, root))
+
+
+def cursor_lag(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.cursor_lag(_t(spark, root))
+
+
+def installation_health(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.installation_health(_t(spark, root))
+
+
+def load_registry(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.load_registry(_t(spark, root))
+
+
+# ---- sessions ------------------------------------------------------------------------------
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.user_sessions(_t(spark, root))
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.session_summary(_t(spark, root))
+
+
 # ---- the activity copy -----------------------------------------------------------------------
 
 def activity_delta(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
