@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from ..functions.columns import copyable_date, is_enabled, outside_vendor
 from ..operators.dedupe import distinct_log
 from ..operators.joins import semi_join
+from ..operators.ordered import kth_smallest_bound
 from ..schemas import COPIED_COLUMNS
 from ..sources.tables import FleetTables
 from .cursors import CursorStore
@@ -184,3 +185,94 @@ class ActivityCopy:
         self.publish(plan.bounds)
         self.record(audit)
         return copied, audit
+
+
+# Cursor value an installation is reset to before a full recopy.
+RESET_CURSOR = 0
+
+
+class Backfill(ActivityCopy):
+    """Recopy one installation's whole qualifying history, replacing its earlier copies.
+
+    Order: publish the reset cursor, replace the installation's partition of the
+    consolidated log with its whole history up to the fixed highest id, then publish that
+    id as its cursor. Other installations' copies and cursors are not touched. The
+    installation takes part whatever its registry flag or stored cursor.
+    """
+
+    job_name = "backfill_installation"
+
+    def run_for(self, installation_id: int) -> DataFrame:
+        self.store.ensure(self.t.installations)
+        cursors = self.store.cursors()
+        cursors[installation_id] = RESET_CURSOR
+        self.store.publish(cursors)
+        hi = (self.t.log.where(F.col(K) == installation_id)
+              .agg(F.max("id").alias("hi")).first()["hi"])
+        log = self.t.log.where(F.col(K) == installation_id)
+        if hi is not None:
+            log = log.where(F.col("id") <= hi)
+        rows = distinct_log(copyable_activity(log, self.t)).withColumn(
+            "from_id", F.lit(RESET_CURSOR).cast("bigint"))
+        # Replacing the installation's partition folder clears what earlier runs copied.
+        (rows.drop(K).write.mode("overwrite").partitionBy("from_id")
+         .parquet(f"{self.table_path}/{K}={installation_id}"))
+        if hi is not None:
+            cursors[installation_id] = max(RESET_CURSOR, hi)
+            self.store.publish(cursors)
+        copied = self.consolidated().where(F.col(K) == installation_id).select(*COPIED_COLUMNS)
+        audit = self.spark.createDataFrame(
+            [(self.job_name, installation_id, copied.count(), "ok")], AUDIT_SCHEMA)
+        self.record(audit)
+        return copied
+
+
+# Most distinct log ids one installation considers in one round of a catch-up.
+CATCHUP_ROUND_IDS = 100_000
+
+# Width of the id ranges used to find each round's upper bound exactly.
+CATCHUP_ID_BUCKET = 1 << 16
+
+
+class BatchedCatchup(ActivityCopy):
+    """Bring lagging installations up to date in capped rounds.
+
+    Each round, every enabled installation with a cursor considers at most
+    ``round_ids`` of its lowest distinct log ids above the cursor, copies those that pass
+    the filters into its own ``from_id`` partition and saves the highest id considered as
+    its cursor. A stop between rounds resumes from the saved cursors; a stop inside a round
+    redoes that round into the same partition. Rounds end when no id is left.
+    """
+
+    job_name = "batched_catchup"
+
+    def round_bounds(self, lows: dict[int, int], round_ids: int) -> list[Bounds]:
+        ranges = F.broadcast(self.spark.createDataFrame(
+            sorted(lows.items()), "_k int, _lo bigint"))
+        pending = (self.t.log.select(K, "id")
+                   .where(F.col(K).isin(list(lows)) & (F.col("id") > min(lows.values())))
+                   .join(ranges, F.col(K) == F.col("_k"))
+                   .where(F.col("id") > F.col("_lo")).select(K, "id"))
+        bounds = kth_smallest_bound(pending, [K], "id", round_ids, CATCHUP_ID_BUCKET).collect()
+        return [Bounds(r[K], lows[r[K]], r["bound"]) for r in sorted(bounds, key=lambda r: r[K])]
+
+    def run_rounds(self, round_ids: int = CATCHUP_ROUND_IDS,
+                   max_rounds: int | None = None) -> tuple[DataFrame, int]:
+        """Run rounds until none is left (or ``max_rounds``); returns the rows copied by
+        all rounds of this call, and the number of rounds run."""
+        self.store.ensure(self.t.installations)
+        enabled = [r["id"] for r in
+                   self.t.installations.where(is_enabled("connect")).select("id").collect()]
+        written: list[Bounds] = []
+        rounds = 0
+        while max_rounds is None or rounds < max_rounds:
+            cursors = self.store.cursors()
+            lows = {k: cursors[k] for k in enabled if cursors.get(k) is not None}
+            bounds = self.round_bounds(lows, round_ids) if lows else []
+            if not bounds:
+                break
+            self.write(bounds)
+            self.publish(bounds)
+            written.extend(bounds)
+            rounds += 1
+        return self.copied(written), rounds

@@ -74,7 +74,8 @@ class CursorStore:
 
     def seed(self, installations: DataFrame) -> int:
         """First version, taken from the registry's stored cursors (nulls kept)."""
-        rows = installations.select(F.col("id").alias("k"), "max_ual").collect()
+        rows = (installations.where(F.col("id").isNotNull())
+                .select(F.col("id").alias("k"), "max_ual").collect())
         return self.publish({r["k"]: r["max_ual"] for r in rows})
 
     def ensure(self, installations: DataFrame) -> None:

@@ -1,0 +1,92 @@
+"""SQL statements of what the write jobs leave behind, over the landed tables as they were
+before the run. Dense keys are stated in the order the jobs assign them."""
+
+# The consolidated user table of all enabled installations.
+CONSOLIDATE_USERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY u.installation_id, u.id) - 1 AS INTEGER) AS index,
+       u.organization_id, u.id AS user_id, u.name AS username, u.role AS user_role,
+       u.language_id AS language, u.creation_date, u.is_adminisrator AS admin, u.active,
+       u.create_research_group AS create_RG, u.varieties, u.installation_id
+FROM users u JOIN installations i ON i.id = u.installation_id AND i.connect = '1'
+"""
+
+# The consolidated organization table: organizations with a known country.
+CONSOLIDATE_ORGANIZATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY o.installation_id, o.id) - 1 AS INTEGER) AS index,
+       o.id AS organization_id, o.name AS organization, c.name AS country, o.installation_id
+FROM organizations o
+JOIN lookups c ON c.installation_id = o.installation_id AND c.lookup = 'countries'
+     AND c.id = o.country_id
+JOIN installations i ON i.id = o.installation_id AND i.connect = '1'
+"""
+
+# The action catalog rebuilt from installation 1; names over 255 characters quarantined.
+REFRESH_ACTION_CATALOG_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY a.id) - 1 AS INTEGER) AS index,
+       CAST(a.id AS INTEGER) AS id, a.name, a.path, a.arguments, a.action_type_id,
+       t.name AS action_type, a.category_id, c.name AS category, a.appmod_id, m.name AS appmod,
+       a.installation_id
+FROM users_actions a
+LEFT JOIN lookups t ON t.installation_id = a.installation_id
+     AND t.lookup = 'users_actions_types' AND t.id = a.action_type_id
+LEFT JOIN lookups c ON c.installation_id = a.installation_id
+     AND c.lookup = 'users_actions_categories' AND c.id = a.category_id
+LEFT JOIN lookups m ON m.installation_id = a.installation_id
+     AND m.lookup = 'application_modules' AND m.id = a.appmod_id
+WHERE a.installation_id = 1 AND a.to_display = 1 AND coalesce(length(a.name) <= 255, true)
+"""
+
+# The destination installations table, without cursors.
+REFRESH_INSTALLATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) - 1 AS INTEGER) AS index, id, name, connect, host,
+       port, database, "user", password, ssh_host, ssh_port, ssh_user, ssh_password
+FROM installations
+"""
+
+# Every organization of every enabled installation, installation id last.
+ALL_ORGANIZATIONS_SQL = """
+SELECT o.id, o.name, o.country_id, o.created_at, o.installation_id
+FROM organizations o JOIN installations i ON i.id = o.installation_id AND i.connect = '1'
+"""
+
+# The per-installation user overview answered by the fan-out, one row per enabled one.
+FAN_OUT_QUERY_SQL = """
+SELECT count(u.id) AS users, count(CASE WHEN u.active = 1 THEN 1 END) AS active_users,
+       count(CASE WHEN u.is_adminisrator = 1 THEN 1 END) AS admins,
+       max(u.creation_date) AS newest_account, i.id AS installation_id
+FROM installations i LEFT JOIN users u ON u.installation_id = i.id
+WHERE i.connect = '1'
+GROUP BY i.id
+"""
+
+_DELTA = """
+SELECT DISTINCT l.id, l.installation_id
+FROM users_actions_log l JOIN installations i ON i.id = l.installation_id
+WHERE i.connect = '1' AND i.max_ual IS NOT NULL AND l.id > i.max_ual
+  AND l.date >= TIMESTAMP '2020-01-01 00:00:00'
+  AND EXISTS (SELECT 1 FROM users_actions a WHERE a.installation_id = l.installation_id
+              AND a.id = l.action_id AND a.to_display = 1)
+  AND EXISTS (SELECT 1 FROM users u WHERE u.installation_id = l.installation_id
+              AND u.id = l.user_id AND u.organization_id <> 15)
+"""
+
+# The audit of a default refresh: activity copy, users and organizations per installation.
+FULL_REFRESH_SQL = f"""
+WITH e AS (SELECT id, max_ual FROM installations WHERE connect = '1'),
+d AS ({_DELTA})
+SELECT 'consolidate_users' AS job, e.id AS installation_id,
+       CAST((SELECT count(*) FROM users u WHERE u.installation_id = e.id) AS BIGINT) AS rows,
+       'ok' AS status
+FROM e
+UNION ALL
+SELECT 'consolidate_organizations', e.id,
+       CAST((SELECT count(*) FROM organizations o JOIN lookups c
+             ON c.installation_id = o.installation_id AND c.lookup = 'countries'
+             AND c.id = o.country_id WHERE o.installation_id = e.id) AS BIGINT), 'ok'
+FROM e
+UNION ALL
+SELECT 'activity_delta', e.id,
+       CAST((SELECT count(*) FROM d WHERE d.installation_id = e.id) AS BIGINT),
+       CASE WHEN e.max_ual IS NULL THEN 'skipped_no_cursor' ELSE 'ok' END
+FROM e
+"""

@@ -76,7 +76,9 @@ def dense_index(df: DataFrame, order_cols: list[str], bucket: Column,
     counts = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    joined = tagged.join(bounded_broadcast(offsets), "_b")
+    offsets = bounded_broadcast(offsets.withColumnRenamed("_b", "_ob"))
+    # Null-safe: rows whose bucket is null (a null key) are numbered too, never dropped.
+    joined = tagged.join(offsets, tagged["_b"].eqNullSafe(offsets["_ob"])).drop("_ob")
     in_bucket = Window.partitionBy("_b").orderBy(*_order(order_cols))
     index = (F.col("_off") + F.row_number().over(in_bucket) - 1).cast("int")
     return joined.withColumn(out_col, index).drop("_b", "_off")

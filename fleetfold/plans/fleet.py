@@ -154,3 +154,37 @@ FROM (SELECT *, list_filter([
         CASE WHEN coalesce(trim(password), '') = '' THEN 'password' END], lambda x: x IS NOT NULL) AS p
       FROM installations)
 """
+
+
+# Rows a capped first batch takes per installation.
+BATCH_ROWS = 100
+
+# Width of the id ranges used to find each installation's cut-off id exactly.
+BATCH_ID_BUCKET = 1 << 16
+
+
+def limit_batch(t: FleetTables, n: int = BATCH_ROWS) -> DataFrame:
+    """The ``n`` lowest-id distinct log rows above each non-null cursor (any flag).
+
+    The cut-off id of each installation is found from per-range id counts, so no
+    installation's pending rows are sorted in one task; the rows at or below it are kept.
+    """
+    from ..operators.dedupe import distinct_log
+    from ..operators.ordered import kth_smallest_bound
+
+    cursors = F.broadcast(t.installations.where(F.col("max_ual").isNotNull())
+                          .select(F.col("id").alias("_k"), "max_ual"))
+    pending = (t.log.join(cursors, F.col(K) == F.col("_k"))
+               .where(F.col("id") > F.col("max_ual")).drop("_k", "max_ual"))
+    bound = kth_smallest_bound(pending, [K], "id", n, BATCH_ID_BUCKET)
+    kept = pending.join(F.broadcast(bound), K).where(F.col("id") <= F.col("bound"))
+    return distinct_log(kept).select("id", "user_id", "date", "action_id", K)
+
+
+LIMIT_BATCH_SQL = """
+WITH p AS (SELECT DISTINCT l.id, l.user_id, l.date, l.action_id, l.installation_id
+           FROM users_actions_log l JOIN installations i ON i.id = l.installation_id
+           WHERE i.max_ual IS NOT NULL AND l.id > i.max_ual),
+r AS (SELECT *, row_number() OVER (PARTITION BY installation_id ORDER BY id) AS rn FROM p)
+SELECT id, user_id, date, action_id, installation_id FROM r WHERE rn <= 100
+"""

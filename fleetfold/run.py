@@ -16,7 +16,10 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .jobs.activity_copy import ActivityCopy
+from .jobs import maintenance, snapshots
+from .jobs.activity_copy import ActivityCopy, BatchedCatchup, Backfill
+from .jobs.fanout import ALL_ORGANIZATIONS_SQL_TEXT, USER_OVERVIEW_SQL_TEXT, fan_out
+from .jobs.refresh import full_refresh as run_full_refresh
 from .plans import accounts, activity, catalog, content, fleet, quality, sessions
 from .session import build_session, new_run_dir
 from .sources.tables import FleetTables
@@ -169,6 +172,13 @@ def configuration_key_variants(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- data quality checks -------------------------------------------------------------------
 
+def dedupe_activity_log(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Write the log without landing repeats; returns the written table."""
+    written, _ = maintenance.write_deduplicated_log(
+        _t(spark, root), dest or new_run_dir(spark, "dedupe_activity_log"))
+    return written
+
+
 def key_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.key_violations(_t(spark, root))
 
@@ -199,8 +209,14 @@ def installation_health(spark: SparkSession, root: str) -> DataFrame:
     return fleet.installation_health(_t(spark, root))
 
 
-def load_registry(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.load_registry(_t(spark, root))
+def load_registry(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Validated registry; invalid entries are also written to ``<dest>/registry_rejects``."""
+    return maintenance.registry_with_rejects(_t(spark, root),
+                                             dest or new_run_dir(spark, "load_registry"))
+
+
+def limit_batch(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.limit_batch(_t(spark, root))
 
 
 # ---- sessions ------------------------------------------------------------------------------
@@ -223,6 +239,69 @@ def activity_delta(spark: SparkSession, root: str, dest: str | None = None) -> D
     return copied
 
 
+def backfill_installation(spark: SparkSession, root: str, installation_id: int = 2,
+                          dest: str | None = None) -> DataFrame:
+    """A first incremental copy, then a full recopy of one installation; returns what the
+    consolidated log holds for it afterwards."""
+    dest = dest or new_run_dir(spark, "backfill_installation")
+    t = _t(spark, root)
+    ActivityCopy(t, dest).run()
+    return Backfill(t, dest).run_for(installation_id)
+
+
+def batched_catchup(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Capped copy rounds until every enabled installation is caught up; returns all rows
+    copied by the rounds."""
+    job = BatchedCatchup(_t(spark, root), dest or new_run_dir(spark, "batched_catchup"))
+    copied, _ = job.run_rounds()
+    return copied
+
+
+def cursor_advance(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return maintenance.advance_cursors(_t(spark, root), dest or new_run_dir(spark, "cursor_advance"))
+
+
+# ---- snapshots -------------------------------------------------------------------------------
+
+def consolidate_users(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return snapshots.consolidate_users(
+        _t(spark, root), dest or new_run_dir(spark, "consolidate_users"))[0]
+
+
+def consolidate_organizations(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return snapshots.consolidate_organizations(
+        _t(spark, root), dest or new_run_dir(spark, "consolidate_organizations"))[0]
+
+
+def refresh_action_catalog(spark: SparkSession, root: str, source: int = 1,
+                           dest: str | None = None) -> DataFrame:
+    return snapshots.refresh_action_catalog(
+        _t(spark, root), dest or new_run_dir(spark, "refresh_action_catalog"), source)
+
+
+def refresh_installations(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return snapshots.refresh_installations(
+        _t(spark, root), dest or new_run_dir(spark, "refresh_installations"))
+
+
+# ---- fan-out and the scheduled refresh --------------------------------------------------------
+
+def fan_out_query(spark: SparkSession, root: str, sql: str = USER_OVERVIEW_SQL_TEXT,
+                  dest: str | None = None) -> DataFrame:
+    """Run ``sql`` on every enabled installation; returns the tagged union (also exported)."""
+    return fan_out(_t(spark, root), sql, dest or new_run_dir(spark, "fan_out_query")).answers
+
+
+def all_organizations(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return fan_out(_t(spark, root), ALL_ORGANIZATIONS_SQL_TEXT,
+                   dest or new_run_dir(spark, "all_organizations")).answers
+
+
+def full_refresh(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Default refresh (users, organizations, activity copy); returns the audit."""
+    return run_full_refresh(_t(spark, root), dest or new_run_dir(spark, "full_refresh"))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one fleetfold query or job.")
     parser.add_argument("name")

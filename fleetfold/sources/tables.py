@@ -34,9 +34,13 @@ class FleetTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._read: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """The landed table ``name``; its files are listed once per ``FleetTables``."""
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
 
     @cached_property
     def log(self) -> DataFrame:
