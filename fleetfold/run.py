@@ -22,6 +22,7 @@ from .jobs.fanout import ALL_ORGANIZATIONS_SQL_TEXT, USER_OVERVIEW_SQL_TEXT, fan
 from .jobs.refresh import full_refresh as run_full_refresh
 from .plans import accounts, activity, catalog, content, fleet, quality, sessions
 from .session import build_session, new_run_dir
+from .streaming import jobs as streams
 from .sources.tables import FleetTables
 
 
@@ -302,6 +303,32 @@ def full_refresh(spark: SparkSession, root: str, dest: str | None = None) -> Dat
     return run_full_refresh(_t(spark, root), dest or new_run_dir(spark, "full_refresh"))
 
 
+# ---- streams (run over every available file, then stop) -----------------------------------------
+
+def activity_stream(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return streams.ActivityStream(_t(spark, root), dest or new_run_dir(spark, "activity_stream")).run()
+
+
+def streaming_dedup_copy(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return streams.DedupCopy(_t(spark, root), dest or new_run_dir(spark, "streaming_dedup_copy")).run()
+
+
+def streaming_hourly_counts(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return streams.HourlyCounts(_t(spark, root),
+                                dest or new_run_dir(spark, "streaming_hourly_counts")).run()
+
+
+def streaming_daily_active_users(spark: SparkSession, root: str,
+                                 dest: str | None = None) -> DataFrame:
+    return streams.DailyActiveUsers(_t(spark, root),
+                                    dest or new_run_dir(spark, "streaming_daily_active_users")).run()
+
+
+def streaming_sessions(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return streams.StreamSessions(_t(spark, root),
+                                  dest or new_run_dir(spark, "streaming_sessions")).run()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one fleetfold query or job.")
     parser.add_argument("name")

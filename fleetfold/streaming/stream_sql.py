@@ -1,0 +1,24 @@
+"""SQL statements of the final results of the streams, over the whole landed log."""
+
+# Hourly windows of distinct dated log rows: actions and distinct users.
+STREAMING_HOURLY_COUNTS_SQL = """
+SELECT installation_id, date_trunc('hour', date) AS window_start, count(*) AS actions,
+       count(DISTINCT user_id) AS active_users
+FROM (SELECT DISTINCT installation_id, id, user_id, date FROM users_actions_log
+      WHERE date IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+# Calendar days of distinct dated log rows.
+STREAMING_DAILY_ACTIVE_USERS_SQL = """
+SELECT installation_id, CAST(date AS DATE) AS day, count(DISTINCT user_id) AS active_users,
+       count(*) AS actions
+FROM (SELECT DISTINCT installation_id, id, user_id, date FROM users_actions_log
+      WHERE date IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+# The clean copy: one row per installation and log id.
+STREAMING_DEDUP_COPY_SQL = """
+SELECT DISTINCT installation_id, id, user_id, date, action_id FROM users_actions_log
+"""
