@@ -20,7 +20,8 @@ from .jobs import maintenance, snapshots
 from .jobs.activity_copy import ActivityCopy, BatchedCatchup, Backfill
 from .jobs.fanout import ALL_ORGANIZATIONS_SQL_TEXT, USER_OVERVIEW_SQL_TEXT, fan_out
 from .jobs.refresh import full_refresh as run_full_refresh
-from .plans import accounts, activity, catalog, content, fleet, quality, sessions
+from .plans import (accounts, activity, anomalies, approx, catalog, content, fleet, models,
+                    navigation, quality, sessions)
 from .session import build_session, new_run_dir
 from .streaming import jobs as streams
 from .sources.tables import FleetTables
@@ -230,6 +231,50 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_summary(_t(spark, root))
 
 
+# ---- approximate reports and the audit sample -------------------------------------------------
+
+def approx_distinct_users_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_users_monthly(_t(spark, root))
+
+
+def approx_activity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_activity_quantiles(_t(spark, root))
+
+
+def approx_top_actions(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_actions(_t(spark, root))
+
+
+def sampled_activity_audit(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sampled_activity_audit(_t(spark, root))
+
+
+# ---- navigation, anomalies and models --------------------------------------------------------
+
+def action_transition_rank(spark: SparkSession, root: str) -> DataFrame:
+    return navigation.action_transition_rank(_t(spark, root))
+
+
+def next_action_model(spark: SparkSession, root: str) -> DataFrame:
+    return navigation.next_action_model(_t(spark, root))
+
+
+def daily_activity_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.daily_activity_anomalies(_t(spark, root))
+
+
+def user_activity_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.user_activity_churn_model(_t(spark, root))
+
+
+def user_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.user_segments(_t(spark, root))
+
+
+def activity_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.activity_forecast(_t(spark, root))
+
+
 # ---- the activity copy -----------------------------------------------------------------------
 
 def activity_delta(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
