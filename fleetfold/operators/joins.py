@@ -11,12 +11,24 @@ K = "installation_id"
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Results of size checks, keyed by the plan and the files it reads, so a table that gains
+# files is checked again.
+_CHECKED: dict[tuple, bool] = {}
+_CHECKED_LIMIT = 512
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large table.
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large table; the
+    answer is remembered for the same plan over the same input files.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _CHECKED:
+        if len(_CHECKED) >= _CHECKED_LIMIT:
+            _CHECKED.clear()
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

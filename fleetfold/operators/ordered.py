@@ -9,7 +9,10 @@ operators here split each group into buckets of a monotone key (id ranges or tim
 3. join the bucket's carry-in back and finish the scan inside the bucket.
 
 The bucket column must be non-decreasing along the order inside each group, so that every
-row of bucket ``b`` sorts before every row of a later bucket.
+row of bucket ``b`` sorts before every row of a later bucket. Group and bucket columns
+must be non-null; rows with a null group or bucket are dropped. The summaries are joined
+back with inner joins on the same keys, so the row side and the summary side read the
+same (already shuffled) input and Spark reuses that exchange instead of recomputing it.
 """
 
 from __future__ import annotations
@@ -28,18 +31,35 @@ def _order(order_cols: list[str]) -> list[Column]:
     return [F.col(c) for c in order_cols]
 
 
+def _non_null(df: DataFrame, cols: list[str]) -> DataFrame:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def _last_value(value_col: str, order_cols: list[str]) -> Column:
+    """The value at the greatest order within a group, as a hash-aggregatable expression
+    when possible (a struct ordering would force a sort-based aggregate)."""
+    if value_col == order_cols[0]:
+        return F.max(value_col)
+    if len(order_cols) == 1:
+        return F.max_by(F.col(value_col), F.col(order_cols[0]))
+    return F.max_by(F.col(value_col), F.struct(*_order(order_cols)))
+
+
 def previous_value(df: DataFrame, group_cols: list[str], order_cols: list[str],
                    value_col: str, bucket_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: ``value_col`` of the previous row of the group in ``order_cols``
     order (null for the group's first row)."""
-    order_struct = F.struct(*_order(order_cols))
+    df = _non_null(df, [*group_cols, bucket_col])
     summary = (df.groupBy(*group_cols, bucket_col)
-               .agg(F.max_by(F.col(value_col), order_struct).alias("_last")))
+               .agg(_last_value(value_col, order_cols).alias("_last")))
     over_buckets = Window.partitionBy(*group_cols).orderBy(bucket_col)
     carry = summary.select(*group_cols, bucket_col,
                            F.lag("_last").over(over_buckets).alias("_carry"))
     in_bucket = Window.partitionBy(*group_cols, bucket_col).orderBy(*_order(order_cols))
-    joined = df.join(carry, [*group_cols, bucket_col], "left")
+    joined = df.join(carry, [*group_cols, bucket_col], "inner")
     first_in_bucket = F.row_number().over(in_bucket) == 1
     prev = F.when(first_in_bucket, F.col("_carry")).otherwise(F.lag(value_col).over(in_bucket))
     return joined.withColumn(out_col, prev).drop("_carry")
@@ -50,6 +70,7 @@ def running_max(df: DataFrame, group_cols: list[str], order_cols: list[str],
                 inclusive: bool = True) -> DataFrame:
     """Add ``out_col``: the maximum of ``value_col`` over the group's rows up to this one
     (``inclusive``) or strictly before it, in ``order_cols`` order. Nulls are skipped."""
+    df = _non_null(df, [*group_cols, bucket_col])
     summary = df.groupBy(*group_cols, bucket_col).agg(F.max(value_col).alias("_bmax"))
     over_buckets = (Window.partitionBy(*group_cols).orderBy(bucket_col)
                     .rowsBetween(Window.unboundedPreceding, -1))
@@ -58,7 +79,7 @@ def running_max(df: DataFrame, group_cols: list[str], order_cols: list[str],
     end = Window.currentRow if inclusive else -1
     in_bucket = (Window.partitionBy(*group_cols, bucket_col).orderBy(*_order(order_cols))
                  .rowsBetween(Window.unboundedPreceding, end))
-    joined = df.join(carry, [*group_cols, bucket_col], "left")
+    joined = df.join(carry, [*group_cols, bucket_col], "inner")
     local = F.max(value_col).over(in_bucket)
     combined = F.greatest(F.col("_carry"), local)
     return joined.withColumn(out_col, combined).drop("_carry")
