@@ -109,3 +109,15 @@ def micros_between(earlier: str | Column, later: str | Column) -> Column:
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp (no zone applied)."""
     return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(ts))
+
+
+def ordinal_label(prefix: str, index: str | Column) -> Column:
+    """``<prefix>_<n>`` with ``n`` counted from 1 for a 0-based ``index``."""
+    return F.format_string("%s_%d", F.lit(prefix), col(index) + 1)
+
+
+def source_label(name: str | Column, installation_id: str | Column,
+                 default: str = "Default") -> Column:
+    """``<name>_<installation_id>``, with ``default`` for a missing name."""
+    return F.concat_ws("_", F.coalesce(col(name), F.lit(default)),
+                       col(installation_id).cast("string"))

@@ -28,6 +28,7 @@ class CursorStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._version: int | None = None  # remembered after the first read (one writer)
 
     def _all(self) -> DataFrame | None:
         try:
@@ -38,11 +39,14 @@ class CursorStore:
             return None
 
     def latest_version(self) -> int | None:
+        if self._version is not None:
+            return self._version
         df = self._all()
         if df is None:
             return None
         row = df.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        self._version = None if row is None or row["v"] is None else int(row["v"])
+        return self._version
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """Cursors of one version (the newest by default): ``installation_id, max_ual``."""
@@ -70,6 +74,7 @@ class CursorStore:
                 for k, v in sorted(cursors.items())]
         (self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1)
          .write.mode("append").partitionBy("version").parquet(self.path))
+        self._version = version
         return version
 
     def seed(self, installations: DataFrame) -> int:

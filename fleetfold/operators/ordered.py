@@ -129,3 +129,22 @@ def kth_smallest_bound(df: DataFrame, group_cols: list[str], id_col: str, k: int
     return (totals.join(picked, group_cols, "left")
             .select(*group_cols, F.when(F.col("_total") >= k, F.col("_kth"))
                     .otherwise(F.col("_max")).alias("bound")))
+
+
+def group_index(df: DataFrame, group_cols: list[str], order_col: str, width: int,
+                out_col: str = "index") -> DataFrame:
+    """Add a ``0 .. n-1`` index that restarts for each group, in ``order_col`` order.
+
+    Like ``dense_index``, but the running sum of bucket counts is taken per group, so a
+    large group is numbered by many tasks (one per range of ``order_col`` values).
+    """
+    tagged = _non_null(df, group_cols).withColumn("_b", id_bucket(order_col, width))
+    counts = tagged.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*group_cols).orderBy("_b")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*group_cols, "_b",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = tagged.join(offsets, [*group_cols, "_b"])
+    in_bucket = Window.partitionBy(*group_cols, "_b").orderBy(order_col)
+    index = (F.col("_off") + F.row_number().over(in_bucket) - 1).cast("int")
+    return joined.withColumn(out_col, index).drop("_b", "_off")

@@ -65,7 +65,9 @@ def in_holdout(user_id: str = "user_id") -> F.Column:
 def user_activity_churn_model(t: FleetTables) -> DataFrame:
     """Probability that each account is still in use, learned from the ``active`` flag of
     accounts outside the holdout. Logistic regression (deterministic) on scaled features."""
-    features = user_activity_features(t).withColumn("in_holdout", in_holdout())
+    # One row per user; checkpointed to the shared folder so the scaler, the model and the
+    # scoring read it once instead of recomputing the log aggregation for each.
+    features = user_activity_features(t).withColumn("in_holdout", in_holdout()).checkpoint()
     train = features.where(~F.col("in_holdout") & F.col("active").isNotNull()).withColumn(
         "label", F.col("active").cast("double"))
     pipeline = Pipeline(stages=[
@@ -116,7 +118,7 @@ def user_behaviour(t: FleetTables) -> DataFrame:
 
 def user_segments(t: FleetTables, k: int = SEGMENTS, seed: int = SEGMENT_SEED) -> DataFrame:
     """Fleet-wide behavioural segments of active users (k-means on scaled features)."""
-    behaviour = user_behaviour(t)
+    behaviour = user_behaviour(t).checkpoint()  # one row per user, read by every stage
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),

@@ -16,11 +16,16 @@ REGISTRY_COLUMNS = ("connect", "installation_id", "name", "host", "port", "datab
                     "password", "ssh_host", "ssh_port", "ssh_user", "ssh_password")
 
 
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """Any CSV file with a header row, every value read as text (empty fields as null)."""
+    return (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", True)
+            .option("escape", '"').option("encoding", "UTF-8").csv(path))
+
+
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a registry file; columns it lacks are added as null text, so a file without
     (say) a password column yields entries that all fail validation."""
-    raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", True)
-           .option("escape", '"').option("encoding", "UTF-8").csv(path))
+    raw = read_csv_table(spark, path)
     present = {c.lstrip("﻿").strip(): c for c in raw.columns}
     cols = [F.col(f"`{present[c]}`").cast("string").alias(c) if c in present
             else F.lit(None).cast(T.StringType()).alias(c) for c in REGISTRY_COLUMNS]
