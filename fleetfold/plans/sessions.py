@@ -21,8 +21,9 @@ K = "installation_id"
 # A gap longer than this (seconds) ends a session; a gap of exactly this length does not.
 SESSION_GAP_SECONDS = 1800
 
-# Time buckets of the distributed scan, in seconds (one day).
-SESSION_BUCKET_SECONDS = 86400
+# Time buckets of the distributed scan, in seconds (one hour): one task sorts at most one
+# account's hour of rows.
+SESSION_BUCKET_SECONDS = 3600
 
 
 def sessionize(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.columns import is_enabled, seconds_between
 from ..jobs.activity_copy import copyable_activity
 from ..operators.joins import bounded_broadcast
-from ..plans.sessions import sessionize
+from ..plans.sessions import SESSION_GAP_SECONDS, sessionize
 from ..schemas import COPIED_COLUMNS
 from ..sources.tables import FleetTables
 from .landing import LANDED_SCHEMA, landing_sink, log_stream, read_landed, run_to_end
@@ -152,28 +152,54 @@ class DailyActiveUsers(PeriodCounts):
 
 
 class StreamSessions(LogStreamJob):
-    """User sessions (30-minute gap), maintained per batch for the users it touched."""
+    """User sessions (30-minute gap), maintained per batch for the users it touched.
+
+    For a touched user whose earliest new row is at ``lo``, only sessions ending at or
+    after ``lo - gap`` can change (a new row joins a session only within the gap). Those
+    sessions and everything after them are recomputed from the landed rows from the cut
+    ``min(lo, earliest such session start)``; older sessions are carried over unchanged.
+    Each batch writes the touched users' full session lists; the result takes every
+    user's list from the latest batch that touched them.
+    """
 
     output = "sessions"
 
+    def current(self) -> DataFrame | None:
+        parts = self._read_output(self.output)
+        if parts is None:
+            return None
+        latest = parts.groupBy(K, "user_id").agg(F.max("batch").alias("batch"))
+        return parts.join(latest, [K, "user_id", "batch"], "left_semi").drop("batch")
+
     def on_new_rows(self, rows: DataFrame, batch_id: int) -> None:
-        touched = (rows.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
-                   .select(K, "user_id").distinct())
-        history = (self.landed().where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
-                   .join(bounded_broadcast(touched), [K, "user_id"], "left_semi")
-                   .select(K, "user_id", "id", "date"))
-        sessions = (sessionize(history).groupBy(K, "user_id", "session_start")
-                    .agg(F.max("date").alias("session_end"), F.count(F.lit(1)).alias("actions")))
+        fresh = rows.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
+        touched = bounded_broadcast(fresh.groupBy(K, "user_id").agg(F.min("date").alias("_lo")))
+        previous = self.current()
+        if previous is None:
+            cuts = touched.select(K, "user_id", F.col("_lo").alias("_cut"))
+            kept = None
+        else:
+            prev = previous.join(touched, [K, "user_id"])
+            reach = seconds_between("session_end", "_lo") <= SESSION_GAP_SECONDS
+            earliest = prev.groupBy(K, "user_id").agg(
+                F.min(F.when(reach, F.col("session_start"))).alias("_first"))
+            cuts = (touched.join(earliest, [K, "user_id"], "left")
+                    .select(K, "user_id", F.least("_lo", "_first").alias("_cut")))
+            kept = (prev.join(cuts, [K, "user_id"]).where(F.col("session_start") < F.col("_cut"))
+                    .select(K, "user_id", "session_start", "session_end", "actions"))
+        recent = (self.landed().where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
+                  .join(bounded_broadcast(cuts), [K, "user_id"])
+                  .where(F.col("date") >= F.col("_cut")).select(K, "user_id", "id", "date"))
+        recomputed = (sessionize(recent).groupBy(K, "user_id", "session_start")
+                      .agg(F.max("date").alias("session_end"), F.count(F.lit(1)).alias("actions")))
+        sessions = recomputed if kept is None else kept.unionByName(recomputed)
         self._write_batch_output(sessions, self.output, batch_id)
 
     def result(self) -> DataFrame:
-        parts = self._read_output(self.output)
-        if parts is None:
+        current = self.current()
+        if current is None:
             return self.spark.createDataFrame(
                 [], f"{K} int, user_id bigint, session_start timestamp_ntz, "
                     "session_end timestamp_ntz, actions bigint, duration_seconds double")
-        latest = parts.groupBy(K, "user_id").agg(F.max("batch").alias("batch"))
-        current = parts.join(latest, [K, "user_id", "batch"], "left_semi")
         return current.select(K, "user_id", "session_start", "session_end", "actions",
                               seconds_between("session_start", "session_end").alias("duration_seconds"))
-
