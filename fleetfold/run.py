@@ -20,8 +20,8 @@ from .jobs import maintenance, snapshots
 from .jobs.activity_copy import ActivityCopy, BatchedCatchup, Backfill
 from .jobs.fanout import ALL_ORGANIZATIONS_SQL_TEXT, USER_OVERVIEW_SQL_TEXT, fan_out
 from .jobs.refresh import full_refresh as run_full_refresh
-from .plans import (accounts, activity, anomalies, approx, catalog, content, fleet, models,
-                    navigation, quality, sessions)
+from .plans import (accounts, activity, anomalies, approx, audit, catalog, content, fleet,
+                    models, navigation, quality, sessions)
 from .session import build_session, new_run_dir
 from .streaming import jobs as streams
 from .sources.tables import FleetTables
@@ -275,6 +275,16 @@ def activity_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.activity_forecast(_t(spark, root))
 
 
+# ---- audits of the consolidation -------------------------------------------------------------
+
+def copy_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audit.copy_filter_audit(_t(spark, root))
+
+
+def installation_activity_share(spark: SparkSession, root: str) -> DataFrame:
+    return audit.installation_activity_share(_t(spark, root))
+
+
 # ---- the activity copy -----------------------------------------------------------------------
 
 def activity_delta(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:

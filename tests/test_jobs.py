@@ -248,3 +248,13 @@ def test_jdbc_landing_round_trip(spark, sf001):
     jdbc.replace_installation(ranged, landing, "users_actions_log")
     jdbc.replace_installation(ranged, landing, "users_actions_log")
     assert spark.read.parquet(f"{landing}/users_actions_log").count() == log.count()
+
+
+def test_copy_filter_audit_predicts_the_copy(spark, sf01):
+    from fleetfold.plans.audit import copy_filter_audit
+    t = FleetTables(spark, sf01)
+    _, audit = ActivityCopy(t, _dest(spark, "predict")).run()
+    wrote = {r["installation_id"]: r["rows"] for r in audit.collect() if r["status"] == "ok"}
+    predicted = {r["installation_id"]: r["copyable"] for r in copy_filter_audit(t).collect()
+                 if r["enabled"] and r["max_ual"] is not None}
+    assert wrote == predicted

@@ -4,10 +4,10 @@ regular data and on the odd copy (nulls, repeated log rows, dirty names)."""
 import pytest
 
 from conftest import assert_matches_sql
-from fleetfold.plans import accounts, activity, anomalies, approx, content, fleet, quality, sessions
+from fleetfold.plans import accounts, activity, anomalies, approx, audit, content, fleet, quality, sessions
 from fleetfold.sources.tables import FleetTables
 
-MODULES = [activity, accounts, content, quality, fleet, sessions, approx, anomalies]
+MODULES = [activity, accounts, content, quality, fleet, sessions, approx, anomalies, audit]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_")]
 
