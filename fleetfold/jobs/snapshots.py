@@ -57,12 +57,17 @@ def _write_checked(df: DataFrame, key: list[str], path: str, what: str) -> DataF
     return df.sparkSession.read.parquet(path)
 
 
-def _audit(spark: SparkSession, job: str, written: DataFrame, t: FleetTables) -> DataFrame:
+def _audit(spark: SparkSession, job: str, written: DataFrame, t: FleetTables,
+           dest: str) -> DataFrame:
+    """Rows written per enabled installation, appended to ``<dest>/audit/<job>``."""
     counts = written.groupBy(K).agg(F.count(F.lit(1)).alias("n"))
     out = enabled_installations(t).join(counts, K, "left")
-    return out.select(F.lit(job).alias("job"), K,
-                      F.coalesce("n", F.lit(0)).cast("bigint").alias("rows"),
-                      F.lit("ok").alias("status"))
+    audit = out.select(F.lit(job).alias("job"), K,
+                       F.coalesce("n", F.lit(0)).cast("bigint").alias("rows"),
+                       F.lit("ok").alias("status"))
+    audit = spark.createDataFrame(audit.collect(), AUDIT_SCHEMA)  # registry-sized
+    audit.coalesce(1).write.mode("append").parquet(f"{dest}/audit/{job}")
+    return audit
 
 
 def consolidate_users(t: FleetTables, dest: str) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +76,7 @@ def consolidate_users(t: FleetTables, dest: str) -> tuple[DataFrame, DataFrame]:
     users = only_enabled(catalog.user_directory(t), t)
     indexed = _index_by(users, [K, "user_id"])
     written = _write_checked(indexed, ["index"], f"{dest}/am_users", "am_users")
-    return written, _audit(t.spark, "consolidate_users", written, t)
+    return written, _audit(t.spark, "consolidate_users", written, t, dest)
 
 
 def consolidate_organizations(t: FleetTables, dest: str) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +85,7 @@ def consolidate_organizations(t: FleetTables, dest: str) -> tuple[DataFrame, Dat
     orgs = only_enabled(catalog.organization_directory(t), t)
     indexed = _index_by(orgs, [K, "organization_id"])
     written = _write_checked(indexed, ["index"], f"{dest}/am_organizations", "am_organizations")
-    return written, _audit(t.spark, "consolidate_organizations", written, t)
+    return written, _audit(t.spark, "consolidate_organizations", written, t, dest)
 
 
 def refresh_action_catalog(t: FleetTables, dest: str, source: int) -> DataFrame:
