@@ -9,10 +9,9 @@ across buckets (see ``operators.ordered``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.columns import epoch_micros, seconds_between
-from ..operators.ordered import previous_value, running_max
 from ..sources.tables import FleetTables
 from .activity import dated_log
 
@@ -29,16 +28,40 @@ SESSION_BUCKET_SECONDS = 3600
 def sessionize(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
     """Given distinct rows ``installation_id, user_id, id, date`` (no nulls), add
-    ``session_start``: the date of the row that opened the row's session."""
-    order = ["date", "id"]
+    ``session_start``: the date of the row that opened the row's session.
+
+    One pass over the rows, partitioned by ``(installation, user, time bucket)``, finds the
+    session starts inside each bucket; a summary per bucket (first and last date, latest
+    inner start) is scanned per user to decide whether each bucket's first row opens a
+    session and which start carries into the bucket; joined back, a running maximum of
+    start dates inside the bucket gives every row its session start.
+    """
     keys = [K, "user_id"]
-    bucketed = rows.withColumn(
-        "_b", F.floor(epoch_micros("date") / F.lit(bucket_seconds * 1_000_000)).cast("bigint"))
-    with_prev = previous_value(bucketed, keys, order, "date", "_b", "_prev")
-    opens = F.col("_prev").isNull() | (seconds_between("_prev", "date") > gap_seconds)
-    flagged = with_prev.withColumn("_open", F.when(opens, F.col("date")))
-    scanned = running_max(flagged, keys, order, "_open", "_b", "session_start", inclusive=True)
-    return scanned.drop("_b", "_prev", "_open")
+    micros = F.lit(bucket_seconds * 1_000_000)
+    bucketed = (rows.where(F.col(K).isNotNull() & F.col("user_id").isNotNull()
+                           & F.col("date").isNotNull())
+                .withColumn("_b", F.floor(epoch_micros("date") / micros).cast("bigint")))
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("date", "id")
+    inner = (bucketed.withColumn("_prev", F.lag("date").over(in_bucket))
+             .withColumn("_first_row", F.col("_prev").isNull())
+             .withColumn("_inner_open", F.when(~F.col("_first_row") & (seconds_between("_prev", "date") > gap_seconds),
+                                               F.col("date"))))
+    summary = inner.groupBy(*keys, "_b").agg(F.min("date").alias("_bfirst"),
+                                             F.max("date").alias("_blast"),
+                                             F.max("_inner_open").alias("_blast_open"))
+    over = Window.partitionBy(*keys).orderBy("_b")
+    prev_last = F.lag("_blast").over(over)
+    first_opens = prev_last.isNull() | (seconds_between(prev_last, F.col("_bfirst")) > gap_seconds)
+    bucket_open = F.coalesce(F.col("_blast_open"), F.when(F.col("_first_opens"), F.col("_bfirst")))
+    carried = (summary.withColumn("_first_opens", first_opens)
+               .withColumn("_carry", F.max(bucket_open).over(over.rowsBetween(Window.unboundedPreceding, -1)))
+               .select(*keys, "_b", "_first_opens", "_carry"))
+    joined = inner.join(carried, [*keys, "_b"], "inner")
+    opens = F.when(F.col("_first_row"), F.col("_first_opens")).otherwise(F.col("_inner_open").isNotNull())
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.greatest(F.col("_carry"), F.max(F.when(opens, F.col("date"))).over(upto))
+    return (joined.withColumn("session_start", start)
+            .drop("_b", "_prev", "_first_row", "_inner_open", "_first_opens", "_carry"))
 
 
 def user_sessions(t: FleetTables) -> DataFrame:

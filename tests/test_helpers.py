@@ -91,3 +91,33 @@ def test_export_report_sheets(spark, tmp_path):
     assert [f.split("/")[-1] for f in folders] == ["sheet0", "sheet1"]
     back = spark.read.option("header", True).csv(folders[0])
     assert sorted(tuple(r) for r in back.collect()) == [("Alpha", "'=X"), ("Beta", None)]
+
+
+def _brute_sessions(rows, gap=1800):
+    out = []
+    by_user: dict = {}
+    for k, u, i, d in rows:
+        by_user.setdefault((k, u), []).append((d, i))
+    for (k, u), items in by_user.items():
+        items.sort()
+        start = prev = None
+        for d, _ in items:
+            if prev is None or (d - prev).total_seconds() > gap:
+                start = d
+            out.append((k, u, d, start))
+            prev = d
+    return sorted(out)
+
+
+def test_sessionize_edges_against_brute_force(spark):
+    import datetime as dt
+    from fleetfold.plans.sessions import sessionize
+    t0 = dt.datetime(2024, 5, 1, 10, 59, 50)
+    offsets = [0, 1800, 3600.000001, 3600.000001, 5000, 6500, 8000, 9500, 11000, 20000,
+               20000, 21799.5, 90000]
+    rows = [(1, 7, i + 1, t0 + dt.timedelta(seconds=o)) for i, o in enumerate(offsets)]
+    rows += [(2, 7, 1, t0), (2, 7, 2, t0 + dt.timedelta(seconds=1801)), (1, 8, 50, t0)]
+    df = spark.createDataFrame(rows, "installation_id int, user_id bigint, id bigint, date timestamp_ntz")
+    got = sorted((r["installation_id"], r["user_id"], r["date"], r["session_start"])
+                 for r in sessionize(df).collect())
+    assert got == _brute_sessions(rows)
