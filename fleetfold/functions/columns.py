@@ -49,6 +49,13 @@ def month_start(ts: str | Column) -> Column:
     return F.trunc(F.to_date(col(ts)), "month")
 
 
+def hour_start(ts: str | Column) -> Column:
+    """Start of the hour of a zone-less timestamp, built from its own fields (no zone)."""
+    c = col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))
+
+
 def name_key(name: str | Column) -> Column:
     """Matching key for a person or organization name.
 

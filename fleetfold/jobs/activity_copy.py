@@ -105,7 +105,10 @@ class ActivityCopy:
     def highest_ids(self, lows: dict[int, int]) -> list[Bounds]:
         if not lows:
             return []
-        his = (self.t.log.where(F.col(K).isin(list(lows)))
+        # Only ids above the lowest cursor can move a cursor, and log ids rise with time,
+        # so the literal bound lets Parquet skip old row groups. An installation without
+        # ids above it keeps its cursor, exactly as when its highest id is below the cursor.
+        his = (self.t.log.where(F.col(K).isin(list(lows)) & (F.col("id") > min(lows.values())))
                .groupBy(K).agg(F.max("id").alias("hi")).collect())
         hi_of = {r[K]: r["hi"] for r in his}
         return [Bounds(k, lo, hi_of.get(k)) for k, lo in sorted(lows.items())]

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.columns import is_enabled, seconds_between
+from ..functions.columns import hour_start, is_enabled, seconds_between
 from ..jobs.activity_copy import copyable_activity
 from ..operators.joins import bounded_broadcast
 from ..plans.sessions import SESSION_GAP_SECONDS, sessionize
@@ -133,10 +133,10 @@ class HourlyCounts(PeriodCounts):
     """Hourly windows ``[window_start, window_start + 1 hour)``."""
 
     def period(self) -> F.Column:
-        return F.date_trunc("hour", F.col("date"))
+        return hour_start("date")
 
     def result(self) -> DataFrame:
-        return self.counts().select(K, F.col("period").cast("timestamp_ntz").alias("window_start"),
+        return self.counts().select(K, F.col("period").alias("window_start"),
                                     "actions", "active_users")
 
 
