@@ -21,12 +21,12 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from ..functions.columns import copyable_date, is_enabled, outside_vendor
 from ..operators.dedupe import distinct_log
 from ..operators.joins import semi_join
-from ..operators.ordered import kth_smallest_bound
+from ..operators.ordered import group_index
 from ..schemas import COPIED_COLUMNS
 from ..sources.tables import FleetTables
 from .cursors import CursorStore
@@ -240,24 +240,36 @@ CATCHUP_ID_BUCKET = 1 << 16
 class BatchedCatchup(ActivityCopy):
     """Bring lagging installations up to date in capped rounds.
 
-    Each round, every enabled installation with a cursor considers at most
-    ``round_ids`` of its lowest distinct log ids above the cursor, copies those that pass
-    the filters into its own ``from_id`` partition and saves the highest id considered as
-    its cursor. A stop between rounds resumes from the saved cursors; a stop inside a round
-    redoes that round into the same partition. Rounds end when no id is left.
+    Round ``r`` of an installation covers the next ``round_ids`` of its lowest distinct
+    log ids above the cursor, copies those that pass the filters into its own
+    ``from_id`` partition and saves the highest id considered as the cursor. The rounds
+    are consecutive blocks of pending ids, so their boundaries are found in one pass (every
+    pending id is numbered per installation from bucketed counts) and all rounds are copied
+    by one job; the cursors are then saved round by round. A stop between rounds resumes
+    from the saved cursors: the blocks above a saved cursor are the same blocks, so a
+    rerun rewrites the same partitions instead of adding rows.
     """
 
     job_name = "batched_catchup"
 
-    def round_bounds(self, lows: dict[int, int], round_ids: int) -> list[Bounds]:
-        ranges = F.broadcast(self.spark.createDataFrame(
-            sorted(lows.items()), "_k int, _lo bigint"))
+    def round_table(self, lows: dict[int, int], round_ids: int) -> tuple[DataFrame, DataFrame]:
+        """(pending ids numbered with their round, rounds ``installation_id, round,
+        from_id, hi``) for the installations in ``lows``."""
+        ranges = F.broadcast(self.spark.createDataFrame(sorted(lows.items()), "_k int, _lo bigint"))
         pending = (self.t.log.select(K, "id")
                    .where(F.col(K).isin(list(lows)) & (F.col("id") > min(lows.values())))
                    .join(ranges, F.col(K) == F.col("_k"))
-                   .where(F.col("id") > F.col("_lo")).select(K, "id"))
-        bounds = kth_smallest_bound(pending, [K], "id", round_ids, CATCHUP_ID_BUCKET).collect()
-        return [Bounds(r[K], lows[r[K]], r["bound"]) for r in sorted(bounds, key=lambda r: r[K])]
+                   .where(F.col("id") > F.col("_lo")).select(K, "id").distinct())
+        numbered = (group_index(pending, [K], "id", CATCHUP_ID_BUCKET)
+                    .withColumn("round", F.floor(F.col("index") / round_ids).cast("int"))
+                    .drop("index"))
+        blocks = numbered.groupBy(K, "round").agg(F.max("id").alias("hi"))
+        start = F.broadcast(self.spark.createDataFrame(sorted(lows.items()), f"{K} int, _lo bigint"))
+        previous = F.lag("hi").over(Window.partitionBy(K).orderBy("round"))
+        rounds = (blocks.join(start, K)
+                  .withColumn("from_id", F.coalesce(previous, F.col("_lo")))
+                  .select(K, "round", "from_id", "hi"))
+        return numbered, rounds
 
     def run_rounds(self, round_ids: int = CATCHUP_ROUND_IDS,
                    max_rounds: int | None = None) -> tuple[DataFrame, int]:
@@ -266,16 +278,30 @@ class BatchedCatchup(ActivityCopy):
         self.store.ensure(self.t.installations)
         enabled = [r["id"] for r in
                    self.t.installations.where(is_enabled("connect")).select("id").collect()]
+        cursors = self.store.cursors()
+        lows = {k: cursors[k] for k in enabled if cursors.get(k) is not None}
+        if not lows:
+            return self.copied([]), 0
+        numbered, rounds = self.round_table(lows, round_ids)
+        if max_rounds is not None:
+            rounds = rounds.where(F.col("round") < max_rounds)
+        # One row per installation and round: the schedule of cursor saves.
+        schedule = sorted((r["round"], r[K], r["from_id"], r["hi"]) for r in rounds.collect())
+        if not schedule:
+            return self.copied([]), 0
+        top = max(r for r, _, _, _ in schedule)
+        rows = (self.t.log.select("id", "user_id", "date", "action_id", K)
+                .where(F.col(K).isin(list(lows)) & (F.col("id") > min(lows.values()))))
+        picked = (copyable_activity(rows, self.t).join(numbered, [K, "id"])
+                  .where(F.col("round") <= top)
+                  .join(F.broadcast(rounds.select(K, "round", "from_id")), [K, "round"])
+                  .drop("round"))
+        (distinct_log(picked).select("id", "user_id", "date", "action_id", K, "from_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(K, "from_id").parquet(self.table_path))
         written: list[Bounds] = []
-        rounds = 0
-        while max_rounds is None or rounds < max_rounds:
-            cursors = self.store.cursors()
-            lows = {k: cursors[k] for k in enabled if cursors.get(k) is not None}
-            bounds = self.round_bounds(lows, round_ids) if lows else []
-            if not bounds:
-                break
-            self.write(bounds)
+        for r in range(top + 1):
+            bounds = [Bounds(k, lo, hi) for rr, k, lo, hi in schedule if rr == r]
             self.publish(bounds)
             written.extend(bounds)
-            rounds += 1
-        return self.copied(written), rounds
+        return self.copied(written), top + 1

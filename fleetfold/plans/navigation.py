@@ -21,7 +21,7 @@ from ..sources.tables import FleetTables
 K = "installation_id"
 
 # Width of the log-id ranges used to find each row's predecessor.
-TRANSITION_ID_BUCKET = 1 << 16
+TRANSITION_ID_BUCKET = 1 << 20
 
 
 def transitions(log: DataFrame, bucket_width: int = TRANSITION_ID_BUCKET) -> DataFrame:
