@@ -28,7 +28,9 @@ def _dest(spark, label):
     return new_run_dir(spark, label)
 
 
-def test_copy_matches_sql_and_rerun_adds_nothing(spark, sf01):
+@pytest.mark.parametrize("root_name", ["sf01", "odd"])
+def test_copy_matches_sql_and_rerun_adds_nothing(spark, request, root_name):
+    sf01 = request.getfixturevalue(root_name)
     t = FleetTables(spark, sf01)
     job = ActivityCopy(t, _dest(spark, "copy"))
     copied, audit = job.run()
@@ -104,7 +106,9 @@ def test_cursor_advance_keeps_old_versions(spark, sf01):
     assert original == {r["id"]: r["max_ual"] for r in t.installations.collect()}
 
 
-def test_snapshots_match_sql(spark, sf01):
+@pytest.mark.parametrize("root_name", ["sf01", "odd"])
+def test_snapshots_match_sql(spark, request, root_name):
+    sf01 = request.getfixturevalue(root_name)
     t = FleetTables(spark, sf01)
     dest = _dest(spark, "snap")
     users, audit = snapshots.consolidate_users(t, dest)
