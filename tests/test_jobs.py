@@ -262,3 +262,35 @@ def test_copy_filter_audit_predicts_the_copy(spark, sf01):
     predicted = {r["installation_id"]: r["copyable"] for r in copy_filter_audit(t).collect()
                  if r["enabled"] and r["max_ual"] is not None}
     assert wrote == predicted
+
+
+@pytest.mark.parametrize("split", [0.3, 0.7])
+def test_two_incremental_copies_equal_one(spark, sf01, split):
+    """Copy a log landed up to a cut, then the whole log: the same rows as one copy."""
+    t_full = FleetTables(spark, sf01)
+    cut = t_full.log.selectExpr(f"percentile(id, {split})").first()[0]
+    partial = new_run_dir(spark, "partial-tables")
+    for name in ("users", "users_actions", "installations"):
+        t_full.table(name).write.parquet(f"{partial}/{name}.parquet")
+    t_full.log.where(F.col("id") <= cut).write.parquet(f"{partial}/users_actions_log.parquet")
+    dest = _dest(spark, "twice")
+    ActivityCopy(FleetTables(spark, partial), dest).run()
+    ActivityCopy(t_full, dest).run()
+    table = ActivityCopy(t_full, dest).consolidated()
+    assert table.count() == table.select("installation_id", "id").distinct().count()
+    assert_matches_sql(table.select("id", "user_id", "date", "action_id", "installation_id"),
+                       sf01, delta_sql.ACTIVITY_DELTA_SQL)
+
+
+def test_fan_out_union_equals_one_plan(spark, sf01):
+    from fleetfold.plans.activity import monthly_active_users
+    t = FleetTables(spark, sf01)
+    per_source = fan_out(t, """
+        SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+               count(DISTINCT user_id) AS active_users, count(DISTINCT id) AS actions
+        FROM users_actions_log WHERE date IS NOT NULL GROUP BY 1""",
+        _dest(spark, "union"), export=False).answers
+    enabled = [r["id"] for r in t.installations.where(F.col("connect") == "1").collect()]
+    one_plan = monthly_active_users(t).where(F.col("installation_id").isin(enabled))
+    assert rows_of(per_source.select("installation_id", "month", "active_users", "actions")) == \
+        rows_of(one_plan)
