@@ -24,7 +24,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from ..functions.columns import copyable_date, is_enabled, outside_vendor
-from ..operators.dedupe import distinct_log
 from ..operators.joins import semi_join
 from ..operators.ordered import group_index
 from ..schemas import COPIED_COLUMNS
@@ -130,7 +129,7 @@ class ActivityCopy:
         in_range = (log.join(F.broadcast(ranges), F.col(K) == F.col("_k"))
                     .where((F.col("id") > F.col("from_id")) & (F.col("id") <= F.col("_hi")))
                     .drop("_k", "_hi"))
-        return distinct_log(copyable_activity(in_range, self.t))
+        return self.t.distinct(copyable_activity(in_range, self.t))
 
     def write(self, bounds: list[Bounds]) -> None:
         if not any(b.hi is not None and b.hi > b.lo for b in bounds):
@@ -215,7 +214,7 @@ class Backfill(ActivityCopy):
         log = self.t.log.where(F.col(K) == installation_id)
         if hi is not None:
             log = log.where(F.col("id") <= hi)
-        rows = distinct_log(copyable_activity(log, self.t)).withColumn(
+        rows = self.t.distinct(copyable_activity(log, self.t)).withColumn(
             "from_id", F.lit(RESET_CURSOR).cast("bigint"))
         # Replacing the installation's partition folder clears what earlier runs copied.
         (rows.drop(K).write.mode("overwrite").partitionBy("from_id")
@@ -296,7 +295,7 @@ class BatchedCatchup(ActivityCopy):
                   .where(F.col("round") <= top)
                   .join(F.broadcast(rounds.select(K, "round", "from_id")), [K, "round"])
                   .drop("round"))
-        (distinct_log(picked).select("id", "user_id", "date", "action_id", K, "from_id")
+        (self.t.distinct(picked).select("id", "user_id", "date", "action_id", K, "from_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(K, "from_id").parquet(self.table_path))
         written: list[Bounds] = []

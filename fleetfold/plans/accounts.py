@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.columns import name_key, ntz_literal, seconds_between
-from ..operators.dedupe import distinct_log
 from ..operators.joins import attach_name
 from ..operators.topk import top_k
 from ..sources.tables import FleetTables
@@ -24,7 +23,7 @@ def latest_log_date(t: FleetTables) -> dt.datetime | None:
 
 def _user_activity(t: FleetTables) -> DataFrame:
     """Per ``(installation_id, user_id)``: distinct rows and latest non-null date."""
-    return (distinct_log(t.log.where(F.col("user_id").isNotNull()))
+    return (t.distinct(t.log.where(F.col("user_id").isNotNull()))
             .groupBy(K, "user_id")
             .agg(F.count(F.lit(1)).alias("actions"), F.max("date").alias("last_activity")))
 
@@ -78,7 +77,7 @@ TOP_N = 10
 
 def top_users_per_installation(t: FleetTables, n: int = TOP_N) -> DataFrame:
     """The ``n`` most active users of each installation (ties: smaller user id first)."""
-    counts = (distinct_log(t.log.where(F.col("user_id").isNotNull()))
+    counts = (t.distinct(t.log.where(F.col("user_id").isNotNull()))
               .groupBy(K, "user_id").agg(F.count(F.lit(1)).alias("actions")))
     ranked = top_k(counts, [K], [F.desc("actions"), F.asc("user_id")], n, "user_id")
     named = attach_name(ranked, t.users, "user_id", "username")
@@ -87,7 +86,7 @@ def top_users_per_installation(t: FleetTables, n: int = TOP_N) -> DataFrame:
 
 def top_actions_per_installation(t: FleetTables, n: int = TOP_N) -> DataFrame:
     """The ``n`` most used actions of each installation (ties: smaller action id first)."""
-    counts = (distinct_log(t.log.where(F.col("action_id").isNotNull()))
+    counts = (t.distinct(t.log.where(F.col("action_id").isNotNull()))
               .groupBy(K, "action_id").agg(F.count(F.lit(1)).alias("uses")))
     ranked = top_k(counts, [K], [F.desc("uses"), F.asc("action_id")], n, "action_id")
     named = attach_name(ranked, t.actions, "action_id", "action")

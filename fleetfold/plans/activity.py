@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.columns import month_start, normalized_label
-from ..operators.dedupe import distinct_log
 from ..operators.joins import attach_name, bounded_broadcast
 from ..sources.tables import FleetTables
 
@@ -21,7 +20,7 @@ K = "installation_id"
 
 def dated_log(t: FleetTables) -> DataFrame:
     """Distinct log rows with a non-null date."""
-    return distinct_log(t.log.where(F.col("date").isNotNull()))
+    return t.distinct(t.log.where(F.col("date").isNotNull()))
 
 
 def _per_user_period(log: DataFrame, period: Column, name: str) -> DataFrame:
@@ -53,7 +52,7 @@ def activity_enriched(t: FleetTables) -> DataFrame:
                            "left")
                 .select(F.col(K).alias("_uk"), F.col("id").alias("_uid"), "username",
                         "organization_id", "organization", "country"))
-    log = distinct_log(t.log)
+    log = t.distinct(t.log)
     out = (log.join(bounded_broadcast(action_dim),
                     (F.col(K) == F.col("_ak")) & (F.col("action_id") == F.col("_aid")), "left")
            .join(bounded_broadcast(user_dim),
@@ -141,7 +140,7 @@ def country_activity(t: FleetTables) -> DataFrame:
 def activity_by_role(t: FleetTables) -> DataFrame:
     """Actions (null dates included) and active users per installation and user role, roles
     compared after trimming white space and lower-casing."""
-    per_user = distinct_log(t.log).groupBy(K, "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user = t.distinct(t.log).groupBy(K, "user_id").agg(F.count(F.lit(1)).alias("n"))
     roles = bounded_broadcast(t.users.select(F.col(K).alias("_uk"), F.col("id").alias("_uid"),
                                              normalized_label("role").alias("role")))
     with_role = per_user.join(roles, (F.col(K) == F.col("_uk")) & (F.col("user_id") == F.col("_uid")),

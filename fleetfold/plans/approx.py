@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.columns import month_start
-from ..operators.dedupe import distinct_log
 from ..sources.tables import FleetTables
 from .activity import dated_log
 
@@ -41,7 +40,7 @@ PERCENTILE_ACCURACY = 10_000
 
 def approx_activity_quantiles(t: FleetTables, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile of distinct actions per user, per installation."""
-    per_user = (distinct_log(t.log.where(F.col("user_id").isNotNull()))
+    per_user = (t.distinct(t.log.where(F.col("user_id").isNotNull()))
                 .groupBy(K, "user_id").agg(F.count(F.lit(1)).alias("c")))
     q = F.percentile_approx("c", [0.5, 0.9, 0.99], accuracy)
     return (per_user.groupBy(K).agg(F.count(F.lit(1)).alias("users"), q.alias("_q"))
@@ -59,7 +58,7 @@ HEAVY_HITTER_SHARE = 0.0175
 
 def approx_top_actions(t: FleetTables, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Actions holding at least ``share`` of an installation's distinct log rows."""
-    log = distinct_log(t.log.where(F.col("action_id").isNotNull())).select(K, "action_id")
+    log = t.distinct(t.log.where(F.col("action_id").isNotNull())).select(K, "action_id")
     sketch = F.expr(f"approx_top_k(action_id, {TOP_ITEMS_REPORTED}, {TOP_ITEMS_TRACKED})")
     per_inst = log.groupBy(K).agg(F.count(F.lit(1)).alias("n"), sketch.alias("top"))
     items = per_inst.select(K, "n", F.explode("top").alias("it"))
@@ -79,7 +78,7 @@ def sampled_activity_audit(t: FleetTables, seed: int = SAMPLE_SEED,
     """A reproducible sample of distinct log rows, each kept with probability ``share``."""
     slot = F.pmod(F.xxhash64(F.col(K), F.col("id"), F.lit(seed)), F.lit(_HASH_SLOTS))
     sampled = t.log.where(slot < F.lit(int(share * _HASH_SLOTS)))
-    return distinct_log(sampled).select(K, "id", "user_id", "date", "action_id")
+    return t.distinct(sampled).select(K, "id", "user_id", "date", "action_id")
 
 
 APPROX_DISTINCT_USERS_MONTHLY_SQL = """

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.columns import copyable_date, is_enabled, month_start, outside_vendor
-from ..operators.dedupe import distinct_log
 from ..operators.joins import bounded_broadcast
 from ..sources.tables import FleetTables
 from .activity import dated_log
@@ -24,7 +23,7 @@ def copy_filter_audit(t: FleetTables) -> DataFrame:
     """
     registry = F.broadcast(t.installations.select(
         F.col("id").alias(K), is_enabled("connect").alias("enabled"), "max_ual"))
-    log = distinct_log(t.log.select(K, "id", "user_id", "date", "action_id")).join(registry, K)
+    log = t.distinct(t.log.select(K, "id", "user_id", "date", "action_id")).join(registry, K)
     above = F.coalesce(F.col("id") > F.col("max_ual"), F.lit(False))
     dated = F.coalesce(copyable_date("date"), F.lit(False))
     per_combo = log.groupBy(K, "user_id", "action_id", above.alias("above"),

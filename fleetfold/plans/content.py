@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.columns import month_start, normalized_label
-from ..operators.dedupe import distinct_log
 from ..sources.tables import FleetTables
 
 K = "installation_id"
@@ -44,7 +43,7 @@ def installation_content_totals(t: FleetTables) -> DataFrame:
     out = fleet
     for df, name in parts:
         out = out.join(df.groupBy(K).agg(F.count(F.lit(1)).alias(name)), K, "left")
-    log_rows = distinct_log(t.log.select(K, "id")).groupBy(K).agg(F.count(F.lit(1)).alias("log_rows"))
+    log_rows = t.distinct(t.log.select(K, "id")).groupBy(K).agg(F.count(F.lit(1)).alias("log_rows"))
     out = out.join(log_rows, K, "left")
     names = [n for _, n in parts] + ["log_rows"]
     return out.select(K, *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in names])

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.columns import is_blank, is_enabled, is_non_empty, ntz_literal, strip_space
+from ..operators.ordered import kth_smallest_bound
 from ..sources.tables import FleetTables
 from .accounts import latest_log_date
 
@@ -169,16 +170,13 @@ def limit_batch(t: FleetTables, n: int = BATCH_ROWS) -> DataFrame:
     The cut-off id of each installation is found from per-range id counts, so no
     installation's pending rows are sorted in one task; the rows at or below it are kept.
     """
-    from ..operators.dedupe import distinct_log
-    from ..operators.ordered import kth_smallest_bound
-
     cursors = F.broadcast(t.installations.where(F.col("max_ual").isNotNull())
                           .select(F.col("id").alias("_k"), "max_ual"))
     pending = (t.log.join(cursors, F.col(K) == F.col("_k"))
                .where(F.col("id") > F.col("max_ual")).drop("_k", "max_ual"))
     bound = kth_smallest_bound(pending, [K], "id", n, BATCH_ID_BUCKET)
     kept = pending.join(F.broadcast(bound), K).where(F.col("id") <= F.col("bound"))
-    return distinct_log(kept).select("id", "user_id", "date", "action_id", K)
+    return t.distinct(kept).select("id", "user_id", "date", "action_id", K)
 
 
 LIMIT_BATCH_SQL = """

@@ -15,7 +15,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.columns import ntz_literal, seconds_between
-from ..operators.dedupe import distinct_log
 from ..operators.joins import bounded_broadcast
 from ..sources.tables import FleetTables
 from .accounts import latest_log_date
@@ -35,7 +34,7 @@ def user_activity_features(t: FleetTables) -> DataFrame:
     """One row per users row: ``installation_id, user_id, active`` and the features."""
     latest = latest_log_date(t)
     ref = ntz_literal(latest) if latest is not None else F.current_timestamp().cast("timestamp_ntz")
-    log = distinct_log(t.log.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()))
+    log = t.distinct(t.log.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()))
     days_before_end = seconds_between("date", ref) / 86400.0
     per_user = log.groupBy(K, "user_id").agg(
         F.count(F.lit(1)).alias("actions"),
@@ -92,7 +91,7 @@ SEGMENT_FEATURES = ["log_actions", "log_active_days", "modules_used", "top_modul
 def user_behaviour(t: FleetTables) -> DataFrame:
     """Per active user: volume, rhythm (weekends, office hours, actions per active day) and
     module mix (modules used, share of the most used one)."""
-    log = distinct_log(t.log.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()))
+    log = t.distinct(t.log.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()))
     modules = bounded_broadcast(t.actions.select(F.col(K).alias("_k"), F.col("id").alias("_aid"),
                                                  F.col("appmod_id").alias("module_id")))
     with_module = log.join(modules, (F.col(K) == F.col("_k")) & (F.col("action_id") == F.col("_aid")),

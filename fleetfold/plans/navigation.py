@@ -24,10 +24,12 @@ K = "installation_id"
 TRANSITION_ID_BUCKET = 1 << 20
 
 
-def transitions(log: DataFrame, bucket_width: int = TRANSITION_ID_BUCKET) -> DataFrame:
+def transitions(log: DataFrame, bucket_width: int = TRANSITION_ID_BUCKET,
+                already_distinct: bool = False) -> DataFrame:
     """``installation_id, user_id, id, prev_action, action_id`` for every distinct row with a
     user and action that has a predecessor (self transitions included)."""
-    rows = (distinct_log(log.where(F.col("user_id").isNotNull() & F.col("action_id").isNotNull()))
+    usable = log.where(F.col("user_id").isNotNull() & F.col("action_id").isNotNull())
+    rows = ((usable if already_distinct else distinct_log(usable))
             .select(K, "user_id", "id", "action_id")
             .withColumn("_b", id_bucket("id", bucket_width)))
     paired = previous_value(rows, [K, "user_id"], ["id"], "action_id", "_b", "prev_action")
@@ -36,7 +38,7 @@ def transitions(log: DataFrame, bucket_width: int = TRANSITION_ID_BUCKET) -> Dat
 
 def transition_counts(t: FleetTables) -> DataFrame:
     """Edges ``installation_id, src, dst, n`` of the action graph."""
-    return (transitions(t.log).groupBy(K, F.col("prev_action").alias("src"),
+    return (transitions(t.log, already_distinct=t.log_is_distinct).groupBy(K, F.col("prev_action").alias("src"),
                                        F.col("action_id").alias("dst"))
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -122,4 +124,4 @@ def fit_next_action(trans: DataFrame, suggestions: int = SUGGESTIONS,
 def next_action_model(t: FleetTables, suggestions: int = SUGGESTIONS) -> DataFrame:
     """For each installation and current action, the most likely next actions with their
     smoothed probabilities, learned from all of the installation's navigation."""
-    return fit_next_action(transitions(t.log), suggestions)
+    return fit_next_action(transitions(t.log, already_distinct=t.log_is_distinct), suggestions)

@@ -7,7 +7,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..operators.dedupe import distinct_log
 from ..operators.joins import bounded_broadcast
 from ..operators.ordered import id_bucket, running_max
 from ..functions.columns import seconds_between
@@ -18,7 +17,7 @@ K = "installation_id"
 
 def dedupe_activity_log(t: FleetTables) -> DataFrame:
     """One row per ``(installation_id, id)`` of the log; null fields kept."""
-    return distinct_log(t.log).select(K, "id", "user_id", "date", "action_id")
+    return t.distinct(t.log).select(K, "id", "user_id", "date", "action_id")
 
 
 def _violations(df: DataFrame, table: str, key: list[str]) -> DataFrame:
@@ -63,7 +62,7 @@ def _orphans(referring: DataFrame, ref: str, target: DataFrame, label: str) -> D
 
 def orphan_references(t: FleetTables) -> DataFrame:
     """Dangling references per installation and reference (``table.column``)."""
-    log = distinct_log(t.log.select(K, "id", "user_id", "action_id"))
+    log = t.distinct(t.log.select(K, "id", "user_id", "action_id"))
     checks = [
         (log, "user_id", t.users, "users_actions_log.user_id"),
         (log, "action_id", t.actions, "users_actions_log.action_id"),
@@ -93,7 +92,7 @@ def late_rows(t: FleetTables, bucket_width: int = LATE_ROW_ID_BUCKET) -> DataFra
     The latest date among lower ids is a running maximum along ids; it is computed per id
     range and carried across ranges, so no installation is scanned by a single task.
     """
-    log = (distinct_log(t.log.where(F.col("date").isNotNull()))
+    log = (t.distinct(t.log.where(F.col("date").isNotNull()))
            .select(K, "id", "date").withColumn("_b", id_bucket("id", bucket_width)))
     scanned = running_max(log, [K], ["id"], "date", "_b", "latest_earlier_date", inclusive=False)
     late = scanned.where(F.col("latest_earlier_date") > F.col("date"))

@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..operators.dedupe import distinct_log
+
 # The tables of one installation, as landed.
 TABLE_NAMES = (
     "users_actions_log", "users", "organizations", "lookups", "users_actions",
@@ -29,11 +31,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class FleetTables:
-    """Lazy access to the landed tables under one folder."""
+    """Lazy access to the landed tables under one folder.
+
+    ``log_path`` points the activity log elsewhere, typically at the clean log the
+    deduplication job writes; with ``log_is_distinct`` the queries then skip removing
+    landing repeats, which saves one full shuffle of the log per query.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log_path: str | None = None,
+                 log_is_distinct: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log_path = log_path
+        self.log_is_distinct = log_is_distinct
         self._read: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -44,8 +54,16 @@ class FleetTables:
 
     @cached_property
     def log(self) -> DataFrame:
+        if self.log_path:
+            return self.spark.read.parquet(self.log_path).select(
+                "installation_id", "id", "user_id", "date", "action_id")
         return self.table("users_actions_log")
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of the log (or derived from it row by row) with landing repeats
+        removed, one per ``(installation_id, id)``; unchanged when the log is distinct."""
+        return rows if self.log_is_distinct else distinct_log(rows)
+
     @cached_property
     def users(self) -> DataFrame:
         return self.table("users")

@@ -18,3 +18,22 @@ def test_report_matches_sql(spark, request, module, name, root_name):
     root = request.getfixturevalue(root_name)
     df = getattr(module, name)(FleetTables(spark, root))
     assert_matches_sql(df, root, getattr(module, name.upper() + "_SQL"))
+
+
+CLEAN_LOG_CASES = [(activity, "daily_active_users"), (activity, "activity_enriched"),
+                   (accounts, "top_users_per_installation"), (quality, "late_rows"),
+                   (quality, "orphan_references"), (sessions, "user_sessions"),
+                   (audit, "copy_filter_audit"), (content, "installation_content_totals")]
+
+
+def test_reports_over_the_clean_log(spark, sf01):
+    """Reports pointed at the deduplicated log (skipping their own repeat removal) return
+    the same rows as over the raw log."""
+    from fleetfold.jobs.maintenance import write_deduplicated_log
+    from fleetfold.session import new_run_dir
+    dest = new_run_dir(spark, "clean")
+    write_deduplicated_log(FleetTables(spark, sf01), dest)
+    clean = FleetTables(spark, sf01, log_path=f"{dest}/users_actions_log_clean",
+                        log_is_distinct=True)
+    for module, name in CLEAN_LOG_CASES:
+        assert_matches_sql(getattr(module, name)(clean), sf01, getattr(module, name.upper() + "_SQL"))
