@@ -175,6 +175,7 @@ def test_fan_out_isolates_a_failing_installation(spark, tiny):
     status = {r["installation_id"]: r["status"] for r in result.status.collect()}
     assert status == {1: "ok", 2: "failed", 3: "ok"}
     assert sorted(tuple(r) for r in result.answers.collect()) == [(1, "fine", 3), (1, "ok", 1)]
+    assert not spark.catalog.tableExists("organizations")  # no view is left behind
     bad = fan_out(t, "SELECT * FROM no_such_table", _dest(spark, "fo2"))
     assert {r["status"] for r in bad.status.collect()} == {"failed"}
     assert bad.answers.count() == 0
