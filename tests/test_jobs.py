@@ -10,13 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, rows_of
-from fleetfold.jobs import jobs_sql, snapshots
+from fleetfold.jobs import activity_copy, fanout, maintenance, refresh, snapshots
 from fleetfold.jobs.activity_copy import ActivityCopy, Backfill, BatchedCatchup
 from fleetfold.jobs.fanout import fan_out
 from fleetfold.jobs.maintenance import advance_cursors
 from fleetfold.jobs.refresh import full_refresh
 from fleetfold.operators.keys import KeyViolation, check_key
-from fleetfold.plans import delta_sql
 from fleetfold.plans.fleet import validate_registry
 from fleetfold.session import new_run_dir
 from fleetfold.sources import jdbc
@@ -34,14 +33,14 @@ def test_copy_matches_sql_and_rerun_adds_nothing(spark, request, root_name):
     t = FleetTables(spark, sf01)
     job = ActivityCopy(t, _dest(spark, "copy"))
     copied, audit = job.run()
-    assert_matches_sql(copied, sf01, delta_sql.ACTIVITY_DELTA_SQL)
+    assert_matches_sql(copied, sf01, activity_copy.ACTIVITY_DELTA_SQL)
     again, _ = ActivityCopy(t, job.dest).run()
     assert again.count() == 0
     assert job.consolidated().count() == copied.count()
     # the cursors moved to the highest log ids, never below the stored ones
     assert_matches_sql(job.store.read().withColumnRenamed("installation_id", "id")
                        .join(t.installations.select("id", "name"), "id")
-                       .select("id", "name", "max_ual"), sf01, delta_sql.CURSOR_ADVANCE_SQL)
+                       .select("id", "name", "max_ual"), sf01, maintenance.CURSOR_ADVANCE_SQL)
 
 
 def test_crash_between_data_and_cursor_leaves_each_row_once(spark, sf01):
@@ -55,7 +54,7 @@ def test_crash_between_data_and_cursor_leaves_each_row_once(spark, sf01):
     table = retry.consolidated()
     assert table.count() == table.select("installation_id", "id").distinct().count()
     assert_matches_sql(table.select("id", "user_id", "date", "action_id", "installation_id"),
-                       sf01, delta_sql.ACTIVITY_DELTA_SQL)
+                       sf01, activity_copy.ACTIVITY_DELTA_SQL)
 
 
 def test_capped_rounds_end_where_one_copy_ends(spark, sf01):
@@ -63,7 +62,7 @@ def test_capped_rounds_end_where_one_copy_ends(spark, sf01):
     job = BatchedCatchup(t, _dest(spark, "rounds"))
     copied, rounds = job.run_rounds(round_ids=5_000)
     assert rounds > 1
-    assert_matches_sql(copied, sf01, delta_sql.ACTIVITY_DELTA_SQL)
+    assert_matches_sql(copied, sf01, activity_copy.ACTIVITY_DELTA_SQL)
     single = ActivityCopy(t, _dest(spark, "single"))
     single.run()
     assert job.store.cursors() == single.store.cursors()
@@ -78,7 +77,7 @@ def test_stopped_rounds_resume_from_saved_cursors(spark, sf01):
     table = job.consolidated()
     assert table.count() == table.select("installation_id", "id").distinct().count()
     assert_matches_sql(table.select("id", "user_id", "date", "action_id", "installation_id"),
-                       sf01, delta_sql.ACTIVITY_DELTA_SQL)
+                       sf01, activity_copy.ACTIVITY_DELTA_SQL)
 
 
 def test_backfill_replaces_one_installation_only(spark, sf01):
@@ -88,7 +87,7 @@ def test_backfill_replaces_one_installation_only(spark, sf01):
     before = ActivityCopy(t, dest).consolidated().where(F.col("installation_id") != 2)
     before_rows = rows_of(before.select("id", "installation_id"))
     copied = Backfill(t, dest).run_for(2)
-    assert_matches_sql(copied, sf01, delta_sql.BACKFILL_INSTALLATION_SQL)
+    assert_matches_sql(copied, sf01, activity_copy.BACKFILL_INSTALLATION_SQL)
     after = ActivityCopy(t, dest).consolidated()
     assert rows_of(after.where(F.col("installation_id") != 2).select("id", "installation_id")) == before_rows
     hi = t.log.where(F.col("installation_id") == 2).agg(F.max("id")).first()[0]
@@ -99,7 +98,7 @@ def test_cursor_advance_keeps_old_versions(spark, sf01):
     t = FleetTables(spark, sf01)
     dest = _dest(spark, "advance")
     new = advance_cursors(t, dest)
-    assert_matches_sql(new, sf01, delta_sql.CURSOR_ADVANCE_SQL)
+    assert_matches_sql(new, sf01, maintenance.CURSOR_ADVANCE_SQL)
     store = ActivityCopy(t, dest).store
     assert store.latest_version() == 1
     original = {r["installation_id"]: r["max_ual"] for r in store.read(0).collect()}
@@ -112,13 +111,13 @@ def test_snapshots_match_sql(spark, request, root_name):
     t = FleetTables(spark, sf01)
     dest = _dest(spark, "snap")
     users, audit = snapshots.consolidate_users(t, dest)
-    assert_matches_sql(users, sf01, jobs_sql.CONSOLIDATE_USERS_SQL)
+    assert_matches_sql(users, sf01, snapshots.CONSOLIDATE_USERS_SQL)
     orgs, _ = snapshots.consolidate_organizations(t, dest)
-    assert_matches_sql(orgs, sf01, jobs_sql.CONSOLIDATE_ORGANIZATIONS_SQL)
+    assert_matches_sql(orgs, sf01, snapshots.CONSOLIDATE_ORGANIZATIONS_SQL)
     catalog_rows = snapshots.refresh_action_catalog(t, dest, 1)
-    assert_matches_sql(catalog_rows, sf01, jobs_sql.REFRESH_ACTION_CATALOG_SQL)
+    assert_matches_sql(catalog_rows, sf01, snapshots.REFRESH_ACTION_CATALOG_SQL)
     fleet = snapshots.refresh_installations(t, dest)
-    assert_matches_sql(fleet, sf01, jobs_sql.REFRESH_INSTALLATIONS_SQL)
+    assert_matches_sql(fleet, sf01, snapshots.REFRESH_INSTALLATIONS_SQL)
 
 
 def test_dense_index_is_a_permutation(spark, sf01):
@@ -199,7 +198,7 @@ def test_fan_out_exports_formula_safe_text(spark, tiny):
 
 def test_full_refresh_audit(spark, sf01):
     audit = full_refresh(FleetTables(spark, sf01), _dest(spark, "refresh"))
-    assert_matches_sql(audit, sf01, jobs_sql.FULL_REFRESH_SQL)
+    assert_matches_sql(audit, sf01, refresh.FULL_REFRESH_SQL)
 
 
 def test_registry_csv(spark, tmp_path):
@@ -280,7 +279,7 @@ def test_two_incremental_copies_equal_one(spark, sf01, split):
     table = ActivityCopy(t_full, dest).consolidated()
     assert table.count() == table.select("installation_id", "id").distinct().count()
     assert_matches_sql(table.select("id", "user_id", "date", "action_id", "installation_id"),
-                       sf01, delta_sql.ACTIVITY_DELTA_SQL)
+                       sf01, activity_copy.ACTIVITY_DELTA_SQL)
 
 
 def test_fan_out_union_equals_one_plan(spark, sf01):

@@ -8,12 +8,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, rows_of
-from fleetfold.plans import activity, delta_sql, quality, sessions
+from fleetfold.jobs import activity_copy
+from fleetfold.plans import activity, quality, sessions
 from fleetfold.schemas import ACTIVITY_LOG
 from fleetfold.session import new_run_dir
 from fleetfold.sources.tables import FleetTables
 from fleetfold.streaming import jobs as streams
-from fleetfold.streaming.stream_sql import STREAMING_HOURLY_COUNTS_SQL
 
 
 def _landing(spark, sf01, parts_now, parts_later):
@@ -50,12 +50,12 @@ def test_dedup_copy_across_batches_and_restart(spark, sf01):
 
 def test_activity_stream_equals_the_batch_copy(spark, sf01):
     result = _run_twice(spark, sf01, streams.ActivityStream)
-    assert_matches_sql(result, sf01, delta_sql.ACTIVITY_DELTA_SQL)
+    assert_matches_sql(result, sf01, activity_copy.ACTIVITY_DELTA_SQL)
 
 
 def test_hourly_and_daily_counts_across_batches(spark, sf01):
     assert_matches_sql(_run_twice(spark, sf01, streams.HourlyCounts), sf01,
-                       STREAMING_HOURLY_COUNTS_SQL)
+                       streams.STREAMING_HOURLY_COUNTS_SQL)
     assert_matches_sql(_run_twice(spark, sf01, streams.DailyActiveUsers), sf01,
                        activity.DAILY_ACTIVE_USERS_SQL)
 
