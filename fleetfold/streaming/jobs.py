@@ -8,9 +8,9 @@ over those outputs:
 
 * hourly and daily counts keep, per batch, rows per ``(installation, period, user)``; the
   result sums them, and a late row simply adds to its own (old) period;
-* sessions keep, per batch, the recomputed sessions of the users that batch touched; the
-  result takes each user's sessions from the latest batch that touched them, so a late row
-  that bridges two sessions merges them.
+* sessions live in one table bucketed by user; a batch rewrites the buckets of the users
+  it touched, recomputing each of them from the earliest session it can change, so a late
+  row that bridges two sessions merges them.
 """
 
 from __future__ import annotations
@@ -151,49 +151,66 @@ class DailyActiveUsers(PeriodCounts):
                                     "active_users", "actions")
 
 
+# Hash buckets of users in the maintained sessions table; a batch rewrites the buckets of
+# the users it touched.
+SESSION_USER_BUCKETS = 64
+
+
 class StreamSessions(LogStreamJob):
     """User sessions (30-minute gap), maintained per batch for the users it touched.
 
-    For a touched user whose earliest new row is at ``lo``, only sessions ending at or
-    after ``lo - gap`` can change (a new row joins a session only within the gap). Those
-    sessions and everything after them are recomputed from the landed rows from the cut
-    ``min(lo, earliest such session start)``; older sessions are carried over unchanged.
-    Each batch writes the touched users' full session lists; the result takes every
-    user's list from the latest batch that touched them.
+    The sessions table is partitioned by a hash bucket of ``(installation, user)``. For a
+    touched user whose earliest new row is at ``lo``, only sessions ending at or after
+    ``lo - gap`` can change (a new row joins a session only within the gap); they and
+    everything after them are recomputed from the landed rows from the cut
+    ``min(lo, earliest such session start)``, and older sessions are carried over. The
+    touched buckets are rewritten whole (other users in them unchanged) with dynamic
+    partition overwrite, after a checkpoint so the write never reads its own target. A
+    replayed batch computes the same content.
     """
 
     output = "sessions"
 
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(K), F.col("user_id")), F.lit(SESSION_USER_BUCKETS))
+
     def current(self) -> DataFrame | None:
-        parts = self._read_output(self.output)
-        if parts is None:
-            return None
-        latest = parts.groupBy(K, "user_id").agg(F.max("batch").alias("batch"))
-        return parts.join(latest, [K, "user_id", "batch"], "left_semi").drop("batch")
+        return self._read_output(self.output)
 
     def on_new_rows(self, rows: DataFrame, batch_id: int) -> None:
         fresh = rows.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
-        touched = bounded_broadcast(fresh.groupBy(K, "user_id").agg(F.min("date").alias("_lo")))
+        touched = (fresh.groupBy(K, "user_id").agg(F.min("date").alias("_lo"))
+                   .withColumn("user_bucket", self._bucket()))
+        buckets = [r["user_bucket"] for r in touched.select("user_bucket").distinct().collect()]
+        if not buckets:
+            return
+        touched = bounded_broadcast(touched)
         previous = self.current()
+        cols = [K, "user_id", "session_start", "session_end", "actions"]
         if previous is None:
             cuts = touched.select(K, "user_id", F.col("_lo").alias("_cut"))
-            kept = None
+            carried = None
         else:
-            prev = previous.join(touched, [K, "user_id"])
+            in_buckets = previous.where(F.col("user_bucket").isin(buckets))
+            prev = in_buckets.join(touched.drop("user_bucket"), [K, "user_id"])
             reach = seconds_between("session_end", "_lo") <= SESSION_GAP_SECONDS
             earliest = prev.groupBy(K, "user_id").agg(
                 F.min(F.when(reach, F.col("session_start"))).alias("_first"))
             cuts = (touched.join(earliest, [K, "user_id"], "left")
                     .select(K, "user_id", F.least("_lo", "_first").alias("_cut")))
             kept = (prev.join(cuts, [K, "user_id"]).where(F.col("session_start") < F.col("_cut"))
-                    .select(K, "user_id", "session_start", "session_end", "actions"))
+                    .select(*cols))
+            others = in_buckets.join(touched.select(K, "user_id"), [K, "user_id"], "left_anti")
+            carried = kept.unionByName(others.select(*cols))
         recent = (self.landed().where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
                   .join(bounded_broadcast(cuts), [K, "user_id"])
                   .where(F.col("date") >= F.col("_cut")).select(K, "user_id", "id", "date"))
         recomputed = (sessionize(recent).groupBy(K, "user_id", "session_start")
                       .agg(F.max("date").alias("session_end"), F.count(F.lit(1)).alias("actions")))
-        sessions = recomputed if kept is None else kept.unionByName(recomputed)
-        self._write_batch_output(sessions, self.output, batch_id)
+        sessions = recomputed if carried is None else carried.unionByName(recomputed)
+        content = sessions.withColumn("user_bucket", self._bucket()).checkpoint()
+        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("user_bucket").parquet(f"{self.dest}/{self.output}"))
 
     def result(self) -> DataFrame:
         current = self.current()

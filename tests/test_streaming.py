@@ -102,3 +102,14 @@ def test_late_row_merges_sessions_and_updates_its_hour(spark):
     hours = rows_of(streams.HourlyCounts(t, dest_h, source=folder).run()
                     .select("window_start", "actions", "active_users"))
     assert hours == [(t0, 3, 1), (t0 + dt.timedelta(hours=5), 1, 1)]
+
+
+def test_replayed_session_batches_give_the_same_sessions(spark, sf01):
+    t = FleetTables(spark, sf01)
+    job = streams.StreamSessions(t, new_run_dir(spark, "replay-sessions"))
+    log = spark.read.parquet(f"{sf01}/users_actions_log.parquet")
+    sink = job.sink()
+    first, second = log.where(F.col("id") % 3 != 0), log.where(F.col("id") % 3 == 0)
+    for batch_id, batch in ((0, first), (0, first), (1, second), (1, second)):
+        sink(batch, batch_id)  # each batch twice, as after a stop before its commit
+    assert_matches_sql(job.result(), sf01, sessions.USER_SESSIONS_SQL)
