@@ -32,6 +32,11 @@ from .cursors import CursorStore
 
 K = "installation_id"
 
+# Log ids per write span: rows of one installation are grouped by ``id // WRITE_SPAN_IDS``
+# before the partitioned write, so a write task fills few ``installation_id/from_id``
+# folders while a large installation still spreads over many spans (and tasks).
+WRITE_SPAN_IDS = 1_000_000
+
 CONSOLIDATED_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("user_id", T.LongType()),
@@ -129,7 +134,15 @@ class ActivityCopy:
         in_range = (log.join(F.broadcast(ranges), F.col(K) == F.col("_k"))
                     .where((F.col("id") > F.col("from_id")) & (F.col("id") <= F.col("_hi")))
                     .drop("_k", "_hi"))
-        return self.t.distinct(copyable_activity(in_range, self.t))
+        rows = copyable_activity(in_range, self.t)
+        if self.t.log_is_distinct:
+            return rows
+        # Repeats share (installation, id) and so share a span: shuffling on
+        # (installation, span) lets the dedupe run without a second shuffle, and the write
+        # that follows sees each installation in a few tasks instead of in every task.
+        span = F.floor(F.col("id") / WRITE_SPAN_IDS)
+        return (rows.withColumn("_span", span).repartition(K, "_span")
+                .dropDuplicates([K, "_span", "id"]).drop("_span"))
 
     def write(self, bounds: list[Bounds]) -> None:
         if not any(b.hi is not None and b.hi > b.lo for b in bounds):
