@@ -6,10 +6,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read_table
-from . import lexicon, near_copies, packing
+from . import language, lexicon, near_copies, packing, page_text, page_urls
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -25,3 +25,20 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the decoded text."""
     return lexicon.token_digests(read_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by a model trained on four fifths of the labelled ones."""
+    return language.identify_languages(read_table(spark, root, "documents"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page allowed or blocked by URL rules or its host's share of bad or toxic documents."""
+    bad = F.greatest(F.lit(1) - F.col("quality"), F.col("toxic"))
+    outcomes = read_table(spark, root, "labels").select("doc_id", bad.alias("bad"))
+    return page_urls.judge_pages(read_table(spark, root, "pages"), outcomes)
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_text(read_table(spark, root, "pages"))
