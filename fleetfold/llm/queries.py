@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read_table
-from . import language, lexicon, near_copies, packing, page_text, page_urls
+from . import exact_copies, language, lexicon, near_copies, packing, page_text, page_urls, secrets
+
+
+def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for white space."""
+    copies = exact_copies.exact_copies(spark, f"{root.rstrip('/')}/documents.parquet")
+    return copies.withColumnRenamed("digest", "text_sha256")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and tokens in all documents, with those that one source alone holds."""
+    return secrets.secret_spans(read_table(spark, root, "documents"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
