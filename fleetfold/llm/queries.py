@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read_table
-from . import exact_copies, language, lexicon, near_copies, packing, page_text, page_urls, secrets
+from . import (exact_copies, language, lexicon, near_copies, near_vectors, packing, page_text,
+               page_urls, secrets)
 
 
 def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +54,8 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_text(read_table(spark, root, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of one label that point almost the same way."""
+    return near_vectors.near_vectors(read_table(spark, root, "embeddings"))
