@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read_table
-from . import (exact_copies, language, lexicon, near_copies, near_vectors, packing, page_text,
-               page_urls, secrets)
+from . import (exact_copies, language, lexicon, line_copies, near_copies, near_vectors, packing,
+               page_text, page_urls, secrets)
 
 
 def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +59,9 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings of one label that point almost the same way."""
     return near_vectors.near_vectors(read_table(spark, root, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that an earlier line already says, word for word or nearly."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_copies.remove_repeated_lines(docs)
