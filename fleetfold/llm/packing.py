@@ -133,7 +133,7 @@ def _pack(vocabulary, window: int, with_ids: bool):
                     pool.add((name, full, ids[full:]), len(ids) - full)
                 while pool.size > _POOL:
                     emit(pool.fill())
-                if len(out) >= 4096:
+                if len(out) >= 1024:
                     yield flush()
         while pool.items:
             pieces = pool.fill()
