@@ -26,9 +26,9 @@ _POOL = 4096  # remainders that are packed together
 
 def best_fill(counts: dict[int, int], room: int) -> dict[int, int]:
     """How many items of each length to take so that their sum is as close to ``room`` as can be,
-    never above it. ``counts``: how many there are."""
+    never above it. ``counts``: how many there are of each length up to ``room``."""
     reach, steps, all_bits = 1, [], (1 << (room + 1)) - 1
-    for length in sorted((n for n in counts if n <= room), reverse=True):
+    for length in sorted(counts, reverse=True):
         steps.append((length, reach))
         left, take = min(counts[length], room // length), 1
         while left:  # powers of two make every count up to the limit
@@ -69,7 +69,7 @@ class Pool:
         """The pieces of the next window."""
         largest = max(self.items)
         chosen, room = [self.take(largest)], self.window - largest
-        for length, n in best_fill({k: len(v) for k, v in self.items.items()}, room).items():
+        for length, n in best_fill({k: len(v) for k, v in self.items.items() if k <= room}, room).items():
             chosen += [self.take(length) for _ in range(n)]
             room -= length * n
         if room and self.items:  # all that are left are longer than the gap

@@ -69,7 +69,7 @@ class PieceEncoder:
             else:
                 unusual.append(piece)
         if self.lexicon is not None:
-            new = {w for words in split.values() for w in words} - self.words.keys()
+            new = {w for words in split.values() for w in words if w not in self.words}
             self.words.update(self.lexicon.find(sorted(new)))
         for piece, words in split.items():
             found = [t for word in words for t in self.word_ids(word)]
@@ -83,7 +83,7 @@ class PieceEncoder:
         encoded = []
         for text in texts:
             pieces = (text or "").replace("\n", " ").split(" ")
-            if new := set(pieces) - self.ids.keys():
+            if new := {p for p in pieces if p not in self.ids}:
                 if len(self.ids) > _REMEMBERED:  # start anew, with all of this text's pieces
                     self.ids = {"": b""}
                     new = set(pieces)
