@@ -19,11 +19,15 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import new_run_dir
+from .texts import row_slices
 from .word_tokens import WORD, PieceEncoder, read_vocabulary, shared_encoder
 
+_SLICE = 2 << 20  # bytes of text or ids that leave a task at a time
 
-def compile_lexicon(entries: dict[str, list[int]]) -> np.ndarray:
-    """The automaton of ``entries`` (word to ids) as one array of 64-bit integers.
+
+def compile_lexicon(entries: dict[str, bytes]) -> np.ndarray:
+    """The automaton of ``entries`` (word to its ids, little-endian
+    unsigned 32-bit) as one array of 64-bit integers.
 
     Layout: lengths of the parts, then edge keys (state * 256 + byte, sorted), edge targets, words
     passed over per edge, final states, starts of each word's ids, and the ids.
@@ -65,8 +69,8 @@ def compile_lexicon(entries: dict[str, list[int]]) -> np.ndarray:
             targets.append(target)
             skipped.append(before)
             before += size[target]
-    starts = np.cumsum([0, *(len(ids) for _, ids in words)])
-    ids = [t for _, found in words for t in found]
+    starts = np.cumsum([0, *(len(ids) // 4 for _, ids in words)])
+    ids = np.frombuffer(b"".join(ids for _, ids in words), "<u4")
     parts = [np.array(p, np.int64) for p in (keys, targets, skipped, finals, starts, ids)]
     return np.concatenate([np.array([len(p) for p in parts], np.int64), *parts])
 
@@ -84,7 +88,7 @@ class Lexicon:
         self.final = np.zeros(self.first + 1, bool)
         self.final[finals] = True
 
-    def find(self, words: list[str]) -> dict[str, list[int]]:
+    def find(self, words: list[str]) -> dict[str, bytes]:
         """The ids of those ``words`` that the lexicon holds."""
         spelled = [w.encode("utf-8") for w in words]
         lengths = np.array([len(w) for w in spelled], np.int64)
@@ -104,7 +108,7 @@ class Lexicon:
             k += 1
             done = lengths[alive] == k
             for word, n in zip(alive[done & self.final[state]], number[done & self.final[state]]):
-                found[words[word]] = self.ids[self.starts[n]:self.starts[n + 1]].tolist()
+                found[words[word]] = self.ids[self.starts[n]:self.starts[n + 1]].astype("<u4").tobytes()
             alive, state, number = alive[~done], state[~done], number[~done]
         return found
 
@@ -158,8 +162,10 @@ def _encode(vocabulary, lexicon: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(vocabulary.value, lexicon, lambda: Lexicon(SparkFiles.get(lexicon)))
         for batch in batches:
-            ids = [encoder.encode([text.as_py()])[0] for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for lo, hi in row_slices(batch.column(1), _SLICE):
+                ids = encoder.encode(batch.column(1).slice(lo, hi - lo).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(lo, hi - lo), pa.array(ids, pa.binary())], ["doc_id", "ids"])
     return run
 
 
@@ -177,11 +183,13 @@ def encode_documents(docs: DataFrame, vocabulary_folder: str | None = None) -> D
 def _decode(vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = shared_encoder(vocabulary.value).tokens
-        for batch in batches:
-            texts = [" ".join(map(tokens.__getitem__, np.frombuffer(ids.as_py(), "<u4").tolist()))
-                     for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             [*batch.schema.names, "decoded"])
+        for whole in batches:
+            for lo, hi in row_slices(whole.column(1), _SLICE):
+                batch = whole.slice(lo, hi - lo)
+                texts = [" ".join(map(tokens.__getitem__, np.frombuffer(ids.as_py(), "<u4").tolist()))
+                         for ids in batch.column(1)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                                 [*batch.schema.names, "decoded"])
     return run
 
 

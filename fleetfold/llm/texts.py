@@ -49,10 +49,10 @@ _POWERS = _Powers()
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a text column and the offsets of its rows in them; null counts as empty."""
+    """The bytes of a text (or binary) column and the offsets of its rows in them; null counts as empty."""
     if column.null_count:
-        column = column.fill_null("")
-    column = column.cast(pa.large_string())
+        column = column.fill_null(pa.scalar("", column.type))
+    column = column.cast(pa.large_binary())
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()

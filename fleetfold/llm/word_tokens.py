@@ -20,7 +20,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+
 # Pieces of these characters have one spelling in every Unicode version and normal form, and
 # lower-case letter by letter. Other pieces go through the library's whole pipeline.
 _PLAIN = regex.compile(r"[!-~¡-¬®-įı-ňŊ-ž]+")
-_REMEMBERED = 1 << 20
+_REMEMBERED = 1 << 19
 
 
 def read_vocabulary(folder: str | None = None) -> str:
@@ -44,18 +44,19 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokens = [self.tokenizer.id_to_token(k) for k in range(self.tokenizer.get_vocab_size())]
+        self.packed = [k.to_bytes(4, "little") for k in range(len(self.tokens))]
         self.merge = self.tokenizer.model.tokenize
         self.letters = byte_letters()
         self.lexicon = lexicon
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self.ids: dict[str, bytes] = {"": b""}
 
-    def word_ids(self, word: str) -> list[int]:
+    def word_ids(self, word: str) -> bytes:
         """Ids of one lower-cased word, merged by the vocabulary's rules."""
         known = self.words.get(word)
         if known is None:
             spelled = "".join(map(self.letters.__getitem__, word.encode("utf-8")))
-            known = self.words[word] = [token.id for token in self.merge(spelled)]
+            known = self.words[word] = b"".join([self.packed[token.id] for token in self.merge(spelled)])
         return known
 
     def _learn(self, pieces: set[str]) -> None:
@@ -72,8 +73,7 @@ class PieceEncoder:
             new = {w for words in split.values() for w in words if w not in self.words}
             self.words.update(self.lexicon.find(sorted(new)))
         for piece, words in split.items():
-            found = [t for word in words for t in self.word_ids(word)]
-            self.ids[piece] = np.array(found, "<u4").tobytes()
+            self.ids[piece] = b"".join(map(self.word_ids, words))
         if unusual:
             for piece, code in zip(unusual, self.tokenizer.encode_batch(unusual, add_special_tokens=False)):
                 self.ids[piece] = np.array(code.ids, "<u4").tobytes()
