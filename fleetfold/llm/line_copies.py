@@ -3,8 +3,8 @@
 Lines are compared as sets of words by an exact set-similarity join. A line's words are put in
 order of rarity over the whole corpus. Two lines that are similar enough must then share a word
 near the start of both (prefix filter), at places that leave room for the overlap they need
-(positional filter), and be about as long (length filter). Pairs that pass are verified on their
-full sets. Lines with equal sets are one line to the join, however often they come.
+(positional filter), and be about as long (length filter). Pairs whose 64-bit parity maps differ in
+more bits than their sets may differ in words are out as well. The rest is verified on full sets. Lines with equal sets are one line to the join, however often they come.
 
 Rarity is kept in a table of fixed size, in which words may share a cell. That can only change the
 order, which is the same for all lines, and never which pairs are found.
@@ -91,6 +91,12 @@ class Lines:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         return tuple(np.add.reduceat(mix(self.words + np.uint64(k)), self.at).view(np.int64) for k in (0, 1))
 
+    def parities(self) -> np.ndarray:
+        """64 bits per line, each the parity of its words that fall on it. Two sets differ in at
+        least as many words as their maps differ in bits."""
+        bits = np.uint64(1) << (self.words >> np.uint64(20) & np.uint64(63))
+        return np.bitwise_xor.reduceat(bits, self.at).view(np.int64) if len(self.at) else np.zeros(0, np.int64)
+
     def prefixes(self, percent: int) -> pa.ListArray:
         """The rarest words of each line, as many as a similar line must share one of."""
         length = self.size - -(-percent * self.size // 100) + 1
@@ -109,8 +115,9 @@ def _sign(rarity, least: int, percent: int):
                 row = pa.array(lines.row)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(row), part.column(1).take(row), pa.array(lines.number, pa.int32()),
-                     *map(pa.array, lines.digests()), pa.array(lines.size, pa.int32()), lines.prefixes(percent)],
-                    ["doc", "text_key", "line", "id", "id2", "n", "prefix"])
+                     *map(pa.array, lines.digests()), pa.array(lines.size, pa.int32()), pa.array(lines.parities()),
+                     lines.prefixes(percent)],
+                    ["doc", "text_key", "line", "id", "id2", "n", "parity", "prefix"])
     return run
 
 
@@ -154,24 +161,26 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 5) -> DataFr
         docs.select(F.coalesce("text", F.lit(""))), lambda text: hash_words(*column_bytes(text))[1]))
     (docs.select(doc, text_key, "text").mapInArrow(
         _sign(rarity, least, percent),
-        "doc bigint, text_key bigint, line int, id bigint, id2 bigint, n int, prefix array<int>")
+        "doc bigint, text_key bigint, line int, id bigint, id2 bigint, n int, parity bigint, prefix array<int>")
      .write.parquet(f"{folder}/lines"))
     lines = spark.read.parquet(f"{folder}/lines")
     place = F.struct("doc", "text_key", "line")
     classes = lines.groupBy("id", "id2").agg(F.min(place).alias("first"), F.first("n").alias("n"),
-                                             F.first("prefix").alias("prefix"))
+                                             F.first("parity").alias("parity"), F.first("prefix").alias("prefix"))
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
     # x is the shorter line, y the longer one; i and j are the shared word's places in them. The
     # shorter line's word stands in its first few, else the overlap could not be large enough.
-    words = classes.select("id", "n", F.posexplode("prefix").alias("at", "word"))
+    words = classes.select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"))
     x = words.where(f"(n - at) * (100 + {percent}) >= {2 * percent} * n").select(
-        "word", F.col("id").alias("a"), F.col("n").alias("x"), F.col("at").alias("i"))
-    y = words.select("word", F.col("id").alias("b"), F.col("n").alias("y"), F.col("at").alias("j"))
+        "word", F.col("id").alias("a"), F.col("n").alias("x"), F.col("at").alias("i"), F.col("parity").alias("p"))
+    y = words.select("word", F.col("id").alias("b"), F.col("n").alias("y"), F.col("at").alias("j"),
+                     F.col("parity").alias("q"))
     pairs = (x.join(y, "word").where(
         f"a != b and (x < y or x = y and a < b) and 100 * x >= {percent} * y "
-        f"and least(x - i, y - j) * (100 + {percent}) >= {percent} * (x + y)")
+        f"and least(x - i, y - j) * (100 + {percent}) >= {percent} * (x + y) "
+        f"and bit_count(p ^ q) * (100 + {percent}) <= {100 - percent} * (x + y)")
         .select("a", "b").distinct())
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
