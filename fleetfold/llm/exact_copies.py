@@ -14,8 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import new_run_dir
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without space set aside for what may never come.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -37,15 +41,17 @@ def _groups(rows: DataFrame, keys: list[str]) -> DataFrame:
 def update_state(spark: SparkSession, fingerprints: str, state: str) -> None:
     """Bring the state up to date with the files added to the folder ``fingerprints``. Stopped or
     run again at any point, it counts each file once."""
-    before = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
+    for key, value in _STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         rows = spark.readStream.schema(spark.read.parquet(fingerprints).schema).parquet(fingerprints)
         query = (_groups(rows, ["digest"]).writeStream.outputMode("update").format("noop")
                  .option("checkpointLocation", state).trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(_STATE_STORE, before) if before else spark.conf.unset(_STATE_STORE)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def read_state(spark: SparkSession, state: str) -> DataFrame:
