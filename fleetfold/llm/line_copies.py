@@ -23,6 +23,7 @@ from .texts import column_bytes, hash_words, mix, row_slices
 
 _CELLS = 1 << 20
 _SLICES = 64
+_WORD_BYTES = 5  # of a word's hash, when full sets are compared
 
 
 def _cell(hashes: np.ndarray) -> np.ndarray:
@@ -128,8 +129,10 @@ def _wanted(rarity, cells, least: int):
             for lo, hi in row_slices(batch.column(0)):
                 lines = Lines(batch.column(0).slice(lo, hi - lo), least, rarity.value)
                 ids, _ = lines.digests()
-                picked = np.flatnonzero(cells.value[_cell(ids.view(np.uint64))])
-                sets = [lines.words[lines.at[k]:lines.at[k] + lines.size[k]].tobytes() for k in picked]
+                picked = np.unique(ids, return_index=True)[1]
+                picked = picked[cells.value[_cell(ids[picked].view(np.uint64))]]
+                words = lines.words.view(np.uint8).reshape(-1, 8)[:, 8 - _WORD_BYTES:]
+                sets = [words[lines.at[k]:lines.at[k] + lines.size[k]].tobytes() for k in picked]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[picked]), pa.array(sets, pa.binary())], ["id", "words"])
     return run
 
@@ -139,8 +142,8 @@ def _verify(percent: int):
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                both = len(a) + len(b) - len(set(a.tolist()).union(b.tolist()))
+                a, b = (np.frombuffer(w.as_py(), f"V{_WORD_BYTES}").tolist() for w in (a, b))
+                both = len(a) + len(b) - len(set(a).union(b))
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
     return run
