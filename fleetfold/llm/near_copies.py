@@ -21,6 +21,7 @@ from .components import connected_components
 from .texts import mix, row_slices, shingle_sets
 
 _SEED = 20_011
+_DRAW = 1 << 40
 
 
 def _signatures(words: int, bands: int, rows: int):
@@ -116,18 +117,22 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, bands:
                .groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("member"),
                                                     F.first("keys").alias("keys")))
     buckets = classes.select("member", "n_shingles", F.explode("keys").alias("key"))
-    shared = (buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("member").alias("centre"))
-              .where("n > 1").drop("n"))
-    buckets.join(shared, "key").write.parquet(f"{folder}/buckets")
+    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    buckets.join(shared, "key").write.parquet(f"{folder}/shared")
+    members = spark.read.parquet(f"{folder}/shared")
+    # Centres are the members that meet most others: in a group of copies, mostly the original.
+    met = members.groupBy("member").agg(F.struct((-F.sum("n")).alias("met"), "member").alias("rank"))
+    members.drop("n").join(met, "member").write.parquet(f"{folder}/buckets")
     members = spark.read.parquet(f"{folder}/buckets")
     (docs.select(F.col("doc_id").alias("id"), "text")
      .join(members.select(F.col("member").alias("id")).distinct(), "id", "left_semi")
      .dropDuplicates(["id"]).write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
 
-    # First each class against the smallest centre of all its buckets: one comparison a class.
-    nearest = (members.groupBy("member").agg(F.min("centre").alias("centre"))
-               .where("centre < member").select(F.col("member").alias("a"), F.col("centre").alias("b")))
+    # First each class against the best centre of all its buckets: one comparison a class.
+    centres = members.groupBy("key").agg(F.min("rank").alias("centre"))
+    nearest = (members.join(centres, "key").groupBy("member").agg(F.min("centre").alias("centre"))
+               .select(F.col("member").alias("a"), F.col("centre.member").alias("b")).where("a != b"))
     _similar(nearest, texts, words, percent).write.parquet(f"{folder}/links/step=0")
     step, width = 0, 16
     while True:
@@ -138,7 +143,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, bands:
                                           F.max("component").alias("hi"))
                  .where("lo < hi").select("key", "n"))
         step += 1
-        (named.join(mixed, "key").withColumn("centre", F.expr(f"pmod(xxhash64(member), n) < {width}"))
+        # The same members are centres in all their buckets, so that few pairs are compared twice.
+        (named.join(mixed, "key")
+         .withColumn("centre", F.expr(f"pmod(xxhash64(member), {_DRAW}) * n < {width * _DRAW}D"))
          .write.parquet(f"{folder}/open/step={step}"))
         named = spark.read.parquet(f"{folder}/open/step={step}")
         if named.isEmpty():
