@@ -91,8 +91,10 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 def _histograms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct subwords of each text with their shares: rows, shares, offsets."""
-    rows, bounds = subwords(*column_bytes(pa.array(texts, pa.string())))
-    parts = [np.unique(rows[lo:hi], return_counts=True) for lo, hi in zip(bounds[:-1], bounds[1:])]
+    column, parts = pa.array(texts, pa.string()), []
+    for start, end in row_slices(column, 1 << 20):
+        rows, bounds = subwords(*column_bytes(column.slice(start, end - start)))
+        parts += [np.unique(rows[lo:hi], return_counts=True) for lo, hi in zip(bounds[:-1], bounds[1:])]
     return (np.concatenate([p[0] for p in parts]),
             np.concatenate([p[1] / max(p[1].sum(), 1) for p in parts]).astype(np.float32),
             np.cumsum([0, *(len(p[0]) for p in parts)]))
