@@ -64,7 +64,8 @@ def name_key(name: str | Column) -> Column:
     Empty results become null so that callers can drop them with one null test.
     """
     collapsed = F.regexp_replace(col(name), WHITE_SPACE_RUN, " ")
-    key = F.lower(strip_space(collapsed))
+    # Lower-casing a whole name would give a last sigma its word-end form.
+    key = F.lower(F.translate(strip_space(collapsed), "Σ", "σ"))
     return F.when(key != "", key)
 
 
@@ -89,7 +90,7 @@ def is_non_empty(c: str | Column) -> Column:
 
 def is_blank(c: str | Column) -> Column:
     """Null, or empty once white space is trimmed."""
-    return F.coalesce(F.trim(col(c)) == F.lit(""), F.lit(True))
+    return F.coalesce(strip_space(c) == F.lit(""), F.lit(True))
 
 
 def formula_safe(c: str | Column) -> Column:

@@ -84,5 +84,14 @@ class CursorStore:
         return self.publish({r["k"]: r["max_ual"] for r in rows})
 
     def ensure(self, installations: DataFrame) -> None:
+        """Start from the registry's cursors, and take in those of installations that were
+        registered, or given a cursor, since. A cursor already stored is never changed."""
         if self.latest_version() is None:
             self.seed(installations)
+            return
+        stored = self.cursors()
+        rows = (installations.where(F.col("id").isNotNull() & F.col("max_ual").isNotNull())
+                .select(F.col("id").alias("k"), "max_ual").collect())
+        added = {r["k"]: r["max_ual"] for r in rows if stored.get(r["k"]) is None}
+        if added:
+            self.publish({**stored, **added})

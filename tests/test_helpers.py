@@ -121,3 +121,19 @@ def test_sessionize_edges_against_brute_force(spark):
     got = sorted((r["installation_id"], r["user_id"], r["date"], r["session_start"])
                  for r in sessionize(df).collect())
     assert got == _brute_sessions(rows)
+
+
+def test_blank_and_lower_case_in_any_script(spark):
+    from fleetfold.functions.columns import is_blank, name_key
+    df = spark.createDataFrame([("\t",), ("  ",), ("x",), (None,)], "v string")
+    assert [r[0] for r in df.select(is_blank("v")).collect()] == [True, True, False, True]
+    names = spark.createDataFrame([("ΟΔΟΣ",), ("οδοσ",)], "v string").select(name_key("v")).distinct()
+    assert names.count() == 1
+
+
+def test_cursor_registered_later_is_taken_in(spark, tmp_path):
+    from fleetfold.jobs.cursors import CursorStore
+    store = CursorStore(spark, str(tmp_path / "cursors"))
+    store.ensure(spark.createDataFrame([(1, 10), (2, None)], "id int, max_ual bigint"))
+    store.ensure(spark.createDataFrame([(1, 5), (2, 7), (3, 8)], "id int, max_ual bigint"))
+    assert store.cursors() == {1: 10, 2: 7, 3: 8}
