@@ -94,9 +94,11 @@ def _histograms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     column, parts = pa.array(texts, pa.string()), []
     for start, end in row_slices(column, 1 << 20):
         rows, bounds = subwords(*column_bytes(column.slice(start, end - start)))
-        parts += [np.unique(rows[lo:hi], return_counts=True) for lo, hi in zip(bounds[:-1], bounds[1:])]
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            found, times = np.unique(rows[lo:hi], return_counts=True)
+            parts.append((found.astype(np.uint16), (times / max(hi - lo, 1)).astype(np.float32)))
     return (np.concatenate([p[0] for p in parts]),
-            np.concatenate([p[1] / max(p[1].sum(), 1) for p in parts]).astype(np.float32),
+            np.concatenate([p[1] for p in parts]),
             np.cumsum([0, *(len(p[0]) for p in parts)]))
 
 
@@ -108,13 +110,14 @@ def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 6,
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
     goal = np.array([languages.index(x) for x in labels])
-    unseen = np.arange(len(texts)) % 5 == 4
+    unseen = np.arange(len(goal)) % 5 == 4
     short = []
     for text in texts:
         words = text.split()
         start = int(rng.integers(0, max(len(words) - 3, 1)))
         short.append(" ".join(words[start:start + int(rng.integers(3, 16))]))
     rows, shares, at = _histograms([*texts, *short])
+    del texts, short
     goal, unseen = np.concatenate([goal, goal]), np.concatenate([unseen, unseen])
 
     def dense(picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
