@@ -48,6 +48,8 @@ class PieceEncoder:
         self.merge = self.tokenizer.model.tokenize
         self.letters = byte_letters()
         self.lexicon = lexicon
+        # Without a lexicon beside it there is room to remember twice as much.
+        self.most = _REMEMBERED if lexicon else 2 * _REMEMBERED
         self.words: dict[str, bytes] = {}
         self.ids: dict[str, bytes] = {"": b""}
 
@@ -61,7 +63,7 @@ class PieceEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces not met before."""
-        if len(self.words) > _REMEMBERED:
+        if len(self.words) > self.most:
             self.words.clear()
         split, unusual = {}, []
         for piece in pieces:
@@ -84,7 +86,7 @@ class PieceEncoder:
         for text in texts:
             pieces = (text or "").replace("\n", " ").split(" ")
             if new := {p for p in pieces if p not in self.ids}:
-                if len(self.ids) > _REMEMBERED:  # start anew, with all of this text's pieces
+                if len(self.ids) > self.most:  # start anew, with all of this text's pieces
                     self.ids = {"": b""}
                     new = set(pieces)
                 self._learn(new)
