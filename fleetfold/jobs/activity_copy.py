@@ -5,13 +5,12 @@ log rows with ``cursor < id <= hi`` that are dated 2020 or later, name a display
 of the same installation and a user of the same installation outside the vendor's
 organization. Repeated log rows are copied once.
 
-Replay safety: ``hi`` (the highest log id) is fixed and collected before copying, so a
-rerun sees the same range. Rows of one run land in the partition
-``installation_id=K/from_id=<cursor>`` with dynamic partition overwrite, so a rerun from the
-same cursor replaces its own output instead of appending twice. The new cursor is
-published only after the data is committed; a crash in between leaves the old cursor and
-the rerun rewrites the same partitions. Cursors never move backwards, and installations
-without a cursor are skipped and reported.
+Replay safety: ``hi`` (the highest log id) is fixed before copying. Every run writes its rows to
+a folder of its own, ``run=R/installation_id=K``, and then publishes a new cursor version that
+names the run. Readers take only runs that a version names, so rows of a run that stopped before
+its publish are never seen, whichever job runs next. A backfill swaps an installation's earlier
+runs for its own in the same publish that sets its cursor. Cursors never move backwards otherwise,
+and installations without a cursor are skipped and reported.
 """
 
 from __future__ import annotations
@@ -20,21 +19,20 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from ..functions.columns import copyable_date, is_enabled, outside_vendor
 from ..operators.joins import semi_join
 from ..operators.ordered import group_index
 from ..schemas import COPIED_COLUMNS
-from ..sources.tables import FleetTables
+from ..session import new_run_dir
+from ..sources.tables import FleetTables, read_written
 from .cursors import CursorStore
 
 K = "installation_id"
 
 # Log ids per write span: rows of one installation are grouped by ``id // WRITE_SPAN_IDS``
-# before the partitioned write, so a write task fills few ``installation_id/from_id``
-# folders while a large installation still spreads over many spans (and tasks).
+# before the partitioned write, so a write task fills few installations' folders while a large installation still spreads over many spans (and tasks).
 WRITE_SPAN_IDS = 1_000_000
 
 CONSOLIDATED_SCHEMA = T.StructType([
@@ -42,8 +40,8 @@ CONSOLIDATED_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("date", T.TimestampNTZType()),
     T.StructField("action_id", T.LongType()),
+    T.StructField("run", T.StringType()),
     T.StructField("installation_id", T.IntegerType()),
-    T.StructField("from_id", T.LongType()),
 ])
 
 AUDIT_SCHEMA = T.StructType([
@@ -57,9 +55,7 @@ AUDIT_SCHEMA = T.StructType([
 def copyable_activity(log: DataFrame, t: FleetTables) -> DataFrame:
     """Log rows that pass the copy filters (date, displayable action, non-vendor user).
 
-    Both lookups are semi joins on ``(installation_id, id)``; the sides are broadcast only
-    when a bounded count shows they are small, else Spark shuffles and adaptive execution
-    splits a hot key's partition.
+    Both lookups are semi joins on ``(installation_id, id)``.
     """
     actions = t.actions.where(F.col("to_display") == 1).select(K, "id")
     users = t.users.where(outside_vendor("organization_id")).select(K, "id")
@@ -68,6 +64,11 @@ def copyable_activity(log: DataFrame, t: FleetTables) -> DataFrame:
     return semi_join(with_action, users, [("user_id", "id")])
 
 
+def new_run() -> str:
+    """A name for one run's folder; later runs sort after earlier ones."""
+    return f"{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass
 class Bounds:
     """The range one installation copies in a run: ``lo < id <= hi``."""
@@ -119,11 +120,11 @@ class ActivityCopy:
 
     # -- step 2: copy --------------------------------------------------------------------
     def rows_to_copy(self, bounds: list[Bounds]) -> DataFrame:
-        """The deduplicated rows of ``bounds`` that pass the copy filters, with ``from_id``."""
+        """The deduplicated rows of ``bounds`` that pass the copy filters."""
         live = [b for b in bounds if b.hi is not None and b.hi > b.lo]
         ranges = self.spark.createDataFrame(
             [(b.installation_id, b.lo, b.hi) for b in live],
-            "_k int, from_id bigint, _hi bigint")
+            "_k int, _lo bigint, _hi bigint")
         log = self.t.log.select("id", "user_id", "date", "action_id", K)
         if live:
             # Literal bounds reach the Parquet scan; the exact per-installation range is
@@ -132,8 +133,8 @@ class ActivityCopy:
                             & (F.col("id") > min(b.lo for b in live))
                             & (F.col("id") <= max(b.hi for b in live)))
         in_range = (log.join(F.broadcast(ranges), F.col(K) == F.col("_k"))
-                    .where((F.col("id") > F.col("from_id")) & (F.col("id") <= F.col("_hi")))
-                    .drop("_k", "_hi"))
+                    .where((F.col("id") > F.col("_lo")) & (F.col("id") <= F.col("_hi")))
+                    .drop("_k", "_lo", "_hi"))
         rows = copyable_activity(in_range, self.t)
         if self.t.log_is_distinct:
             return rows
@@ -144,39 +145,41 @@ class ActivityCopy:
         return (rows.withColumn("_span", span).repartition(K, "_span")
                 .dropDuplicates([K, "_span", "id"]).drop("_span"))
 
-    def write(self, bounds: list[Bounds]) -> None:
-        if not any(b.hi is not None and b.hi > b.lo for b in bounds):
-            return
-        (self.rows_to_copy(bounds).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(K, "from_id").parquet(self.table_path))
+    def write(self, bounds: list[Bounds], run: str | None = None) -> str:
+        """Write the rows of ``bounds`` as a new run and return its name. They are part of the
+        consolidated log once ``publish`` names the run."""
+        run = run or new_run()
+        if any(b.hi is not None and b.hi > b.lo for b in bounds):
+            self.write_run(self.rows_to_copy(bounds), run)
+        return run
+
+    def write_run(self, rows: DataFrame, run: str) -> None:
+        rows.write.partitionBy(K).parquet(f"{self.table_path}/run={run}")
 
     # -- step 3: cursors -----------------------------------------------------------------
-    def publish(self, bounds: list[Bounds]) -> int:
-        """Advance each copied installation's cursor to max(old, hi); keep the others."""
+    def publish(self, bounds: list[Bounds], run: str | None = None) -> int:
+        """Advance each copied installation's cursor to max(old, hi), keep the others, and make
+        the rows of ``run`` part of the consolidated log."""
         cursors = self.store.cursors()
         for b in bounds:
             if b.hi is not None:
                 cursors[b.installation_id] = max(b.lo, b.hi)
-        return self.store.publish(cursors)
+        return self.store.publish(cursors, run, {b.installation_id for b in bounds})
 
     # -- results -------------------------------------------------------------------------
+    def _written(self) -> DataFrame:
+        """Rows of all runs, published or not."""
+        rows = read_written(self.spark, self.table_path, CONSOLIDATED_SCHEMA)
+        return self.spark.createDataFrame([], CONSOLIDATED_SCHEMA) if rows is None else rows
+
     def consolidated(self) -> DataFrame:
         """The whole consolidated log (empty when nothing was ever copied)."""
-        try:
-            df = self.spark.read.schema(CONSOLIDATED_SCHEMA).parquet(self.table_path)
-            df.schema
-            return df
-        except AnalysisException:
-            return self.spark.createDataFrame([], CONSOLIDATED_SCHEMA)
-
-    def copied(self, bounds: list[Bounds]) -> DataFrame:
-        """Rows that this run's bounds wrote, read back from the consolidated log."""
-        live = [b for b in bounds if b.hi is not None and b.hi > b.lo]
-        cond = F.lit(False)
-        for b in live:
-            cond = cond | ((F.col(K) == b.installation_id) & (F.col("from_id") == b.lo))
-        return self.consolidated().where(cond).select(*COPIED_COLUMNS)
+        runs = self.store.runs()
+        return self._written().limit(0) if runs is None else self._written().join(runs, [K, "run"], "left_semi")
+
+    def copied(self, run: str) -> DataFrame:
+        """Rows that the runs whose names start with ``run`` wrote."""
+        return self._written().where(F.col("run").startswith(run)).select(*COPIED_COLUMNS)
 
     def audit(self, plan: CopyPlan, copied: DataFrame) -> DataFrame:
         """Rows copied per installation of the run, plus skipped installations."""
@@ -188,57 +191,47 @@ class ActivityCopy:
         return self.spark.createDataFrame(sorted(rows, key=lambda r: r[1]), AUDIT_SCHEMA)
 
     def record(self, audit: DataFrame) -> None:
-        run = dt.datetime.now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
-        audit.coalesce(1).write.mode("append").parquet(f"{self.audit_path}/{self.job_name}/run={run}")
+        audit.coalesce(1).write.mode("append").parquet(f"{self.audit_path}/{self.job_name}/run={new_run()}")
 
     def run(self) -> tuple[DataFrame, DataFrame]:
         """One full copy run; returns (rows copied by this run, audit)."""
         plan = self.plan()
-        self.write(plan.bounds)
-        copied = self.copied(plan.bounds)
+        run = self.write(plan.bounds)
+        copied = self.copied(run)
         audit = self.audit(plan, copied)
-        self.publish(plan.bounds)
         self.record(audit)
+        self.publish(plan.bounds, run)
         return copied, audit
 
 
-# Cursor value an installation is reset to before a full recopy.
+# Cursor from which a full recopy starts.
 RESET_CURSOR = 0
 
 
 class Backfill(ActivityCopy):
     """Recopy one installation's whole qualifying history, replacing its earlier copies.
 
-    Order: publish the reset cursor, replace the installation's partition of the
-    consolidated log with its whole history up to the fixed highest id, then publish that
-    id as its cursor. Other installations' copies and cursors are not touched. The
-    installation takes part whatever its registry flag or stored cursor.
+    The history up to the fixed highest id is written as a new run. One publish then sets the
+    cursor to that id and puts the run in place of the installation's earlier ones, so a stop
+    at any point leaves either the old copies or the new ones. Other installations are not
+    touched. The installation takes part whatever its registry flag or stored cursor.
     """
 
     job_name = "backfill_installation"
 
     def run_for(self, installation_id: int) -> DataFrame:
         self.store.ensure(self.t.installations)
-        cursors = self.store.cursors()
-        cursors[installation_id] = RESET_CURSOR
-        self.store.publish(cursors)
-        hi = (self.t.log.where(F.col(K) == installation_id)
-              .agg(F.max("id").alias("hi")).first()["hi"])
         log = self.t.log.where(F.col(K) == installation_id)
+        hi = log.agg(F.max("id").alias("hi")).first()["hi"]
+        run = new_run()
         if hi is not None:
-            log = log.where(F.col("id") <= hi)
-        rows = self.t.distinct(copyable_activity(log, self.t)).withColumn(
-            "from_id", F.lit(RESET_CURSOR).cast("bigint"))
-        # Replacing the installation's partition folder clears what earlier runs copied.
-        (rows.drop(K).write.mode("overwrite").partitionBy("from_id")
-         .parquet(f"{self.table_path}/{K}={installation_id}"))
-        if hi is not None:
-            cursors[installation_id] = max(RESET_CURSOR, hi)
-            self.store.publish(cursors)
-        copied = self.consolidated().where(F.col(K) == installation_id).select(*COPIED_COLUMNS)
-        audit = self.spark.createDataFrame(
-            [(self.job_name, installation_id, copied.count(), "ok")], AUDIT_SCHEMA)
-        self.record(audit)
+            self.write_run(self.t.distinct(copyable_activity(log.where(F.col("id") <= hi), self.t)), run)
+        copied = self.copied(run)
+        self.record(self.spark.createDataFrame(
+            [(self.job_name, installation_id, copied.count(), "ok")], AUDIT_SCHEMA))
+        cursors = self.store.cursors()
+        cursors[installation_id] = max(RESET_CURSOR, hi or RESET_CURSOR)
+        self.store.publish(cursors, run, {installation_id}, restart=True)
         return copied
 
 
@@ -253,35 +246,26 @@ class BatchedCatchup(ActivityCopy):
     """Bring lagging installations up to date in capped rounds.
 
     Round ``r`` of an installation covers the next ``round_ids`` of its lowest distinct
-    log ids above the cursor, copies those that pass the filters into its own
-    ``from_id`` partition and saves the highest id considered as the cursor. The rounds
-    are consecutive blocks of pending ids, so their boundaries are found in one pass (every
-    pending id is numbered per installation from bucketed counts) and all rounds are copied
-    by one job; the cursors are then saved round by round. A stop between rounds resumes
-    from the saved cursors: the blocks above a saved cursor are the same blocks, so a
-    rerun rewrites the same partitions instead of adding rows.
+    log ids above the cursor, copies those that pass the filters and saves the highest id
+    considered as the cursor. The rounds' boundaries are found in one pass (every pending id is
+    numbered per installation from bucketed counts) and kept in the shared folder. Each round is
+    then copied and published by itself, so a stop loses at most the round at hand.
     """
 
     job_name = "batched_catchup"
 
-    def round_table(self, lows: dict[int, int], round_ids: int) -> tuple[DataFrame, DataFrame]:
-        """(pending ids numbered with their round, rounds ``installation_id, round,
-        from_id, hi``) for the installations in ``lows``."""
-        ranges = F.broadcast(self.spark.createDataFrame(sorted(lows.items()), "_k int, _lo bigint"))
+    def round_table(self, lows: dict[int, int], round_ids: int) -> DataFrame:
+        """``installation_id, round, from_id, hi`` of every round of the installations in ``lows``."""
+        start = F.broadcast(self.spark.createDataFrame(sorted(lows.items()), f"{K} int, _lo bigint"))
         pending = (self.t.log.select(K, "id")
                    .where(F.col(K).isin(list(lows)) & (F.col("id") > min(lows.values())))
-                   .join(ranges, F.col(K) == F.col("_k"))
-                   .where(F.col("id") > F.col("_lo")).select(K, "id").distinct())
-        numbered = (group_index(pending, [K], "id", CATCHUP_ID_BUCKET)
-                    .withColumn("round", F.floor(F.col("index") / round_ids).cast("int"))
-                    .drop("index"))
-        blocks = numbered.groupBy(K, "round").agg(F.max("id").alias("hi"))
-        start = F.broadcast(self.spark.createDataFrame(sorted(lows.items()), f"{K} int, _lo bigint"))
+                   .join(start, K).where(F.col("id") > F.col("_lo")).select(K, "id").distinct())
+        blocks = (group_index(pending, [K], "id", CATCHUP_ID_BUCKET)
+                  .groupBy(K, F.floor(F.col("index") / round_ids).alias("round"))
+                  .agg(F.max("id").alias("hi")))
         previous = F.lag("hi").over(Window.partitionBy(K).orderBy("round"))
-        rounds = (blocks.join(start, K)
-                  .withColumn("from_id", F.coalesce(previous, F.col("_lo")))
-                  .select(K, "round", "from_id", "hi"))
-        return numbered, rounds
+        return (blocks.join(start, K).withColumn("from_id", F.coalesce(previous, F.col("_lo")))
+                .select(K, "round", "from_id", "hi"))
 
     def run_rounds(self, round_ids: int = CATCHUP_ROUND_IDS,
                    max_rounds: int | None = None) -> tuple[DataFrame, int]:
@@ -292,31 +276,20 @@ class BatchedCatchup(ActivityCopy):
                    self.t.installations.where(is_enabled("connect")).select("id").collect()]
         cursors = self.store.cursors()
         lows = {k: cursors[k] for k in enabled if cursors.get(k) is not None}
+        call = new_run()
         if not lows:
-            return self.copied([]), 0
-        numbered, rounds = self.round_table(lows, round_ids)
+            return self.copied(call), 0
+        saved = f"{new_run_dir(self.spark, 'catchup-rounds')}/rounds"
+        self.round_table(lows, round_ids).write.parquet(saved)
+        rounds = self.spark.read.parquet(saved)
+        last = rounds.agg(F.max("round")).first()[0]
+        count = 0 if last is None else last + 1
         if max_rounds is not None:
-            rounds = rounds.where(F.col("round") < max_rounds)
-        # One row per installation and round: the schedule of cursor saves.
-        schedule = sorted((r["round"], r[K], r["from_id"], r["hi"]) for r in rounds.collect())
-        if not schedule:
-            return self.copied([]), 0
-        top = max(r for r, _, _, _ in schedule)
-        rows = (self.t.log.select("id", "user_id", "date", "action_id", K)
-                .where(F.col(K).isin(list(lows)) & (F.col("id") > min(lows.values()))))
-        picked = (copyable_activity(rows, self.t).join(numbered, [K, "id"])
-                  .where(F.col("round") <= top)
-                  .join(F.broadcast(rounds.select(K, "round", "from_id")), [K, "round"])
-                  .drop("round"))
-        (self.t.distinct(picked).select("id", "user_id", "date", "action_id", K, "from_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(K, "from_id").parquet(self.table_path))
-        written: list[Bounds] = []
-        for r in range(top + 1):
-            bounds = [Bounds(k, lo, hi) for rr, k, lo, hi in schedule if rr == r]
-            self.publish(bounds)
-            written.extend(bounds)
-        return self.copied(written), top + 1
+            count = min(count, max_rounds)
+        for r in range(count):
+            bounds = [Bounds(b[K], b["from_id"], b["hi"]) for b in rounds.where(F.col("round") == r).collect()]
+            self.publish(bounds, self.write(bounds, f"{call}-{r}"))
+        return self.copied(call), count
 
 
 # ---- SQL statements of the same results --------------------------------------------------

@@ -3,20 +3,26 @@
 A cursor is the highest log id of an installation already considered for copying. Parquet
 has no in-place update, and overwriting a table that the same plan reads would delete its
 input, so every change appends a new version folder (``version=N``). Readers take the
-highest version; older versions stay readable. The state holds one row per registered
+highest version; older versions stay readable. A version also names the run of the activity
+copy whose rows it adds, per installation, and the first version whose runs still count: together
+they say which runs make up the consolidated log. A version holds one row per registered
 installation, so collecting it to the driver is bounded by the size of the registry.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ..sources.tables import read_written
+
 STATE_SCHEMA = T.StructType([
     T.StructField("installation_id", T.IntegerType()),
     T.StructField("max_ual", T.LongType()),
+    T.StructField("run", T.StringType()),
+    T.StructField("since", T.LongType()),
     T.StructField("written_at", T.TimestampNTZType()),
     T.StructField("version", T.LongType()),
 ])
@@ -31,12 +37,7 @@ class CursorStore:
         self._version: int | None = None  # remembered after the first read (one writer)
 
     def _all(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.schema(STATE_SCHEMA).parquet(self.path)
-            df.schema  # resolve now so a missing folder fails here
-            return df
-        except AnalysisException:
-            return None
+        return read_written(self.spark, self.path, STATE_SCHEMA)
 
     def latest_version(self) -> int | None:
         if self._version is not None:
@@ -65,18 +66,32 @@ class CursorStore:
             return {}
         return {r["installation_id"]: r["max_ual"] for r in df.collect()}
 
-    def publish(self, cursors: dict[int, int | None]) -> int:
-        """Write ``cursors`` as the next version and return its number."""
+    def publish(self, cursors: dict[int, int | None], run: str | None = None,
+                copied: Collection[int] = (), restart: bool = False) -> int:
+        """Write ``cursors`` as the next version and return its number. ``run`` holds new rows of
+        the installations in ``copied``; with ``restart`` it replaces all their earlier runs."""
         current = self.latest_version()
         version = 0 if current is None else current + 1
+        since = {} if current is None else {
+            r["installation_id"]: r["since"] for r in self._all().where(F.col("version") == current).collect()}
         now = dt.datetime.now().replace(microsecond=0)
-        rows = [(int(k), None if v is None else int(v), now, version)
+        rows = [(int(k), None if v is None else int(v), run if k in copied else None,
+                 version if restart and k in copied else since.get(k, 0), now, version)
                 for k, v in sorted(cursors.items())]
         (self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1)
          .write.mode("append").partitionBy("version").parquet(self.path))
         self._version = version
         return version
 
+    def runs(self) -> DataFrame | None:
+        """``installation_id, run`` of the runs that make up the consolidated log."""
+        state = self._all()
+        if state is None:
+            return None
+        start = state.groupBy("installation_id").agg(F.max("since").alias("_start"))
+        return (state.where(F.col("run").isNotNull()).join(start, "installation_id")
+                .where(F.col("version") >= F.col("_start")).select("installation_id", "run"))
+
     def seed(self, installations: DataFrame) -> int:
         """First version, taken from the registry's stored cursors (nulls kept)."""
         rows = (installations.where(F.col("id").isNotNull())

@@ -9,14 +9,13 @@ replaces the previous snapshot whole.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import is_enabled
 from ..operators.keys import check_key
 from ..operators.ordered import dense_index
 from ..plans import catalog
-from ..sources.tables import FleetTables
+from ..sources.tables import FleetTables, read_written
 from .activity_copy import AUDIT_SCHEMA
 from .cursors import CursorStore
 
@@ -46,7 +45,7 @@ def _index_by(df: DataFrame, order: list[str], width: int = INDEX_BUCKET_WIDTH)
     else:
         bucket = F.struct(F.col(order[0]), F.floor(F.col(order[1]) / width))
     indexed = dense_index(df, order, bucket)
-    return indexed.select("index", *[c for c in df.columns])
+    return indexed.select(F.col("index").cast("int"), *[c for c in df.columns])
 
 
 def _write_checked(df: DataFrame, key: list[str], path: str, what: str) -> DataFrame:
@@ -116,12 +115,7 @@ def refresh_installations(t: FleetTables, dest: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
+    return read_written(spark, path)
 
 
 # ---- SQL statements of the same results --------------------------------------------------

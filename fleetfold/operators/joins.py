@@ -1,4 +1,8 @@
-"""Join helpers that keep ids within their installation and broadcast only checked sides."""
+"""Join helpers that keep ids within their installation.
+
+They give no hints: Spark broadcasts a side that its file statistics or a finished stage show to
+be small, and shuffles otherwise.
+"""
 
 from __future__ import annotations
 
@@ -6,40 +10,9 @@ from pyspark.sql import DataFrame, functions as F
 
 K = "installation_id"
 
-# A side is broadcast only when a bounded count proves it holds at most this many rows.
-# Dimension rows here are short (ids and a name), so this stays well under executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-# Results of size checks, keyed by the plan and the files it reads, so a table that gains
-# files is checked again.
-_CHECKED: dict[tuple, bool] = {}
-_CHECKED_LIMIT = 512
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large table; the
-    answer is remembered for the same plan over the same input files.
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _CHECKED:
-        if len(_CHECKED) >= _CHECKED_LIMIT:
-            _CHECKED.clear()
-        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _CHECKED[key]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast if it is proven small; otherwise leave the choice to Spark
-    (a shuffle join, with adaptive execution splitting skewed partitions)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def attach_name(df: DataFrame, dim: DataFrame, ref: str, out: str,
-                dim_key: str = "id", dim_name: str = "name",
-                broadcast: bool = True) -> DataFrame:
+                dim_key: str = "id", dim_name: str = "name") -> DataFrame:
     """Left-join ``dim.name`` as ``out`` where ``dim.id = df.ref`` in the same installation.
 
     The reference column keeps every row: a null or dangling reference gives a null name.
@@ -47,19 +20,14 @@ def attach_name(df: DataFrame, dim: DataFrame, ref: str, out: str,
     """
     side = dim.select(F.col(K).alias("_k"), F.col(dim_key).alias("_ref"),
                       F.col(dim_name).alias(out))
-    if broadcast:
-        side = bounded_broadcast(side)
     joined = df.join(side, (F.col(K) == F.col("_k")) & (F.col(ref) == F.col("_ref")), "left")
     return joined.drop("_k", "_ref")
 
 
-def semi_join(df: DataFrame, keys: DataFrame, on: list[tuple[str, str]],
-              broadcast: bool = True) -> DataFrame:
+def semi_join(df: DataFrame, keys: DataFrame, on: list[tuple[str, str]]) -> DataFrame:
     """Keep rows of ``df`` with a match in ``keys`` on ``installation_id`` and the pairs in
     ``on`` (``(df column, keys column)``). Null references never match."""
     renamed = keys.select(F.col(K).alias("_k"), *[F.col(r).alias(f"_r{i}") for i, (_, r) in enumerate(on)])
-    if broadcast:
-        renamed = bounded_broadcast(renamed)
     cond = F.col(K) == F.col("_k")
     for i, (left, _) in enumerate(on):
         cond = cond & (F.col(left) == F.col(f"_r{i}"))

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .joins import bounded_broadcast
 
 
 def id_bucket(id_col: str, width: int) -> Column:
@@ -97,11 +96,11 @@ def dense_index(df: DataFrame, order_cols: list[str], bucket: Column,
     counts = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    offsets = bounded_broadcast(offsets.withColumnRenamed("_b", "_ob"))
+    offsets = offsets.withColumnRenamed("_b", "_ob")
     # Null-safe: rows whose bucket is null (a null key) are numbered too, never dropped.
     joined = tagged.join(offsets, tagged["_b"].eqNullSafe(offsets["_ob"])).drop("_ob")
     in_bucket = Window.partitionBy("_b").orderBy(*_order(order_cols))
-    index = (F.col("_off") + F.row_number().over(in_bucket) - 1).cast("int")
+    index = (F.col("_off") + F.row_number().over(in_bucket) - 1).cast("bigint")
     return joined.withColumn(out_col, index).drop("_b", "_off")
 
 
@@ -146,5 +145,5 @@ def group_index(df: DataFrame, group_cols: list[str], order_col: str, width: int
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     joined = tagged.join(offsets, [*group_cols, "_b"])
     in_bucket = Window.partitionBy(*group_cols, "_b").orderBy(order_col)
-    index = (F.col("_off") + F.row_number().over(in_bucket) - 1).cast("int")
+    index = (F.col("_off") + F.row_number().over(in_bucket) - 1).cast("bigint")
     return joined.withColumn(out_col, index).drop("_b", "_off")

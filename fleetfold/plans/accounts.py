@@ -46,7 +46,10 @@ def user_last_activity(t: FleetTables) -> DataFrame:
 
 def _idle_since(t: FleetTables, days: int) -> DataFrame:
     latest = latest_log_date(t)
-    users = _with_activity(t)
+    # Repeated rows change no maximum, so they need no removal here.
+    last = (t.log.where(F.col("user_id").isNotNull()).groupBy(K, "user_id")
+            .agg(F.max("date").alias("last_activity")))
+    users = t.users.withColumnRenamed("id", "user_id").join(last, [K, "user_id"], "left")
     if latest is None:
         return users
     cutoff = ntz_literal(latest - dt.timedelta(days=days))

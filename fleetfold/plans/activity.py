@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.columns import month_start, normalized_label
-from ..operators.joins import attach_name, bounded_broadcast
+from ..operators.joins import attach_name
 from ..sources.tables import FleetTables
 
 K = "installation_id"
@@ -47,15 +47,15 @@ def activity_enriched(t: FleetTables) -> DataFrame:
     users = t.users.select(K, "id", F.col("name").alias("username"), "organization_id")
     org_side = orgs.select(F.col(K).alias("_ok"), F.col("id").alias("_oid"),
                            F.col("name").alias("organization"), "country")
-    user_dim = (users.join(bounded_broadcast(org_side),
+    user_dim = (users.join(org_side,
                            (F.col(K) == F.col("_ok")) & (F.col("organization_id") == F.col("_oid")),
                            "left")
                 .select(F.col(K).alias("_uk"), F.col("id").alias("_uid"), "username",
                         "organization_id", "organization", "country"))
     log = t.distinct(t.log)
-    out = (log.join(bounded_broadcast(action_dim),
+    out = (log.join(action_dim,
                     (F.col(K) == F.col("_ak")) & (F.col("action_id") == F.col("_aid")), "left")
-           .join(bounded_broadcast(user_dim),
+           .join(user_dim,
                  (F.col(K) == F.col("_uk")) & (F.col("user_id") == F.col("_uid")), "left"))
     return out.select(K, "id", "user_id", "date", "action_id", "action", "module", "category",
                       "username", "organization_id", "organization", "country")
@@ -91,8 +91,8 @@ def module_usage_monthly(t: FleetTables) -> DataFrame:
     through the module of each row's action; unknown modules form a null group."""
     per_action = dated_log(t).groupBy(K, "action_id", month_start("date").alias("month"),
                                       "user_id").agg(F.count(F.lit(1)).alias("n"))
-    modules = bounded_broadcast(t.actions.select(F.col(K).alias("_k"), F.col("id").alias("_aid"),
-                                                 F.col("appmod_id").alias("module_id")))
+    modules = t.actions.select(F.col(K).alias("_k"), F.col("id").alias("_aid"),
+                               F.col("appmod_id").alias("module_id"))
     with_module = per_action.join(
         modules, (F.col(K) == F.col("_k")) & (F.col("action_id") == F.col("_aid")), "left")
     per_user = with_module.groupBy(K, "module_id", "month", "user_id").agg(F.sum("n").alias("n"))
@@ -102,8 +102,7 @@ def module_usage_monthly(t: FleetTables) -> DataFrame:
 
 
 def _user_organizations(t: FleetTables) -> DataFrame:
-    return bounded_broadcast(t.users.select(F.col(K).alias("_uk"), F.col("id").alias("_uid"),
-                                            "organization_id"))
+    return t.users.select(F.col(K).alias("_uk"), F.col("id").alias("_uid"), "organization_id")
 
 
 def organization_activity(t: FleetTables) -> DataFrame:
@@ -125,11 +124,11 @@ def country_activity(t: FleetTables) -> DataFrame:
                        "country_id", "country")
     org_side = orgs.select(F.col(K).alias("_ok"), F.col("id").alias("_oid"), "country")
     user_country = (t.users.select(K, "id", "organization_id")
-                    .join(bounded_broadcast(org_side),
+                    .join(org_side,
                           (F.col(K) == F.col("_ok")) & (F.col("organization_id") == F.col("_oid")),
                           "left")
                     .select(F.col(K).alias("_uk"), F.col("id").alias("_uid"), "country"))
-    with_country = per_user.join(bounded_broadcast(user_country),
+    with_country = per_user.join(user_country,
                                  (F.col(K) == F.col("_uk")) & (F.col("user_id") == F.col("_uid")),
                                  "left")
     return with_country.groupBy("country", "month").agg(
@@ -141,8 +140,8 @@ def activity_by_role(t: FleetTables) -> DataFrame:
     """Actions (null dates included) and active users per installation and user role, roles
     compared after trimming white space and lower-casing."""
     per_user = t.distinct(t.log).groupBy(K, "user_id").agg(F.count(F.lit(1)).alias("n"))
-    roles = bounded_broadcast(t.users.select(F.col(K).alias("_uk"), F.col("id").alias("_uid"),
-                                             normalized_label("role").alias("role")))
+    roles = t.users.select(F.col(K).alias("_uk"), F.col("id").alias("_uid"),
+                           normalized_label("role").alias("role"))
     with_role = per_user.join(roles, (F.col(K) == F.col("_uk")) & (F.col("user_id") == F.col("_uid")),
                               "left")
     return _rollup(with_role, [K, "role"], "actions", "active_users").select(
@@ -174,7 +173,8 @@ def hourly_weekday_profile(t: FleetTables) -> DataFrame:
 
 def new_user_cohort_retention(t: FleetTables) -> DataFrame:
     """Of the users first active in a month, how many are active k months later."""
-    log = dated_log(t).where(F.col("user_id").isNotNull())
+    # Repeated rows change no distinct set, so they need no removal here.
+    log = t.log.where(F.col("date").isNotNull() & F.col("user_id").isNotNull())
     months = log.select(K, "user_id", month_start("date").alias("month")).distinct()
     cohorts = months.groupBy(K, "user_id").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy(K, "cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -190,11 +190,11 @@ def new_user_cohort_retention(t: FleetTables) -> DataFrame:
 def feature_adoption(t: FleetTables) -> DataFrame:
     """Users who first use each application module per month, and the running total."""
     from pyspark.sql import Window
-    log = dated_log(t).where(F.col("user_id").isNotNull())
+    # Repeated rows change no minimum, so they need no removal here.
+    log = t.log.where(F.col("date").isNotNull() & F.col("user_id").isNotNull())
     first_use = log.groupBy(K, "user_id", "action_id").agg(F.min("date").alias("first"))
-    modules = bounded_broadcast(
-        t.actions.where(F.col("appmod_id").isNotNull())
-        .select(F.col(K).alias("_k"), F.col("id").alias("_aid"), F.col("appmod_id").alias("module_id")))
+    modules = t.actions.where(F.col("appmod_id").isNotNull()).select(
+        F.col(K).alias("_k"), F.col("id").alias("_aid"), F.col("appmod_id").alias("module_id"))
     with_module = first_use.join(
         modules, (F.col(K) == F.col("_k")) & (F.col("action_id") == F.col("_aid")), "inner")
     adoption = (with_module.groupBy(K, "user_id", "module_id").agg(F.min("first").alias("first"))

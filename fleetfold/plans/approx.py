@@ -14,6 +14,8 @@ audit sample.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.columns import month_start
@@ -48,9 +50,8 @@ def approx_activity_quantiles(t: FleetTables, accuracy: int = PERCENTILE_ACCURAC
                     F.col("_q")[2].alias("p99")))
 
 
-# Items the frequent-items sketch tracks per installation, and the most it reports.
-TOP_ITEMS_TRACKED = 10_000
-TOP_ITEMS_REPORTED = 64
+# Items the frequent-items sketch tracks for each one that can hold the share asked for.
+TRACKED_PER_ITEM = 150
 # Share of an installation's rows above which an action is reported (between the share
 # that must be reported and the share that must not).
 HEAVY_HITTER_SHARE = 0.0175
@@ -59,7 +60,8 @@ HEAVY_HITTER_SHARE = 0.0175
 def approx_top_actions(t: FleetTables, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Actions holding at least ``share`` of an installation's distinct log rows."""
     log = t.distinct(t.log.where(F.col("action_id").isNotNull())).select(K, "action_id")
-    sketch = F.expr(f"approx_top_k(action_id, {TOP_ITEMS_REPORTED}, {TOP_ITEMS_TRACKED})")
+    most = math.ceil(1 / share) + 1  # no more actions than this can hold the share
+    sketch = F.expr(f"approx_top_k(action_id, {most}, {TRACKED_PER_ITEM * most})")
     per_inst = log.groupBy(K).agg(F.count(F.lit(1)).alias("n"), sketch.alias("top"))
     items = per_inst.select(K, "n", F.explode("top").alias("it"))
     return (items.select(K, F.col("it.item").cast("bigint").alias("action_id"),

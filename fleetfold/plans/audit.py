@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.columns import copyable_date, is_enabled, month_start, outside_vendor
-from ..operators.joins import bounded_broadcast
 from ..sources.tables import FleetTables
 from .activity import dated_log
 
@@ -28,10 +27,10 @@ def copy_filter_audit(t: FleetTables) -> DataFrame:
     dated = F.coalesce(copyable_date("date"), F.lit(False))
     per_combo = log.groupBy(K, "user_id", "action_id", above.alias("above"),
                             dated.alias("dated")).agg(F.count(F.lit(1)).alias("n"))
-    shown = bounded_broadcast(t.actions.where(F.col("to_display") == 1).select(
-        F.col(K).alias("_ak"), F.col("id").alias("_aid"), F.lit(True).alias("shown")))
-    staff_ok = bounded_broadcast(t.users.where(outside_vendor("organization_id")).select(
-        F.col(K).alias("_uk"), F.col("id").alias("_uid"), F.lit(True).alias("user_ok")))
+    shown = t.actions.where(F.col("to_display") == 1).select(
+        F.col(K).alias("_ak"), F.col("id").alias("_aid"), F.lit(True).alias("shown"))
+    staff_ok = t.users.where(outside_vendor("organization_id")).select(
+        F.col(K).alias("_uk"), F.col("id").alias("_uid"), F.lit(True).alias("user_ok"))
     flagged = (per_combo
                .join(shown, (F.col(K) == F.col("_ak")) & (F.col("action_id") == F.col("_aid")), "left")
                .join(staff_ok, (F.col(K) == F.col("_uk")) & (F.col("user_id") == F.col("_uid")), "left"))

@@ -15,7 +15,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.columns import ntz_literal, seconds_between
-from ..operators.joins import bounded_broadcast
 from ..sources.tables import FleetTables
 from .accounts import latest_log_date
 from .anomalies import daily_counts_filled
@@ -92,8 +91,8 @@ def user_behaviour(t: FleetTables) -> DataFrame:
     """Per active user: volume, rhythm (weekends, office hours, actions per active day) and
     module mix (modules used, share of the most used one)."""
     log = t.distinct(t.log.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()))
-    modules = bounded_broadcast(t.actions.select(F.col(K).alias("_k"), F.col("id").alias("_aid"),
-                                                 F.col("appmod_id").alias("module_id")))
+    modules = t.actions.select(F.col(K).alias("_k"), F.col("id").alias("_aid"),
+                               F.col("appmod_id").alias("module_id"))
     with_module = log.join(modules, (F.col(K) == F.col("_k")) & (F.col("action_id") == F.col("_aid")),
                            "left")
     weekday = (F.dayofweek("date") + 5) % 7 + 1

@@ -7,7 +7,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..operators.joins import bounded_broadcast
 from ..operators.ordered import id_bucket, running_max
 from ..functions.columns import seconds_between
 from ..sources.tables import FleetTables
@@ -22,12 +21,10 @@ def dedupe_activity_log(t: FleetTables) -> DataFrame:
 
 def _violations(df: DataFrame, table: str, key: list[str]) -> DataFrame:
     """Key values held by more than one row or with a null part, with the number of rows
-    and of different whole rows among them. One shuffle on the key; the set of distinct
-    rows per key is as large as that key's copies."""
-    others = [c for c in df.columns if c not in key]
-    whole = F.struct(*[F.col(c) for c in others]) if others else F.lit(0)
-    grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"),
-                                   F.size(F.collect_set(whole)).cast("bigint").alias("distinct_rows"))
+    and of different whole rows among them. Equal rows are counted first, so a key's copies are
+    never gathered."""
+    equal = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = equal.groupBy(*key).agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
     null_part = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
     bad = grouped.where((F.col("copies") > 1) | null_part)
     inst = F.col(K) if K in key else F.lit(None).cast("int")
@@ -52,7 +49,7 @@ def _orphans(referring: DataFrame, ref: str, target: DataFrame, label: str) -> D
     row per referenced value."""
     per_value = (referring.where(F.col(ref).isNotNull())
                  .groupBy(K, F.col(ref).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-    ids = bounded_broadcast(target.select(F.col(K).alias("_k"), F.col("id").alias("_id")).distinct())
+    ids = target.select(F.col(K).alias("_k"), F.col("id").alias("_id")).distinct()
     missing = per_value.join(ids, (F.col(K) == F.col("_k")) & (F.col("_v") == F.col("_id")),
                              "left_anti")
     return missing.groupBy(K).agg(F.sum("_n").cast("bigint").alias("orphan_rows"),
@@ -60,12 +57,19 @@ def _orphans(referring: DataFrame, ref: str, target: DataFrame, label: str) -> D
         K, F.lit(label).alias("reference"), "orphan_rows", "orphan_values")
 
 
+def _log_orphans(t: FleetTables, ref: str, target: DataFrame) -> DataFrame:
+    """The same for the log: only its few dangling rows are rid of landing repeats."""
+    ids = target.select(K, F.col("id").alias(ref))
+    rows = t.log.select(K, "id", ref).where(F.col(ref).isNotNull())
+    dangling = t.distinct(rows.join(ids, [K, ref], "left_anti"))
+    return dangling.groupBy(K).agg(F.count(F.lit(1)).alias("orphan_rows"),
+                                   F.count_distinct(ref).alias("orphan_values")).select(
+        K, F.lit(f"users_actions_log.{ref}").alias("reference"), "orphan_rows", "orphan_values")
+
+
 def orphan_references(t: FleetTables) -> DataFrame:
     """Dangling references per installation and reference (``table.column``)."""
-    log = t.distinct(t.log.select(K, "id", "user_id", "action_id"))
     checks = [
-        (log, "user_id", t.users, "users_actions_log.user_id"),
-        (log, "action_id", t.actions, "users_actions_log.action_id"),
         (t.users, "organization_id", t.organizations, "users.organization_id"),
         (t.research_groups, "organization_id", t.organizations, "research_groups.organization_id"),
         (t.base_objects, "user_id", t.users, "base_objects.user_id"),
@@ -79,7 +83,8 @@ def orphan_references(t: FleetTables) -> DataFrame:
          "system_configuration.research_group_id"),
         (t.field_entities, "research_group_id", t.research_groups, "field_entities.research_group_id"),
     ]
-    return reduce(DataFrame.unionByName, [_orphans(*c) for c in checks])
+    log = [_log_orphans(t, "user_id", t.users), _log_orphans(t, "action_id", t.actions)]
+    return reduce(DataFrame.unionByName, log + [_orphans(*c) for c in checks])
 
 
 # Width of the id ranges the late-row scan works in; each range is scanned by one task.

@@ -15,15 +15,13 @@ over those outputs:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import hour_start, is_enabled, seconds_between
 from ..jobs.activity_copy import copyable_activity
-from ..operators.joins import bounded_broadcast
 from ..plans.sessions import SESSION_GAP_SECONDS, sessionize
 from ..schemas import COPIED_COLUMNS
-from ..sources.tables import FleetTables
+from ..sources.tables import FleetTables, read_written
 from .landing import LANDED_SCHEMA, landing_sink, log_stream, read_landed, run_to_end
 
 K = "installation_id"
@@ -71,12 +69,7 @@ class LogStreamJob:
          .parquet(f"{self.dest}/{name}"))
 
     def _read_output(self, name: str) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.dest}/{name}")
-            df.schema
-            return df
-        except AnalysisException:
-            return None
+        return read_written(self.spark, f"{self.dest}/{name}")
 
 
 class ActivityStream(LogStreamJob):
@@ -184,7 +177,6 @@ class StreamSessions(LogStreamJob):
         buckets = [r["user_bucket"] for r in touched.select("user_bucket").distinct().collect()]
         if not buckets:
             return
-        touched = bounded_broadcast(touched)
         previous = self.current()
         cols = [K, "user_id", "session_start", "session_end", "actions"]
         if previous is None:
@@ -203,7 +195,7 @@ class StreamSessions(LogStreamJob):
             others = in_buckets.join(touched.select(K, "user_id"), [K, "user_id"], "left_anti")
             carried = kept.unionByName(others.select(*cols))
         recent = (self.landed().where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
-                  .join(bounded_broadcast(cuts), [K, "user_id"])
+                  .join(cuts, [K, "user_id"])
                   .where(F.col("date") >= F.col("_cut")).select(K, "user_id", "id", "date"))
         recomputed = (sessionize(recent).groupBy(K, "user_id", "session_start")
                       .agg(F.max("date").alias("session_end"), F.count(F.lit(1)).alias("actions")))

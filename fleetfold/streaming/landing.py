@@ -20,11 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..operators.dedupe import distinct_log
 from ..schemas import ACTIVITY_LOG
+from ..sources.tables import read_written
 
 K = "installation_id"
 
@@ -40,12 +40,7 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(LANDED_SCHEMA).parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
+    return read_written(spark, path, LANDED_SCHEMA)
 
 
 def new_rows(batch: DataFrame, landed_path: str, batch_id: int) -> DataFrame:
@@ -54,13 +49,15 @@ def new_rows(batch: DataFrame, landed_path: str, batch_id: int) -> DataFrame:
     landed = read_landed(batch.sparkSession, landed_path)
     if landed is None:
         return rows
-    ranges = rows.groupBy(K).agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()
+    ranges = rows.where(F.col(K).isNotNull() & F.col("id").isNotNull()).groupBy(K).agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()
     if not ranges:
         return rows
-    window = F.lit(False)
-    for r in ranges:  # one term per installation present in the batch
-        window = window | ((F.col(K) == r[K]) & F.col("id").between(r["lo"], r["hi"]))
-    earlier = landed.where(window & (F.col("batch") != batch_id)).select(K, "id")
+    # The literal bounds reach the scan; the small table holds each installation's own range.
+    each = F.broadcast(rows.sparkSession.createDataFrame(
+        [(r[K], r["lo"], r["hi"]) for r in ranges], f"{K} int, _lo bigint, _hi bigint"))
+    earlier = (landed.where(F.col(K).isin([r[K] for r in ranges]) & (F.col("batch") != batch_id)
+                            & F.col("id").between(min(r["lo"] for r in ranges), max(r["hi"] for r in ranges)))
+               .join(each, K).where(F.col("id").between(F.col("_lo"), F.col("_hi"))).select(K, "id"))
     return rows.join(earlier, [K, "id"], "left_anti")
 
 

@@ -94,6 +94,62 @@ def test_backfill_replaces_one_installation_only(spark, sf01):
     assert ActivityCopy(t, dest).store.cursors()[2] == hi
 
 
+class Stopped(Exception):
+    pass
+
+
+def _stop_at(job, monkeypatch, method: str, call: int) -> None:
+    """Let ``job`` fail when it calls ``method`` of itself or its cursor store for the n-th time."""
+    owner = job if hasattr(job, method) else job.store
+    plain, calls = getattr(owner, method), []
+
+    def run(*args, **kw):
+        calls.append(1)
+        if len(calls) == call:
+            raise Stopped
+        return plain(*args, **kw)
+    monkeypatch.setattr(owner, method, run)
+
+
+def _copy(t, dest):
+    return ActivityCopy(t, dest), lambda job: job.run()
+
+
+def _backfill(t, dest):
+    return Backfill(t, dest), lambda job: job.run_for(2)
+
+
+def _catch_up(t, dest):
+    return BatchedCatchup(t, dest), lambda job: job.run_rounds(round_ids=1_000)
+
+
+@pytest.mark.parametrize("stopped, method, call", [
+    (_copy, "record", 1), (_copy, "publish", 1), (_backfill, "write_run", 1), (_backfill, "record", 1),
+    (_catch_up, "publish", 1), (_catch_up, "publish", 2)])
+@pytest.mark.parametrize("following", [_copy, _backfill, _catch_up])
+def test_any_job_after_a_stopped_one_leaves_each_row_once(spark, sf001, monkeypatch, stopped, method, call,
+                                                          following):
+    t, dest = FleetTables(spark, sf001), _dest(spark, "stopped")
+    job, run = stopped(t, dest)
+    _stop_at(job, monkeypatch, method, call)
+    with pytest.raises(Stopped):
+        run(job)
+    cursors = ActivityCopy(t, dest).store.cursors()
+    beyond = [r for r in ActivityCopy(t, dest).consolidated().collect() if r["id"] > cursors[r["installation_id"]]]
+    assert not beyond
+    job, run = following(t, dest)
+    run(job)
+    ActivityCopy(t, dest).run()
+    table = ActivityCopy(t, dest).consolidated().select("id", "user_id", "date", "action_id", "installation_id")
+    if following is _backfill:
+        assert_matches_sql(table.where("installation_id = 2"), sf001, activity_copy.BACKFILL_INSTALLATION_SQL)
+        table = table.where("installation_id != 2")
+        expected = f"SELECT * FROM ({activity_copy.ACTIVITY_DELTA_SQL}) WHERE installation_id != 2"
+    else:
+        expected = activity_copy.ACTIVITY_DELTA_SQL
+    assert_matches_sql(table, sf001, expected)
+
+
 def test_cursor_advance_keeps_old_versions(spark, sf01):
     t = FleetTables(spark, sf01)
     dest = _dest(spark, "advance")
