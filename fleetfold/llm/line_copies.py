@@ -23,13 +23,30 @@ from .texts import column_bytes, hash_words, mix, row_slices
 
 _CELLS = 1 << 20
 _SLICES = 64
-_WORD_BYTES = 5  # of a word's hash, when full sets are compared
+_WORD_BYTES = 5  # of a word's hash, as kept in sets
+_WORD_BITS = np.uint64(8 * _WORD_BYTES)
 
 
 def _cell(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(_CELLS - 1)).astype(np.int64)
 
 
+def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A column's bytes and offsets, and the start and hash of each of its words."""
+    data, offsets = column_bytes(column)
+    starts, hashes = hash_words(data, offsets)
+    return data, offsets, starts, hashes >> (np.uint64(64) - _WORD_BITS)
+
+
+def _sort_in_lines(line: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort ``keys``, each of ``_WORD_BITS`` bits, within their lines."""
+    if len(line) and int(line[-1]) >> (64 - int(_WORD_BITS)):  # too many lines to share a number
+        order = np.lexsort((keys, line))
+        return line[order], keys[order]
+    both = np.sort(line.astype(np.uint64) << _WORD_BITS | keys)
+    return (both >> _WORD_BITS).astype(np.int64), both & ((np.uint64(1) << _WORD_BITS) - np.uint64(1))
+
+
 def count_cells(rows: DataFrame, hashes: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
     """How many hashes fall into each cell of a table of fixed size, over all ``rows`` (one
     column). Each task counts its own; the counts are added in slices on the executors."""
@@ -61,13 +78,11 @@ def count_cells(rows: DataFrame, hashes: Callable[[pa.Array], np.ndarray]) -> np
 class Lines:
     """The lines of a column of texts that have at least ``least`` words, as sets of words.
 
-    ``words`` holds the sets one after the other, each in order of rarity; ``at`` where they
-    start. ``row`` and ``number`` tell a line's text and its place in it.
+    ``words`` holds the sets one after the other; ``at`` where they start. ``row`` and ``number`` tell a line's text and its place in it.
     """
 
-    def __init__(self, column: pa.Array, least: int, rarity: np.ndarray):
-        data, offsets = column_bytes(column)
-        starts, words = hash_words(data, offsets)
+    def __init__(self, column: pa.Array, least: int):
+        data, offsets, starts, words = _words(column)
         breaks = np.flatnonzero(data == 10)
         row = np.searchsorted(offsets, starts, "right") - 1
         before = np.searchsorted(breaks, starts)
@@ -77,9 +92,7 @@ class Lines:
         keep = np.repeat(long, np.diff(np.append(first, len(line))))
         self.row, first = row[first[long]], first[long]
         self.number = before[first] - np.searchsorted(breaks, offsets[self.row])
-        line, words = line[keep], words[keep]
-        order = np.lexsort((words, rarity[_cell(words)], line))
-        line, words = line[order], words[order]
+        line, words = _sort_in_lines(line[keep], words[keep])
         new = np.ones(len(words), bool)
         new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
         self.words, line = words[new], line[new]
@@ -98,13 +111,17 @@ class Lines:
         bits = np.uint64(1) << (self.words >> np.uint64(20) & np.uint64(63))
         return np.bitwise_xor.reduceat(bits, self.at).view(np.int64) if len(self.at) else np.zeros(0, np.int64)
 
-    def prefixes(self, percent: int) -> pa.ListArray:
-        """The rarest words of each line, as many as a similar line must share one of."""
+    def prefixes(self, percent: int, rarity: np.ndarray) -> pa.ListArray:
+        """The rarest words of each line, as many as a similar line must share one of. ``rarity``
+        has one byte per cell; equally rare words are in order of their hashes."""
         length = self.size - -(-percent * self.size // 100) + 1
-        place = np.arange(len(self.words)) - np.repeat(self.at, self.size)
-        taken = self.words[place < np.repeat(length, self.size)]
+        short = self.words >> (_WORD_BITS - np.uint64(32))
+        _, ranked = _sort_in_lines(np.repeat(np.arange(len(self.at)), self.size),
+                                   rarity[_cell(self.words)].astype(np.uint64) << np.uint64(32) | short)
+        place = np.arange(len(ranked)) - np.repeat(self.at, self.size)
+        taken = ranked[place < np.repeat(length, self.size)]
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, length)), pa.int32()),
-                                        pa.array((taken >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                                        pa.array(taken.astype(np.uint32).view(np.int32)))
 
 
 def _sign(rarity, least: int, percent: int):
@@ -112,26 +129,26 @@ def _sign(rarity, least: int, percent: int):
         for batch in batches:
             for lo, hi in row_slices(batch.column(2)):
                 part = batch.slice(lo, hi - lo)
-                lines = Lines(part.column(2), least, rarity.value)
+                lines = Lines(part.column(2), least)
                 row = pa.array(lines.row)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(row), part.column(1).take(row), pa.array(lines.number, pa.int32()),
                      *map(pa.array, lines.digests()), pa.array(lines.size, pa.int32()), pa.array(lines.parities()),
-                     lines.prefixes(percent)],
+                     lines.prefixes(percent, rarity.value)],
                     ["doc", "text_key", "line", "id", "id2", "n", "parity", "prefix"])
     return run
 
 
-def _wanted(rarity, cells, least: int):
+def _wanted(cells, least: int):
     """The full sets of the lines that fall into marked cells."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi in row_slices(batch.column(0)):
-                lines = Lines(batch.column(0).slice(lo, hi - lo), least, rarity.value)
+                lines = Lines(batch.column(0).slice(lo, hi - lo), least)
                 ids, _ = lines.digests()
                 picked = np.unique(ids, return_index=True)[1]
                 picked = picked[cells.value[_cell(ids[picked].view(np.uint64))]]
-                words = lines.words.view(np.uint8).reshape(-1, 8)[:, 8 - _WORD_BYTES:]
+                words = lines.words.view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES]
                 sets = [words[lines.at[k]:lines.at[k] + lines.size[k]].tobytes() for k in picked]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[picked]), pa.array(sets, pa.binary())], ["id", "words"])
     return run
@@ -160,8 +177,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 5) -> DataFr
     spark = docs.sparkSession
     folder = new_run_dir(spark, "line-copies")
     doc, text_key = _keys()
-    rarity = spark.sparkContext.broadcast(count_cells(
-        docs.select(F.coalesce("text", F.lit(""))), lambda text: hash_words(*column_bytes(text))[1]))
+    counts = count_cells(docs.select(F.coalesce("text", F.lit(""))), lambda text: _words(text)[3])
+    rarity = spark.sparkContext.broadcast(np.minimum(6 * np.log2(counts + 1), 255).astype(np.uint8))
     (docs.select(doc, text_key, "text").mapInArrow(
         _sign(rarity, least, percent),
         "doc bigint, text_key bigint, line int, id bigint, id2 bigint, n int, parity bigint, prefix array<int>")
@@ -173,10 +190,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 5) -> DataFr
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    # x is the shorter line, y the longer one; i and j are the shared word's places in them. The
-    # shorter line's word stands in its first few, else the overlap could not be large enough.
+    # x is the shorter line, y the longer one; i and j are the shared word's places in them. Both
+    # sides are the same rows, so that they are shuffled once.
     words = classes.select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"))
-    x = words.where(f"(n - at) * (100 + {percent}) >= {2 * percent} * n").select(
+    x = words.select(
         "word", F.col("id").alias("a"), F.col("n").alias("x"), F.col("at").alias("i"), F.col("parity").alias("p"))
     y = words.select("word", F.col("id").alias("b"), F.col("n").alias("y"), F.col("at").alias("j"),
                      F.col("parity").alias("q"))
@@ -189,7 +206,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 5) -> DataFr
     pairs = spark.read.parquet(f"{folder}/pairs")
     cells = spark.sparkContext.broadcast(count_cells(
         pairs.select(F.explode(F.array("a", "b"))), lambda ids: ids.to_numpy().view(np.uint64)) > 0)
-    sets = (docs.select(F.coalesce("text", F.lit(""))).mapInArrow(_wanted(rarity, cells, least), "id bigint, words binary")
+    sets = (docs.select(F.coalesce("text", F.lit(""))).mapInArrow(_wanted(cells, least), "id bigint, words binary")
             .dropDuplicates(["id"]))
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
