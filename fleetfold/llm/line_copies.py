@@ -154,15 +154,27 @@ def _wanted(cells, least: int):
     return run
 
 
+def _row_words(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all sets, each below its row's number, and the sets' sizes."""
+    data, offsets = column_bytes(sets)
+    sizes = np.diff(offsets) // _WORD_BYTES
+    words = np.zeros((len(data) // _WORD_BYTES, 8), np.uint8)
+    words[:, :_WORD_BYTES] = data.reshape(-1, _WORD_BYTES)
+    rows = np.repeat(np.arange(len(sets), dtype=np.uint64), sizes)
+    return words.view("<u8").reshape(-1) | rows << _WORD_BITS, sizes
+
+
 def _verify(percent: int):
+    """Keep the pairs whose full sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(w.as_py(), f"V{_WORD_BYTES}").tolist() for w in (a, b))
-                both = len(a) + len(b) - len(set(a).union(b))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            for lo, hi in row_slices(batch.column(2), 1 << 20):
+                part = batch.slice(lo, hi - lo)
+                (a, size_a), (b, size_b) = _row_words(part.column(2)), _row_words(part.column(3))
+                words = np.sort(np.concatenate([a, b]))
+                shared = words[1:][words[1:] == words[:-1]] >> _WORD_BITS
+                both = np.bincount(shared.astype(np.int64), minlength=len(part))
+                yield part.select([0, 1]).filter(pa.array(100 * both >= percent * (size_a + size_b - both)))
     return run
 
 
@@ -207,18 +219,18 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 5) -> DataFr
     cells = spark.sparkContext.broadcast(count_cells(
         pairs.select(F.explode(F.array("a", "b"))), lambda ids: ids.to_numpy().view(np.uint64)) > 0)
     sets = (docs.select(F.coalesce("text", F.lit(""))).mapInArrow(_wanted(cells, least), "id bigint, words binary")
-            .dropDuplicates(["id"]))
-    sets.write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    similar = (pairs.join(sets.select(F.col("id").alias("a"), F.col("words").alias("wa")), "a")
-               .join(sets.select(F.col("id").alias("b"), F.col("words").alias("wb")), "b")
-               .select("a", "b", "wa", "wb").mapInArrow(_verify(percent), "a bigint, b bigint"))
-    first = classes.select("id", "first")
-    later = (similar.join(first.select(F.col("id").alias("a"), F.col("first").alias("fa")), "a")
-             .join(first.select(F.col("id").alias("b"), F.col("first").alias("fb")), "b")
-             .select(F.when(F.col("fa") < F.col("fb"), F.col("b")).otherwise(F.col("a")).alias("id"))
-             .distinct().withColumn("later", F.lit(True)))
-    known = classes.select("id", "id2", "first").join(later, "id", "left")
+            .dropDuplicates(["id"]))  # joined as it is, so that both joins read this one shuffle
+    (pairs.join(sets.select(F.col("id").alias("a"), F.col("words").alias("wa")), "a")
+     .join(sets.select(F.col("id").alias("b"), F.col("words").alias("wb")), "b")
+     .select("a", "b", "wa", "wb").mapInArrow(_verify(percent), "a bigint, b bigint")
+     .write.parquet(f"{folder}/similar"))
+    similar = spark.read.parquet(f"{folder}/similar")
+    # Each line's earliest similar one tells whether it repeats an earlier line.
+    others = similar.select("a", "b").union(similar.select("b", "a"))
+    earliest = (others.join(classes.select(F.col("id").alias("b"), "first"), "b")
+                .groupBy(F.col("a").alias("id")).agg(F.min("first").alias("earliest")))
+    known = (classes.select("id", "id2", "first").join(earliest, "id", "left")
+             .select("id", "id2", "first", (F.col("earliest") < F.col("first")).alias("later")))
     return (lines.select("id", "id2", "doc", "text_key", "line").join(known, ["id", "id2"])
             .where(F.col("later") | (place != F.col("first"))).select("doc", "text_key", "line"))
 
@@ -232,8 +244,10 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, least: int = 5) ->
     and are changed alike.
     """
     doc, text_key = _keys()
-    gone = (repeated_lines(docs, percent, least).groupBy("doc", "text_key")
-            .agg(F.collect_set("line").alias("_gone")))
+    folder = new_run_dir(docs.sparkSession, "gone-lines")
+    (repeated_lines(docs, percent, least).groupBy("doc", "text_key").agg(F.collect_set("line").alias("_gone"))
+     .write.parquet(folder))
+    gone = docs.sparkSession.read.parquet(folder)  # of known size, so that texts are moved only if they must
     lines = F.filter(F.split("text", "\n", -1), lambda _, k: ~F.array_contains("_gone", k))
     name = [F.col(c) for c in docs.columns if c != "lines_removed"]
     return (docs.withColumns({"_doc": doc, "_key": text_key})
