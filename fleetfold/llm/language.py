@@ -21,6 +21,7 @@ from .texts import column_bytes, row_slices
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
 _SIZES = (2, 3, 4)
+_BLOCK = 1 << 18  # bytes of text that are looked up together
 
 # Letters keep their byte; all else is a boundary. Bytes above 127 belong to non-ASCII letters.
 _LETTER = np.full(256, 32, np.uint32)
@@ -76,12 +77,26 @@ class Model:
     least: float  # a text with a lower score is rejected
 
     def probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        rows, bounds = subwords(data, offsets)
-        sums = np.zeros((len(offsets) - 1, len(self.languages)))
-        some = np.flatnonzero(np.diff(bounds))
-        if len(some):
-            sums[some] = np.add.reduceat(self.table[rows], bounds[some], axis=0, dtype=np.float64)
-        return softmax(self.sharpness * (sums / np.maximum(np.diff(bounds), 1)[:, None] + self.bias))
+        """Of each language for each text. Texts are read in blocks that end between two words,
+        so that a very long one takes no more memory than others."""
+        sums, counts = np.zeros((len(offsets) - 1, len(self.languages))), np.zeros(len(offsets) - 1)
+        lo = 0
+        while lo < len(data):
+            hi = min(lo + _BLOCK, len(data))
+            while hi < len(data):
+                gaps = np.flatnonzero(_LETTER[data[hi:hi + _BLOCK]] == 32)
+                if len(gaps):
+                    hi += int(gaps[0])
+                    break
+                hi = min(hi + _BLOCK, len(data))
+            first, last = np.searchsorted(offsets, lo, "right") - 1, np.searchsorted(offsets, hi)
+            rows, bounds = subwords(data[lo:hi], np.clip(offsets[first:last + 1], lo, hi) - lo)
+            some = np.flatnonzero(np.diff(bounds))
+            if len(some):
+                sums[first + some] += np.add.reduceat(self.table[rows], bounds[some], axis=0, dtype=np.float64)
+            counts[first:last] += np.diff(bounds)
+            lo = hi
+        return softmax(self.sharpness * (sums / np.maximum(counts, 1)[:, None] + self.bias))
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -183,9 +198,7 @@ def train_on(docs: DataFrame, most_texts: int = 8000) -> Model:
 
 def _judge(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Language and score of each text; null stands for one without letters."""
-    likely = [model.probabilities(*column_bytes(texts.slice(lo, hi - lo)))
-              for lo, hi in row_slices(texts, 1 << 20)]
-    likely = np.concatenate(likely) if likely else np.zeros((0, len(model.languages)))
+    likely = model.probabilities(*column_bytes(texts))
     names = np.array(model.languages, object)[likely.argmax(axis=1)]
     none = texts.is_null().to_numpy(zero_copy_only=False)
     return np.where(none, UNDETERMINED, names), np.where(none, 0.0, likely.max(axis=1, initial=0.0))
@@ -222,18 +235,13 @@ def identify_languages(docs: DataFrame, model: Model | None = None) -> DataFrame
                     ((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < model.least)).alias("rejected")))
 
 
-def _keep_known(model, text: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores = _judge(model.value, batch.column(text))
-            known = (names != UNDETERMINED) & (scores >= model.value.least)
-            yield batch.filter(pa.array(known, pa.bool_()))
-    return run
-
-
 def known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose language is rejected; columns stay as they are."""
     model = docs.sparkSession.sparkContext.broadcast(train_on(docs))
-    marked = "_text_with_letters"
-    whole = docs.withColumn(marked, _with_letters("text"))
-    return whole.mapInArrow(_keep_known(model, len(docs.columns)), whole.schema).drop(marked)
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        names, scores = _judge(model.value, texts)
+        return pa.array((names != UNDETERMINED) & (scores >= model.value.least), pa.bool_())
+
+    return docs.where(known(_with_letters("text")))
