@@ -127,7 +127,7 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def row_slices(column: pa.Array, limit: int = 8 << 20) -> list[tuple[int, int]]:
+def row_slices(column: pa.Array, limit: int = 2 << 20) -> list[tuple[int, int]]:
     """Ranges of rows that hold about ``limit`` bytes of text each, at least one row."""
     _, offsets = column_bytes(column)
     ranges, lo = [], 0
