@@ -1,9 +1,10 @@
 """Secrets in text, and whose they are.
 
 Three kinds are found by pattern alone. Other long tokens that mix letters and digits are only
-candidates: their hashes are counted over the whole corpus by distinct repositories and owners. A
-token that many owners share is an example that was copied around; one that belongs to a single
-owner looks like a live credential and is added to the findings.
+candidates. The hashes of both are counted over the whole corpus by distinct repositories and owners,
+however a token is written in each place. A token that many owners share is an example that was copied
+around; one that belongs to a single owner looks like a live credential. What a pattern finds is a
+finding either way; a candidate is one only if it looks live.
 """
 
 from __future__ import annotations
@@ -63,19 +64,14 @@ def _listed(spans: Column) -> Column:
 
 def find_spans(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     """``doc_id, text_key, repository, owner, base, candidates`` of every row of ``docs``: spans
-    found by pattern, and candidates that overlap none of them. ``text_key`` is the text's digest."""
+    found by pattern, and candidates, which may overlap them. ``text_key`` is the text's digest."""
     text = F.coalesce(F.col("text"), F.lit(""))
     base = F.concat(_spans(text, ASSIGNED, 0, 6), _spans(text, ACCESS_KEY, 1), _spans(text, HEXADECIMAL, 2))
-
-    def alone(c: Column) -> Column:
-        return c["value"].rlike(MIXED) & ~F.exists(
-            F.col("base"), lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))
-
+    mixed = F.filter(_spans(text, CANDIDATE, 3), lambda c: c["value"].rlike(MIXED))
     return (docs.select(F.col("doc_id").cast("bigint"), F.sha2(text.cast("binary"), 256).alias("text_key"),
                         F.col(repository).cast("string").alias("repository"),
                         F.col(owner).cast("string").alias("owner"), base.alias("base"),
-                        _spans(text, CANDIDATE, 3).alias("candidates"))
-            .withColumn("candidates", F.filter("candidates", alone)))
+                        mixed.alias("candidates")))
 
 
 def ownership(found: DataFrame) -> DataFrame:
@@ -87,43 +83,63 @@ def ownership(found: DataFrame) -> DataFrame:
                                       F.count(F.lit(1)).alias("owners"))
 
 
-def _owned_spans(found: DataFrame, most_owners: int) -> DataFrame:
-    """``text_key, owned, n_copied``: per text, its candidates of few owners, and how many others."""
-    tokens = found.select("text_key", "repository", "owner", F.explode("candidates").alias("span"))
-    tokens = tokens.withColumn("hash", F.sha2(F.col("span.value").cast("binary"), 256))
-    few = F.col("owners") <= most_owners
-    return (tokens.select("text_key", "span", "hash").distinct().join(ownership(tokens), "hash")
-            .groupBy("text_key").agg(F.collect_list(F.when(few, F.col("span"))).alias("owned"),
-                                     F.count_if(~few).alias("n_copied")))
+def _tokens(found: DataFrame, spans: Column, *columns: str) -> DataFrame:
+    """``columns, span, hash`` of each span. A full stop that ends a value is the sentence's."""
+    return (found.select(*columns, F.explode(spans).alias("span"))
+            .withColumn("hash", F.sha2(F.rtrim("span.value", F.lit(".")).cast("binary"), 256)))
+
+
+def _judged(found: DataFrame, owners: DataFrame, most_owners: int) -> DataFrame:
+    """``text_key, owned, n_copied, n_base_live, n_base_copied, most_repositories`` per text with
+    tokens. Candidates that overlap a span found by pattern are left out."""
+    def alone(c: Column) -> Column:
+        return ~F.exists("base", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))
+
+    few, candidate = F.col("owners") <= most_owners, F.col("span.kind") == len(KINDS)
+    return (_tokens(found, F.concat("base", F.filter("candidates", alone)), "text_key").distinct()
+            .join(owners, "hash").groupBy("text_key")
+            .agg(F.collect_list(F.when(few & candidate, F.col("span"))).alias("owned"),
+                 F.count_if(~few & candidate).alias("n_copied"),
+                 F.count_if(few & ~candidate).alias("n_base_live"),
+                 F.count_if(~few & ~candidate).alias("n_base_copied"),
+                 F.max("repositories").alias("most_repositories")))
 
 
 def find_secrets(docs: DataFrame, repository: str = "source", owner: str = "source",
                  most_owners: int = 1) -> DataFrame:
     """Find secrets in every text of ``docs`` (``doc_id``, ``text`` and the named columns).
 
-    Returns one row per document: ``doc_id, text_key, base, owned, n_copied``: spans found by
-    pattern, candidates with at most ``most_owners`` owners in the corpus, and the number of
-    others. Null counts as empty text, without spans. Equal texts have equal findings, so null
-    and repeated ids need no care.
+    Returns one row per document: ``doc_id, text_key, base, owned, n_copied, n_base_live,
+    n_base_copied, most_repositories``: spans found by pattern, candidates with at most
+    ``most_owners`` owners in the corpus, and the number of other candidates; how many of the spans
+    found by pattern have at most so many owners, and how many have more; and in how many
+    repositories the most widespread token of the text occurs. Null counts as empty text, without
+    spans. Equal texts have equal findings, so null and repeated ids need no care.
     """
     folder = new_run_dir(docs.sparkSession, "secrets")
     find_spans(docs, repository, owner).write.parquet(f"{folder}/spans")
     found = docs.sparkSession.read.parquet(f"{folder}/spans")
-    owned = _owned_spans(found.where(F.size("candidates") > 0), most_owners)
-    return (found.drop("candidates", "repository", "owner").join(owned, "text_key", "left")
+    some = found.where((F.size("base") > 0) | (F.size("candidates") > 0))
+    # Both are stored, so that the joins know their size and can split a token or text that is everywhere.
+    ownership(_tokens(some, F.concat("base", "candidates"), "repository", "owner")).write.parquet(f"{folder}/owners")
+    _judged(some, docs.sparkSession.read.parquet(f"{folder}/owners"), most_owners).write.parquet(f"{folder}/judged")
+    judged = docs.sparkSession.read.parquet(f"{folder}/judged")
+    counts = ("n_copied", "n_base_live", "n_base_copied", "most_repositories")
+    return (found.drop("candidates", "repository", "owner").join(judged, "text_key", "left")
             .withColumns({"owned": F.coalesce("owned", F.array().cast(_SPAN)),
-                          "n_copied": F.coalesce("n_copied", F.lit(0))}))
+                          **{name: F.coalesce(name, F.lit(0)) for name in counts}}))
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
     """Counts per kind and the spans' places: ``doc_id, n_assign, n_access, n_hex, base_sha256,
-    spans, n_owned, n_copied``."""
+    spans, n_owned, n_copied, n_base_live, n_base_copied, most_repositories``."""
     count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("bigint")
     return find_secrets(docs).select(
         "doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(KINDS)),
         F.sha2(_listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         _listed(F.concat("base", "owned")).alias("spans"),
-        F.size("owned").cast("bigint").alias("n_owned"), "n_copied")
+        F.size("owned").cast("bigint").alias("n_owned"), "n_copied",
+        "n_base_live", "n_base_copied", "most_repositories")
 
 
 def _masked(text: Column, spans: Column) -> Column:
