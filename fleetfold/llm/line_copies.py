@@ -203,8 +203,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 5) -> DataFr
     classes = spark.read.parquet(f"{folder}/classes")
 
     # x is the shorter line, y the longer one; i and j are the shared word's places in them. Both
-    # sides are the same rows, so that they are shuffled once.
-    words = classes.select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"))
+    # sides are the same rows, so that they are shuffled once. One word more or less already makes
+    # the shortest sets too different, so they are similar to none but their equals.
+    words = classes.where(f"n * {100 - percent} >= {percent}").select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"))
     x = words.select(
         "word", F.col("id").alias("a"), F.col("n").alias("x"), F.col("at").alias("i"), F.col("parity").alias("p"))
     y = words.select("word", F.col("id").alias("b"), F.col("n").alias("y"), F.col("at").alias("j"),

@@ -64,4 +64,4 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that an earlier line already says, word for word or nearly."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return line_copies.remove_repeated_lines(docs)
+    return line_copies.remove_repeated_lines(docs, least=1)
