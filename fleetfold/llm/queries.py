@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read_table
 from . import (exact_copies, language, lexicon, line_copies, near_copies, near_vectors, packing,
-               page_text, page_urls, secrets)
+               page_text, page_urls, personal_data, secrets)
 
 
 def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -65,3 +65,8 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """All documents without the lines that an earlier line already says, word for word or nearly."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return line_copies.remove_repeated_lines(docs, least=1)
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses, card and account numbers, phones and logins in all documents."""
+    return personal_data.personal_data_spans(read_table(spark, root, "documents"))
