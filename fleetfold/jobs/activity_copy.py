@@ -92,6 +92,7 @@ class ActivityCopy:
         self.t = tables
         self.spark = tables.spark
         self.dest = dest.rstrip("/")
+        self.saved_cursors = tables.installations
         self.store = CursorStore(self.spark, f"{self.dest}/state/cursors")
         self.table_path = f"{self.dest}/am_ual"
         self.audit_path = f"{self.dest}/audit"
@@ -99,7 +100,7 @@ class ActivityCopy:
     # -- step 1: cursors and bounds ------------------------------------------------------
     def plan(self) -> CopyPlan:
         """Read the cursors of enabled installations and fix each one's highest log id."""
-        self.store.ensure(self.t.installations)
+        self.store.ensure(self.saved_cursors)
         cursors = self.store.cursors()
         enabled = [r["id"] for r in
                    self.t.installations.where(is_enabled("connect")).select("id").collect()]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..operators.dedupe import distinct_log, removed_per_installation
-from ..plans.fleet import load_registry
 from ..sources.tables import FleetTables
 from .activity_copy import ActivityCopy
 from .cursors import CursorStore
@@ -37,9 +36,9 @@ def write_deduplicated_log(t: FleetTables, dest: str) -> tuple[DataFrame, DataFr
     return written, spark.read.parquet(f"{dest}/users_actions_log_removed")
 
 
-def registry_with_rejects(t: FleetTables, dest: str) -> DataFrame:
-    """Validate the registry; write invalid entries to ``<dest>/registry_rejects``."""
-    checked = load_registry(t)
+def write_rejects(checked: DataFrame, dest: str) -> DataFrame:
+    """Write the invalid entries of a validated registry, with their problems, to
+    ``<dest>/registry_rejects``; returns all entries."""
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{dest}/registry_rejects")
     return checked
 

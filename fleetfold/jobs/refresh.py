@@ -3,14 +3,13 @@ audit of rows written per job and installation.
 
 Order: single-source refreshes (action catalog, installations), then users,
 organizations and the activity copy, then the fan-out query. Every job reads the landed
-tables, which no job modifies, so each sees the inputs as they were at the start. A job
-that fails is recorded as failed for its installations and the remaining jobs still run.
+tables, which no job modifies, so each sees the inputs as they were at the start. An installation
+that can't be read is recorded as failed and left out, and the remaining jobs still run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -18,27 +17,41 @@ from ..sources.tables import FleetTables
 from . import snapshots
 from .activity_copy import AUDIT_SCHEMA, ActivityCopy
 from .fanout import fan_out
+from .isolation import run_together
 
 JOB_ORDER = ("refresh_action_catalog", "refresh_installations", "consolidate_users",
              "consolidate_organizations", "activity_delta", "fan_out_query")
 
+# Tables that a job reads of every installation.
+INPUTS = {"consolidate_users": ("users",), "consolidate_organizations": ("organizations", "lookups"),
+          "activity_delta": ("users_actions_log", "users_actions", "users")}
+
 DEFAULT_JOBS = ("activity_delta", "consolidate_users", "consolidate_organizations")
 
 
+def _broken(t: FleetTables, job: str, ids: list[int]) -> dict[int, str]:
+    """Errors of the installations whose rows ``job`` can't read."""
+    def read_all(some: list[int]) -> None:
+        for name in INPUTS[job]:
+            t.only(some).table(name).write.format("noop").mode("overwrite").save()
+    return run_together(read_all, ids)
+
+
 def full_refresh(t: FleetTables, dest: str, jobs: tuple[str, ...] = DEFAULT_JOBS,
                  catalog_source: int = 1, fan_out_sql: str | None = None,
                  at: dt.datetime | None = None) -> DataFrame:
     """Run ``jobs`` in the fixed order into ``dest``; returns the audit
-    ``job, installation_id, rows, status`` (also written to ``<dest>/audit/full_refresh``)."""
+    ``job, installation_id, rows, status`` (also written to ``<dest>/audit/full_refresh``).
+
+    A job that fails for all installations together runs again on the enabled ones whose rows can be read.
+    Their status is 'failed', and their errors are in ``<dest>/audit/full_refresh_errors``.
+    """
     unknown = set(jobs) - set(JOB_ORDER)
     if unknown:
         raise ValueError(f"unknown jobs {sorted(unknown)}")
     spark = t.spark
     enabled = [r["installation_id"] for r in snapshots.enabled_installations(t).collect()]
-    parts: list[DataFrame] = []
-
-    def failed(job: str, ids: list[int]) -> DataFrame:
-        return spark.createDataFrame([(job, k, 0, "failed") for k in ids], AUDIT_SCHEMA)
+    errors: list[tuple[str, int, str]] = []
 
     def per_installation(job: str, written: DataFrame) -> DataFrame:
         counts = {r["installation_id"]: r["n"] for r in
@@ -46,28 +59,40 @@ def full_refresh(t: FleetTables, dest: str, jobs: tuple[str, ...] = DEFAULT_JOBS
         return spark.createDataFrame([(job, k, int(counts.get(k, 0)), "ok") for k in enabled],
                                      AUDIT_SCHEMA)
 
-    for job in (j for j in JOB_ORDER if j in jobs):
+    def run(job: str, tables: FleetTables) -> DataFrame:
+        if job == "refresh_action_catalog":
+            return per_installation(job, snapshots.refresh_action_catalog(tables, dest, catalog_source))
+        if job == "refresh_installations":
+            written = snapshots.refresh_installations(tables, dest).count()
+            return spark.createDataFrame([(job, None, written, "ok")], AUDIT_SCHEMA)
+        if job == "fan_out_query":
+            return per_installation(job, fan_out(tables, fan_out_sql, dest, at).answers)
+        if job == "activity_delta":
+            return ActivityCopy(tables, dest).run()[1]
+        return getattr(snapshots, job)(tables, dest)[1]
+
+    def failed(job: str, found: dict[int, str]) -> list[tuple]:
+        errors.extend((job, k, error) for k, error in found.items())
+        return [(job, k, 0, "failed") for k in found]
+
+    rows: list[tuple] = []
+    for job in (j for j in JOB_ORDER if j in jobs and (j != "fan_out_query" or fan_out_sql)):
         try:
-            if job == "refresh_action_catalog":
-                written = snapshots.refresh_action_catalog(t, dest, catalog_source)
-                parts.append(per_installation(job, written))
-            elif job == "refresh_installations":
-                written = snapshots.refresh_installations(t, dest)
-                parts.append(spark.createDataFrame(
-                    [(job, None, written.count(), "ok")], AUDIT_SCHEMA))
-            elif job == "consolidate_users":
-                parts.append(snapshots.consolidate_users(t, dest)[1])
-            elif job == "consolidate_organizations":
-                parts.append(snapshots.consolidate_organizations(t, dest)[1])
-            elif job == "activity_delta":
-                parts.append(ActivityCopy(t, dest).run()[1])
-            elif job == "fan_out_query" and fan_out_sql:
-                result = fan_out(t, fan_out_sql, dest, at)
-                parts.append(per_installation(job, result.answers))
-        except Exception:  # one job's failure does not stop the others
-            parts.append(failed(job, enabled))
-    audit = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], AUDIT_SCHEMA)
-    audit = spark.createDataFrame(audit.collect(), AUDIT_SCHEMA)  # registry-sized
+            rows += run(job, t).collect()  # registry-sized
+        except Exception as error:  # one job's failure does not stop the others
+            broken = _broken(t, job, enabled) if job in INPUTS else {}
+            healthy = [k for k in enabled if k not in broken]
+            try:
+                if job not in INPUTS or not healthy:
+                    raise error
+                rows += run(job, t.only(healthy)).collect()
+                rows += failed(job, broken)
+            except Exception as again:
+                rows += failed(job, {k: broken.get(k, str(again)) for k in enabled})
+    if errors:
+        (spark.createDataFrame(errors, "job string, installation_id int, error string").coalesce(1)
+         .write.mode("append").parquet(f"{dest}/audit/full_refresh_errors"))
+    audit = spark.createDataFrame(rows, AUDIT_SCHEMA)
     audit.coalesce(1).write.mode("append").parquet(f"{dest}/audit/full_refresh")
     return audit
 

@@ -15,7 +15,9 @@ from ..functions.columns import is_enabled
 from ..operators.keys import check_key
 from ..operators.ordered import dense_index
 from ..plans import catalog
+from ..plans.loads import good_loads
 from ..sources.tables import FleetTables, read_written
+from ..sources.versions import VersionedTable
 from .activity_copy import AUDIT_SCHEMA
 from .cursors import CursorStore
 
@@ -57,13 +59,15 @@ def _write_checked(df: DataFrame, key: list[str], path: str, what: str) -> DataF
 
 
 def _audit(spark: SparkSession, job: str, written: DataFrame, t: FleetTables,
-           dest: str) -> DataFrame:
-    """Rows written per enabled installation, appended to ``<dest>/audit/<job>``."""
+           dest: str, loaded: DataFrame | None = None) -> DataFrame:
+    """Rows written per enabled installation, appended to ``<dest>/audit/<job>``. ``loaded``:
+    installations with a good load; the others are reported as such."""
     counts = written.groupBy(K).agg(F.count(F.lit(1)).alias("n"))
     out = enabled_installations(t).join(counts, K, "left")
-    audit = out.select(F.lit(job).alias("job"), K,
-                       F.coalesce("n", F.lit(0)).cast("bigint").alias("rows"),
-                       F.lit("ok").alias("status"))
+    good = (enabled_installations(t) if loaded is None else loaded).withColumn("_good", F.lit("ok"))
+    audit = out.join(good, K, "left").select(F.lit(job).alias("job"), K,
+                                             F.coalesce("n", F.lit(0)).cast("bigint").alias("rows"),
+                                             F.coalesce("_good", F.lit("no_good_load")).alias("status"))
     audit = spark.createDataFrame(audit.collect(), AUDIT_SCHEMA)  # registry-sized
     audit.coalesce(1).write.mode("append").parquet(f"{dest}/audit/{job}")
     return audit
@@ -87,6 +91,26 @@ def consolidate_organizations(t: FleetTables, dest: str) -> tuple[DataFrame, Dat
     return written, _audit(t.spark, "consolidate_organizations", written, t, dest)
 
 
+def consolidate_last_good_users(t: FleetTables, dest: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the user table at ``<dest>/users_of_last_good_loads`` with the users of each enabled
+    installation's last good load; returns (table, rows per installation).
+
+    ``stale`` marks rows older than the fleet's newest load. An installation without a good load has
+    no rows and the status 'no_good_load'. The old table stays readable until the new one is complete.
+    """
+    snapshots = t.table("user_snapshots")
+    last = only_enabled(good_loads(snapshots), t).groupBy(K).agg(F.max("load_id").alias("load_id"))
+    newest = snapshots.agg(F.max("load_id")).first()[0]
+    users = catalog.with_reporting_names(snapshots, "load_id")
+    rows = users.join(last, [K, "load_id"], "left_semi").withColumn("stale", F.col("load_id") < newest)
+    bucket = F.struct(F.col(K), F.floor(F.col("user_id") / INDEX_BUCKET_WIDTH))
+    frozen = dense_index(rows, [K, "user_id"], bucket).select("index", *users.columns, "stale").checkpoint()
+    check_key(frozen, ["index"], "users of the last good loads")
+    written = VersionedTable(t.spark, f"{dest}/users_of_last_good_loads").replace(frozen)
+    audit = _audit(t.spark, "consolidate_last_good_users", written, t, dest, last.select(K))
+    return written, audit
+
+
 def refresh_action_catalog(t: FleetTables, dest: str, source: int) -> DataFrame:
     """Replace ``<dest>/am_users_actions`` with the displayable actions of one installation.
 
@@ -129,6 +153,21 @@ SELECT CAST(row_number() OVER (ORDER BY u.installation_id, u.id) - 1 AS INTEGER)
 FROM users u JOIN installations i ON i.id = u.installation_id AND i.connect = '1'
 """
 
+# The users of each enabled installation's last good load.
+CONSOLIDATE_LAST_GOOD_USERS_SQL = """
+WITH good AS (
+  SELECT installation_id, load_id FROM user_snapshots
+  GROUP BY ALL HAVING bool_and(coalesce(load_status = 'ok', false))),
+last AS (SELECT g.installation_id, max(load_id) AS load_id FROM good g
+         JOIN installations i ON i.id = g.installation_id AND i.connect = '1' GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY u.installation_id, u.id) - 1 AS index, u.organization_id,
+       u.id AS user_id, u.name AS username, u.role AS user_role, u.language_id AS language,
+       u.creation_date, u.is_adminisrator AS admin, u.active, u.create_research_group AS create_RG,
+       u.varieties, u.installation_id, u.load_id,
+       (SELECT max(load_id) FROM user_snapshots) > u.load_id AS stale
+FROM user_snapshots u JOIN last USING (installation_id, load_id)
+"""
+
 # The consolidated organization table: organizations with a known country.
 CONSOLIDATE_ORGANIZATIONS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY o.installation_id, o.id) - 1 AS INTEGER) AS index,

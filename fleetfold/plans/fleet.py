@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..functions.columns import is_blank, is_enabled, is_non_empty, ntz_literal, strip_space
 from ..operators.ordered import kth_smallest_bound
+from ..sources.registry import parse_registry_files
 from ..sources.tables import FleetTables
 from .accounts import latest_log_date
 
@@ -32,9 +33,10 @@ def valid_port(port: str) -> F.Column:
     return F.coalesce(digits & number.between(1, 65535), F.lit(False))
 
 
-def validate_registry(entries: DataFrame, id_col: str = "id") -> DataFrame:
-    """One row per registry entry: ``installation_id, label, enabled, is_ssh, valid,
-    problems``. Entries are never dropped; ``problems`` lists missing or malformed fields."""
+def validate_registry(entries: DataFrame, id_col: str = "id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per registry entry: the columns in ``keep``, ``installation_id, label, enabled,
+    is_ssh, valid, problems``. Entries are never dropped; ``problems`` lists missing or malformed
+    fields. An id that is not a whole number is null."""
     checks = []
     for name in REQUIRED_FIELDS:
         bad = is_blank(name)
@@ -43,9 +45,10 @@ def validate_registry(entries: DataFrame, id_col: str = "id") -> DataFrame:
         checks.append(F.when(bad, F.lit(name)))
     problems = F.array_compact(F.array(*checks))
     label = F.concat_ws("_", F.coalesce(F.col("name"), F.lit(DEFAULT_NAME)),
-                        F.col(id_col).cast("string"))
+                        F.coalesce(F.col(id_col).cast("string"), F.lit("0")))
+    whole = strip_space(F.col(id_col).cast("string"))
     return entries.select(
-        F.col(id_col).cast("int").alias(K), label.alias("label"),
+        *keep, F.when(whole.rlike(r"^[+-]?[0-9]+$"), whole).try_cast("int").alias(K), label.alias("label"),
         is_enabled("connect").alias("enabled"), is_non_empty("ssh_host").alias("is_ssh"),
         (F.size(problems) == 0).alias("valid"), problems.alias("problems"))
 
@@ -55,6 +58,11 @@ def load_registry(t: FleetTables) -> DataFrame:
     return validate_registry(t.installations, "id")
 
 
+def registry_from_csv(files: DataFrame) -> DataFrame:
+    """Validation of the entries in registry files (``file_id, content``), as for the fleet table."""
+    return validate_registry(parse_registry_files(files.select("file_id", "content")), K, ("file_id",))
+
+
 def cursor_read(t: FleetTables) -> DataFrame:
     """Every stored cursor that is not null, whatever the enabled flag."""
     return t.installations.where(F.col("max_ual").isNotNull()).select("id", "max_ual")

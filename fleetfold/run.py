@@ -16,15 +16,17 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .jobs import maintenance, snapshots
+from .jobs import destination, maintenance, snapshots
 from .jobs.activity_copy import ActivityCopy, BatchedCatchup, Backfill
 from .jobs.fanout import ALL_ORGANIZATIONS_SQL_TEXT, USER_OVERVIEW_SQL_TEXT, fan_out
+from .jobs.landing import Landing, landed_source
 from .jobs.refresh import full_refresh as run_full_refresh
 from .plans import (accounts, activity, anomalies, approx, audit, catalog, content, fleet,
-                    models, navigation, quality, sessions)
+                    loads, models, navigation, quality, sessions)
 from .session import build_session, new_run_dir
 from .streaming import jobs as streams
 from .sources.tables import FleetTables
+from .sources.versions import VersionedTable
 
 
 def _t(spark: SparkSession, root: str) -> FleetTables:
@@ -213,8 +215,15 @@ def installation_health(spark: SparkSession, root: str) -> DataFrame:
 
 def load_registry(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Validated registry; invalid entries are also written to ``<dest>/registry_rejects``."""
-    return maintenance.registry_with_rejects(_t(spark, root),
-                                             dest or new_run_dir(spark, "load_registry"))
+    return maintenance.write_rejects(fleet.load_registry(_t(spark, root)),
+                                     dest or new_run_dir(spark, "load_registry"))
+
+
+def registry_from_csv(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Validated entries of the registry files; invalid ones are also written to
+    ``<dest>/registry_rejects``."""
+    return maintenance.write_rejects(fleet.registry_from_csv(_t(spark, root).table("registry_files")),
+                                     dest or new_run_dir(spark, "registry_from_csv"))
 
 
 def limit_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -249,6 +258,16 @@ def sampled_activity_audit(spark: SparkSession, root: str) -> DataFrame:
     return approx.sampled_activity_audit(_t(spark, root))
 
 
+# ---- accounts over successive loads --------------------------------------------------------------
+
+def user_account_history(spark: SparkSession, root: str) -> DataFrame:
+    return loads.user_account_history(_t(spark, root))
+
+
+def activity_with_past_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return loads.activity_with_past_accounts(_t(spark, root))
+
+
 # ---- navigation, anomalies and models --------------------------------------------------------
 
 def action_transition_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -317,6 +336,36 @@ def cursor_advance(spark: SparkSession, root: str, dest: str | None = None) -> D
     return maintenance.advance_cursors(_t(spark, root), dest or new_run_dir(spark, "cursor_advance"))
 
 
+# ---- the destination's log -----------------------------------------------------------------------
+
+def append_to_destination(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Append new activity to the consolidated log as earlier runs left it; returns the new rows."""
+    t = _t(spark, root)
+    job = destination.DestinationAppend(t, dest or new_run_dir(spark, "append_to_destination"),
+                                        t.table("consolidated_log"), t.table("copy_cursors"))
+    return job.run()[0]
+
+
+def reconcile_consolidated_log(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    t = _t(spark, root)
+    return destination.reconcile_log(t, t.table("consolidated_log"), t.table("copy_cursors"),
+                                     dest or new_run_dir(spark, "reconcile_consolidated_log"))
+
+
+def repair_consolidated_log(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    t = _t(spark, root)
+    table = VersionedTable(spark, dest or new_run_dir(spark, "repair_consolidated_log"))
+    return destination.repair_log(t, t.table("consolidated_log"), t.table("copy_cursors"), table)
+
+
+# ---- landing ---------------------------------------------------------------------------------
+
+def land_sources(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Land every table of each enabled installation; returns what landed and what failed."""
+    t = _t(spark, root)
+    return Landing(spark, dest or new_run_dir(spark, "land_sources")).run(t.installations, landed_source(t))
+
+
 # ---- snapshots -------------------------------------------------------------------------------
 
 def consolidate_users(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -324,6 +373,11 @@ def consolidate_users(spark: SparkSession, root: str, dest: str | None = None) -
         _t(spark, root), dest or new_run_dir(spark, "consolidate_users"))[0]
 
 
+def consolidate_last_good_users(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return snapshots.consolidate_last_good_users(
+        _t(spark, root), dest or new_run_dir(spark, "consolidate_last_good_users"))[0]
+
+
 def consolidate_organizations(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     return snapshots.consolidate_organizations(
         _t(spark, root), dest or new_run_dir(spark, "consolidate_organizations"))[0]

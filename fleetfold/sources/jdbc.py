@@ -11,10 +11,14 @@ password, and the value is read when the connection options are built.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.columns import strip_space
+
 K = "installation_id"
 
 
@@ -59,6 +63,30 @@ def read_table_in_ranges(spark: SparkSession, ep: Endpoint, table: str, lower: i
     return df.drop(K).withColumn(K, F.lit(ep.installation_id).cast("int"))
 
 
+def registry_endpoints(registry: DataFrame) -> dict[int, Endpoint]:
+    """The MySQL database that each entry of the registry names, by installation."""
+    rows = registry.select(F.col("id").cast("int").alias("id"), *(strip_space(c).alias(c) for c in (
+        "host", "port", "database", "user", "password"))).collect()
+    return {r.id: Endpoint(r.id, f"jdbc:mysql://{r.host}:{r.port}/{r.database or ''}", r.user, r.password) for r in rows}
+
+
+# Ids that one task reads of a table.
+IDS_PER_READ = 5_000_000
+
+
+def database_source(spark: SparkSession, endpoints: dict[int, Endpoint],
+                    ids_per_read: int = IDS_PER_READ) -> Callable[[str, list[int]], DataFrame]:
+    """Read a table of several installations from their databases, in parallel id ranges."""
+    def read(table: str, ids: list[int]) -> DataFrame:
+        frames = []
+        for k in ids:
+            low, high = read_query(spark, endpoints[k], f"SELECT min(id) AS low, max(id) AS high FROM {table}").first()[:2]
+            parts = 1 + (0 if low is None else int(high - low) // ids_per_read)
+            frames.append(read_table_in_ranges(spark, endpoints[k], table, int(low or 0), int(high or 0) + 1, parts))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return read
+
+
 def land(df: DataFrame, landing: str, table: str) -> None:
     """Append rows of installation tables to ``<landing>/<table>``, partitioned by
     installation. Replaying a landing for the same installation should use

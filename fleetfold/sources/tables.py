@@ -26,9 +26,18 @@ LOOKUP_KINDS = ("users_actions_types", "users_actions_categories", "application_
                 "countries")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, only: list[int] | None = None) -> DataFrame:
+    """Read one landed table ``<root>/<name>.parquet``. ``only``: leave out the folders of other
+    installations, where there are any, so that a broken one is never opened."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if only:
+        try:
+            return (spark.read.option("basePath", path)
+                    .parquet(f"{path}/installation_id={{{','.join(map(str, only))}}}"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return spark.read.parquet(path)
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -57,18 +66,31 @@ class FleetTables:
         self.log_path = log_path
         self.log_is_distinct = log_is_distinct
         self._read: dict[str, DataFrame] = {}
+        self._only: list[int] | None = None
+
+    def only(self, installation_ids: list[int]) -> FleetTables:
+        """The same tables with the rows of these installations alone. Where tables are partitioned by
+        installation, the files of others are not touched."""
+        some = FleetTables(self.spark, self.root, self.log_path, self.log_is_distinct)
+        some._only = list(installation_ids)
+        return some
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        if self._only is None:
+            return rows
+        return rows.where(F.col("installation_id" if "installation_id" in rows.columns else "id").isin(self._only))
 
     def table(self, name: str) -> DataFrame:
         """The landed table ``name``; its files are listed once per ``FleetTables``."""
         if name not in self._read:
-            self._read[name] = read_table(self.spark, self.root, name)
+            self._read[name] = self._chosen(read_table(self.spark, self.root, name, self._only))
         return self._read[name]
 
     @cached_property
     def log(self) -> DataFrame:
         if self.log_path:
-            return self.spark.read.parquet(self.log_path).select(
-                "installation_id", "id", "user_id", "date", "action_id")
+            return self._chosen(self.spark.read.parquet(self.log_path).select(
+                "installation_id", "id", "user_id", "date", "action_id"))
         return self.table("users_actions_log")
 
     def distinct(self, rows: DataFrame) -> DataFrame:

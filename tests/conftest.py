@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from fleetfold.session import DEFAULT_CONF
-from fleetfold.sources.tables import TABLE_NAMES
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
@@ -54,8 +54,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every landed table of ``root`` as a view of its name."""
     if root not in _DUCK:
         con = duckdb.connect()
-        for name in TABLE_NAMES:
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{root}/{name}.parquet'")
+        for file in Path(root).glob("*.parquet"):
+            con.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         _DUCK[root] = con
     return _DUCK[root]
 
