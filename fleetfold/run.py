@@ -16,7 +16,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .jobs import destination, maintenance, snapshots
+from .jobs import destination, maintenance, people, snapshots
 from .jobs.activity_copy import ActivityCopy, BatchedCatchup, Backfill
 from .jobs.fanout import ALL_ORGANIZATIONS_SQL_TEXT, USER_OVERVIEW_SQL_TEXT, fan_out
 from .jobs.landing import Landing, landed_source
@@ -268,6 +268,10 @@ def activity_with_past_accounts(spark: SparkSession, root: str) -> DataFrame:
     return loads.activity_with_past_accounts(_t(spark, root))
 
 
+def link_people(spark: SparkSession, root: str) -> DataFrame:
+    return people.link_people(_t(spark, root))
+
+
 # ---- navigation, anomalies and models --------------------------------------------------------
 
 def action_transition_rank(spark: SparkSession, root: str) -> DataFrame:

@@ -50,11 +50,11 @@ def test_half_written_rows_are_not_appended_again(spark, sf01):
     t = FleetTables(spark, sf01)
     job = DestinationAppend(t, new_run_dir(spark, "append-half"), t.table("consolidated_log"), t.table("copy_cursors"))
     missing = job.missing(job.plan().bounds)
-    half = missing.where(F.col("id") % 2 == 0).withColumn("run_id", F.lit(99).cast("bigint"))
+    half = missing.where(F.col("id") % 3 == 0).withColumn("run_id", F.lit(99).cast("bigint"))
     half.select(destination.LOG_COLUMNS).write.mode("append").parquet(job.appended_path)
     n = missing.count()
     appended, audit = job.run()
-    assert 0 < appended.count() < n and appended.where("id % 2 = 0").isEmpty()
+    assert 0 < appended.count() < n and appended.where("id % 3 = 0").isEmpty()
     assert "skipped_no_cursor" in {r.status for r in audit.collect()}
 
 
