@@ -2,9 +2,12 @@
 
 Lines are compared as sets of words by an exact set-similarity join. A line's words are put in
 order of rarity over the whole corpus. Two lines that are similar enough must then share a word
-near the start of both (prefix filter), at places that leave room for the overlap they need
-(positional filter), and be about as long (length filter). Pairs whose 64-bit parity maps differ in
-more bits than their sets may differ in words are out as well. The rest is verified on full sets. Lines with equal sets are one line to the join, however often they come.
+near the start of both (prefix filter). Lines that share such a word are held against each other by
+64-bit parity maps, which never differ in more bits than the sets differ in words. Each line is compared
+with the word's leaders alone: by the triangle inequality, similar lines hang together through one. What
+hangs together is brought to one task, in blocks of bounded size, where the full sets are searched line by
+line, so no pairs are written out. Lines that already repeat an earlier one are asked about no more, but
+still count as earlier lines. Lines with equal sets are one line to the join, however often they come.
 
 Rarity is kept in a table of fixed size, in which words may share a cell. That can only change the
 order, which is the same for all lines, and never which pairs are found.
@@ -18,11 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..operators.components import connected_components
 from ..session import new_run_dir
 from .texts import column_bytes, hash_words, mix, row_slices
 
 _CELLS = 1 << 20
 _SLICES = 64
+_BLOCK = 1 << 21  # words compared in one task
 _WORD_BYTES = 5  # of a word's hash, as kept in sets
 _WORD_BITS = np.uint64(8 * _WORD_BYTES)
 
@@ -154,27 +159,98 @@ def _wanted(cells, least: int):
     return run
 
 
-def _row_words(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all sets, each below its row's number, and the sets' sizes."""
-    data, offsets = column_bytes(sets)
-    sizes = np.diff(offsets) // _WORD_BYTES
-    words = np.zeros((len(data) // _WORD_BYTES, 8), np.uint8)
-    words[:, :_WORD_BYTES] = data.reshape(-1, _WORD_BYTES)
-    rows = np.repeat(np.arange(len(sets), dtype=np.uint64), sizes)
-    return words.view("<u8").reshape(-1) | rows << _WORD_BITS, sizes
+def _hang_together(percent: int):
+    """Links between lines that share a prefix word and may be similar, directly or through others.
+    Rows (word, id, size, parity map) are sorted by word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, leaders = None, np.zeros((3, 0), np.int64)
+        for batch in batches:
+            word, line, size, parity = (column.to_numpy().astype(np.int64) for column in batch.columns)
+            if not len(word):
+                continue
+            group = np.cumsum(np.concatenate(([0], word[1:] != word[:-1])))
+            links, free = [], np.ones(len(word), bool)
+
+            def compare(rows: np.ndarray, lead: np.ndarray, lead_size: np.ndarray, lead_parity: np.ndarray) -> None:
+                differ = np.bitwise_count((parity[rows] ^ lead_parity).view(np.uint64)).astype(np.int64)
+                radius = 2 * lead_size * (100 - percent) // (100 + percent)
+                free[rows[differ <= radius]] = False
+                near = (differ <= radius + size[rows] * (100 - percent) // percent) & (line[rows] != lead)
+                links.append(np.stack((line[rows[near]], lead[near])))
+
+            if word[0] == last:
+                rows = np.flatnonzero(group == 0)
+                for lead in leaders.T:
+                    compare(rows, *(np.full(len(rows), value) for value in lead))
+            else:
+                leaders = leaders[:, :0]
+            new = []
+            rows = np.flatnonzero(np.bincount(group)[group] > 1) if len(word) else group
+            edge = np.flatnonzero(group == group[-1])  # the next batch may go on with this word
+            rows = np.union1d(rows, edge)
+            while len(waiting := rows[free[rows]]):
+                first = waiting[np.concatenate(([True], group[waiting[1:]] != group[waiting[:-1]]))]
+                free[first] = False
+                lead = np.full(group[-1] + 1, -1)
+                lead[group[first]] = first
+                rows = rows[lead[group[rows]] >= 0]
+                own = lead[group[rows]]
+                compare(rows, line[own], size[own], parity[own])
+                if lead[-1] >= 0:
+                    new.append(lead[-1])
+            if group[-1]:
+                leaders = leaders[:, :0]
+            last, new = word[-1], np.array(new, np.int64)
+            leaders = np.concatenate((leaders, np.stack((line[new], size[new], parity[new]))), axis=1)
+            if links:
+                found = np.unique(np.concatenate(links, axis=1), axis=1)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["a", "b"])
+    return run
 
 
-def _verify(percent: int):
-    """Keep the pairs whose full sets are similar enough."""
+def repeats(words: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Which of some lines repeat an earlier one. ``words`` holds their sets one after the other."""
+    codes = np.unique(words, return_inverse=True)[1]
+    at = np.cumsum(size) - size
+    mark, found = np.zeros(int(codes.max(initial=0)) + 1, np.int32), np.zeros(len(size), bool)
+    left, flat, start = np.arange(len(size)), codes, at
+    for k in range(len(size) - 1):
+        later = ~found[left] & (left > k)
+        if not later.any():
+            break
+        if 2 * later.sum() < len(left):  # drop the lines that are settled
+            left = left[later]
+            flat = codes[np.repeat(at[left] - np.cumsum(size[left]) + size[left], size[left]) + np.arange(size[left].sum())]
+            start = np.cumsum(size[left]) - size[left]
+        mark[codes[at[k]:at[k] + size[k]]] = 1
+        both = np.add.reduceat(mark[flat], start)
+        mark[codes[at[k]:at[k] + size[k]]] = 0
+        found[left] |= (left > k) & (100 * both >= percent * (size[k] + size[left] - both))
+    return found
+
+
+def _search(percent: int):
+    """The lines of each block that repeat an earlier one of it; rows are sorted by block and place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def settled() -> np.ndarray:
+            size = np.array([len(s) // _WORD_BYTES for s in sets])
+            words = np.zeros((size.sum(), 8), np.uint8)
+            words[:, :_WORD_BYTES] = np.frombuffer(b"".join(sets), np.uint8).reshape(-1, _WORD_BYTES)
+            return np.array(ids, np.int64)[repeats(words.view("<u8").reshape(-1), size, percent)]
+
+        block, ids, sets = None, [], []
         for batch in batches:
-            for lo, hi in row_slices(batch.column(2), 1 << 20):
-                part = batch.slice(lo, hi - lo)
-                (a, size_a), (b, size_b) = _row_words(part.column(2)), _row_words(part.column(3))
-                words = np.sort(np.concatenate([a, b]))
-                shared = words[1:][words[1:] == words[:-1]] >> _WORD_BITS
-                both = np.bincount(shared.astype(np.int64), minlength=len(part))
-                yield part.select([0, 1]).filter(pa.array(100 * both >= percent * (size_a + size_b - both)))
+            found = [np.zeros(0, np.int64)]
+            for *name, line, words in zip(*(batch.column(k).to_pylist() for k in range(4))):
+                if name != block:
+                    if len(ids) > 1:
+                        found.append(settled())
+                    block, ids, sets = name, [], []
+                ids.append(line)
+                sets.append(words)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["id"])
+        if len(ids) > 1:
+            yield pa.RecordBatch.from_arrays([pa.array(settled())], ["id"])
     return run
 
 
@@ -202,36 +278,27 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least: int = 5) -> DataFr
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    # x is the shorter line, y the longer one; i and j are the shared word's places in them. Both
-    # sides are the same rows, so that they are shuffled once. One word more or less already makes
-    # the shortest sets too different, so they are similar to none but their equals.
-    words = classes.where(f"n * {100 - percent} >= {percent}").select("id", "n", "parity", F.posexplode("prefix").alias("at", "word"))
-    x = words.select(
-        "word", F.col("id").alias("a"), F.col("n").alias("x"), F.col("at").alias("i"), F.col("parity").alias("p"))
-    y = words.select("word", F.col("id").alias("b"), F.col("n").alias("y"), F.col("at").alias("j"),
-                     F.col("parity").alias("q"))
-    pairs = (x.join(y, "word").where(
-        f"a != b and (x < y or x = y and a < b) and 100 * x >= {percent} * y "
-        f"and least(x - i, y - j) * (100 + {percent}) >= {percent} * (x + y) "
-        f"and bit_count(p ^ q) * (100 + {percent}) <= {100 - percent} * (x + y)")
-        .select("a", "b").distinct())
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    cells = spark.sparkContext.broadcast(count_cells(
-        pairs.select(F.explode(F.array("a", "b"))), lambda ids: ids.to_numpy().view(np.uint64)) > 0)
+    # One word more or less already makes the shortest sets too different, so they are similar to none
+    # but their equals.
+    (classes.where(f"n * {100 - percent} >= {percent}").select(F.explode("prefix").alias("word"), "id", "n", "parity")
+     .repartition("word").sortWithinPartitions("word").mapInArrow(_hang_together(percent), "a bigint, b bigint")
+     .distinct().write.parquet(f"{folder}/hints"))
+    tied = connected_components(spark.read.parquet(f"{folder}/hints"))
+    tied = tied.union(tied.select("component", "component").distinct()).toDF("id", "group")
+    tied.join(classes.select("id", "first", "n"), "id").write.parquet(f"{folder}/tied")
+    tied = spark.read.parquet(f"{folder}/tied")
+    parts = tied.groupBy("group").agg(F.ceil(F.sum("n") / _BLOCK).cast("int").alias("parts"))
+    blocks = (tied.join(parts, "group").withColumn("part", F.expr("cast(pmod(xxhash64(id), parts) as int)"))
+              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+              .select("group", F.expr("cast(least(part, other) as bigint) * parts + greatest(part, other)").alias("block"), "id", "first"))
+    cells = spark.sparkContext.broadcast(count_cells(tied.select("id"), lambda ids: ids.to_numpy().view(np.uint64)) > 0)
     sets = (docs.select(F.coalesce("text", F.lit(""))).mapInArrow(_wanted(cells, least), "id bigint, words binary")
-            .dropDuplicates(["id"]))  # joined as it is, so that both joins read this one shuffle
-    (pairs.join(sets.select(F.col("id").alias("a"), F.col("words").alias("wa")), "a")
-     .join(sets.select(F.col("id").alias("b"), F.col("words").alias("wb")), "b")
-     .select("a", "b", "wa", "wb").mapInArrow(_verify(percent), "a bigint, b bigint")
-     .write.parquet(f"{folder}/similar"))
-    similar = spark.read.parquet(f"{folder}/similar")
-    # Each line's earliest similar one tells whether it repeats an earlier line.
-    others = similar.select("a", "b").union(similar.select("b", "a"))
-    earliest = (others.join(classes.select(F.col("id").alias("b"), "first"), "b")
-                .groupBy(F.col("a").alias("id")).agg(F.min("first").alias("earliest")))
-    known = (classes.select("id", "id2", "first").join(earliest, "id", "left")
-             .select("id", "id2", "first", (F.col("earliest") < F.col("first")).alias("later")))
+            .dropDuplicates(["id"]))
+    (blocks.join(sets, "id").repartition("group", "block").sortWithinPartitions("group", "block", "first")
+     .select("group", "block", "id", "words").mapInArrow(_search(percent), "id bigint")
+     .distinct().write.parquet(f"{folder}/later"))
+    later = spark.read.parquet(f"{folder}/later").withColumn("later", F.lit(True))
+    known = classes.select("id", "id2", "first").join(later, "id", "left")
     return (lines.select("id", "id2", "doc", "text_key", "line").join(known, ["id", "id2"])
             .where(F.col("later") | (place != F.col("first"))).select("doc", "text_key", "line"))
 
