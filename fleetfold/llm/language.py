@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .texts import column_bytes, row_slices
+from .texts import column_bytes, release_memory, row_slices
 
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
@@ -199,6 +199,7 @@ def train_on(docs: DataFrame, most_texts: int = 8000) -> Model:
 def _judge(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Language and score of each text; null stands for one without letters."""
     likely = model.probabilities(*column_bytes(texts))
+    release_memory()
     names = np.array(model.languages, object)[likely.argmax(axis=1)]
     none = texts.is_null().to_numpy(zero_copy_only=False)
     return np.where(none, UNDETERMINED, names), np.where(none, 0.0, likely.max(axis=1, initial=0.0))

@@ -130,7 +130,7 @@ def _pack(vocabulary, window: int, with_ids: bool):
                 for start in range(0, full, window):
                     emit([(name, start, ids[start:start + window])])
                 if full < len(ids):
-                    pool.add((name, full, ids[full:]), len(ids) - full)
+                    pool.add((name, full, ids[full:].copy()), len(ids) - full)  # not the whole document
                 while pool.size > _POOL:
                     emit(pool.fill())
                 if len(out) >= 1024:

@@ -24,7 +24,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose content is no markup.
 RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
 # Elements that are never part of an article.
-DROPPED = RAW | frozenset("""applet aside audio button canvas dialog footer form head map menu nav noscript
+DROPPED = RAW | frozenset("""applet aside audio button canvas dialog footer head map menu nav noscript
 object select svg template video""".split())
 # Words in an element's class, id or role that mark it as no part of the article.
 DROPPED_NAMES = frozenset("""ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs
@@ -39,21 +39,25 @@ CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
 _BARRIER = frozenset("ul ol dl table div article section body blockquote".split())
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none", re.I)
+# Blocks of text, no containers. Their names tell more of their topic than of the page's layout.
+TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote td dd dt figcaption".split())
+# How many containers a paragraph gives points to.
+_NEAREST = 5
 # Words of a name; "has-sidebar" and the like tell of a neighbour, not of the element itself.
 _WORDS = re.compile(r"(?:has|with|no|without)[-_]\w+|[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "link", "points", "chars", "linked", "order")
+    __slots__ = ("tag", "parent", "dropped", "link", "points", "chars", "linked", "order", "kept", "prose")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool, order: int):
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, order: int, link: bool = False):
         self.tag, self.parent, self.dropped, self.order = tag, parent, dropped, order
-        self.link = tag == "a" or (parent is not None and parent.link)
-        self.points, self.chars, self.linked = 0.0, 0, 0
+        self.link = link or (parent is not None and parent.link)
+        self.points, self.chars, self.linked, self.prose, self.kept = 0.0, 0, 0, 0, False
 
     def within(self) -> Iterator[Element]:
         """This element and those around it, from the inside out."""
@@ -63,15 +67,27 @@ class Element:
             at = at.parent
 
 
-def _unwanted(tag: str, attributes: str, parent: Element) -> bool:
+def _attributes(text: str) -> dict[str, str]:
+    """An element's attributes by name, in lower case; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _unwanted(tag: str, attributes: dict[str, str], parent: Element) -> bool:
     if parent.dropped or tag in DROPPED:
         return True
     if tag == "header" and not any(e.tag in ARTICLE for e in parent.within()):
         return True
     if not attributes or tag in ("html", "body") or tag in ARTICLE:
         return False
-    return bool(_HIDDEN.search(attributes)) or any(
-        word.lower() in DROPPED_NAMES for names in _NAMES.findall(attributes) for word in _WORDS.findall(names))
+    if "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or _INVISIBLE.search(
+            attributes.get("style", "")):
+        return True
+    enough = all if tag in TEXTS else any
+    names = [name for key in ("class", "id", "role") for name in attributes.get(key, "").split()]
+    return any((words := _WORDS.findall(name)) and enough(word.lower() in DROPPED_NAMES for word in words) for name in names)
 
 
 def _blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
@@ -113,6 +129,8 @@ def _blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
                     end_block(holder(target.parent))
                 at = target.parent
             continue
+        if tag == "a" and at.link:  # links never hold links: the open one was left open
+            at = next(e for e in at.within() if e.tag == "a").parent
         if tag in BLOCKS:
             ended = ("p",) + CLOSED_BY.get(tag, ())
             target = None
@@ -129,7 +147,8 @@ def _blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             if tag == "hr":
                 end_block(holder(at))
             continue
-        element = Element(tag, at, _unwanted(tag, attributes, at), len(elements))
+        named = _attributes(attributes)
+        element = Element(tag, at, _unwanted(tag, named, at), len(elements), tag == "a" and "href" in named)
         elements.append(element)
         if tag in BLOCKS:
             end_block(element)
@@ -152,30 +171,42 @@ def main_text(html: str | None) -> str:
     space, blocks joined by one space in page order. Empty for null, empty or article-less html."""
     elements, blocks = _blocks(html or "")
     for element, text in blocks:
-        points, far = 1 + text.count(",") + len(text) / 100, 1
-        linked = min(element.linked, len(text))
+        points, far = 1 + text.count(",") + len(text) / 100, 0
+        element.chars += len(text)
+        element.prose += len(text) if element.tag in TEXTS else 0
         for outer in element.within():
-            # A paragraph is no container; what stands around it is.
-            if outer.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre"):
-                outer.points += points / far
-                far += 1 if far == 1 else far
-            outer.chars += len(text)
-            if outer is not element:
-                outer.linked += linked
+            if outer.tag not in TEXTS:  # what stands around a paragraph is its container
+                outer.points += points / 2**far
+                far += 1
+                if far == _NEAREST:
+                    break
+    for e in elements:
+        e.linked = min(e.linked, e.chars)
+    for e in reversed(elements):  # from the inside out
+        if e.parent is not None:
+            e.parent.chars += e.chars
+            e.parent.linked += e.linked
+            e.parent.prose += e.prose
+    # A form is no article, unless it is wrapped around one.
+    forms = {e.order for e in elements if e.tag == "form" and not 2 * e.prose > elements[0].chars}
+    if forms:
+        for e in elements:
+            e.dropped |= e.order in forms or (e.parent is not None and e.parent.dropped)
+        blocks = [(element, text) for element, text in blocks if not element.dropped]
     if not blocks:
         return ""
-    best = max(elements, key=lambda e: (_value(e), -e.order))
+    best = max((e for e in elements if not e.dropped), key=lambda e: (_value(e), -e.order))
     if not best.chars:
         best = elements[0]
     # The author's own mark for the whole article, where there is one, is its container.
     best = next((e for e in best.within() if e.tag in ARTICLE), best)
-    kept, least = {best.order}, _value(best) / 5
+    best.kept, least = True, _value(best) / 5
     for e in elements:
         if e.parent is best.parent and e is not best and best.tag not in ARTICLE and best.parent:
             plain = e.chars and e.linked < 0.25 * e.chars
-            if e.tag == "p" and plain or e.tag in ("h1", "h2") or _value(e) >= least > 0:
-                kept.add(e.order)
-    return " ".join(text for element, text in blocks if any(e.order in kept for e in element.within()))
+            e.kept = bool(e.tag == "p" and plain or e.tag in ("h1", "h2") or _value(e) >= least > 0)
+        e.kept |= e.parent is not None and e.parent.kept
+    return " ".join(text for element, text in blocks if element.kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

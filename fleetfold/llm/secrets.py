@@ -24,7 +24,7 @@ KINDS = ("assign", "access", "hex")
 # digits to letters at least three times.
 _TOKEN = "A-Za-z0-9+/_=-"
 CANDIDATE = rf"(?<![{_TOKEN}])(?=[A-Za-z+/_=-]*+[0-9])[{_TOKEN}]{{20,}}+"
-MIXED = r"(?:[0-9]++[A-Za-z]++[^0-9]*+){3}"
+MIXED = r"(?<![0-9])(?:[0-9]++[A-Za-z]++[^0-9]*+){3}"
 
 MASK = "[secret]"
 _SPAN = "array<struct<start:bigint,kind:int,stop:bigint,value:string>>"

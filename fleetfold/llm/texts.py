@@ -7,6 +7,8 @@ word, and they are the same in every process.
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 
@@ -127,6 +129,14 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers live on from stage to stage, and what one stage has
+    freed would otherwise count against the next."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not every C library has it
+        trim(0)
+
+
 def row_slices(column: pa.Array, limit: int = 2 << 20) -> list[tuple[int, int]]:
     """Ranges of rows that hold about ``limit`` bytes of text each, at least one row."""
     _, offsets = column_bytes(column)
