@@ -70,6 +70,21 @@ def _signatures(words: int, bands: int, rows: int):
     return run
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few links as join what ``a`` and ``b`` join: each id with the smallest one it can reach."""
+    ids, places = np.unique(np.concatenate((a, b)), return_inverse=True)
+    x, y = places[:len(a)], places[len(a):]
+    low, before = np.arange(len(ids)), None
+    while before is None or (low != before).any():
+        before = low.copy()
+        least = np.minimum(low[x], low[y])
+        np.minimum.at(low, x, least)
+        np.minimum.at(low, y, least)
+        low = low[low]
+    far = low != np.arange(len(ids))
+    return ids[far], ids[low[far]]
+
+
 def _hang_together(percent: int):
     """Links between the members of each bucket and its leaders, judged by sketches. Rows are sorted by
     bucket. Of two near copies, the later one is compared with the leader that covers the earlier one."""
@@ -105,9 +120,7 @@ def _hang_together(percent: int):
                     near = member[part][alike >= linked]
                     a.append(near), b.append(np.full(len(near), name))
                     next_leader += 1
-            a, b = np.concatenate(a), np.concatenate(b)
-            links = np.unique(np.stack((np.maximum(a, b), np.minimum(a, b)))[:, a != b], axis=1)
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, links)), ["a", "b"])
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, stars(np.concatenate(a), np.concatenate(b)))), ["a", "b"])
     return run
 
 
@@ -174,6 +187,18 @@ def _connect(words: int, percent: int):
     return run
 
 
+def _among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is among ``ids``, and a few others: a map of fixed size says so before any
+    row is moved. Its 64 million bits, in 2048 parts, take 8 MB however many ids there are."""
+    at = F.pmod(F.xxhash64(key), F.lit(1 << 26))
+    maps = (ids.select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_map")))
+    place = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring("_map", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_bucket", F.bitmap_bucket_number(at)).join(F.broadcast(maps), "_bucket")
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = 10,
                      rows: int = 3) -> DataFrame:
     """Group documents whose shingle sets (runs of ``words`` words) have a Jaccard similarity of
@@ -221,6 +246,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, bands:
               .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
               .select("group", F.expr("cast(least(part, other) as bigint) * parts + greatest(part, other)").alias("block"), "member"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("member"), "text").where("text is not null")
+    texts = _among(texts, spark.read.parquet(f"{folder}/groups"), "member")
     (blocks.join(texts, "member").select("group", "block", "member", "text").repartition("group", "block")
      .sortWithinPartitions("group", "block").mapInArrow(_connect(words, percent), "a bigint, b bigint")
      .write.parquet(f"{folder}/links"))

@@ -50,6 +50,13 @@ def test_spanning_links_join_what_all_pairs_join():
         assert low == components(sets) and len(links) == len(sets) - len(set(low))
 
 
+def test_rows_among_ids(spark):
+    rows = spark.range(20_000).selectExpr("id as member", "id * 2 as text")
+    found = near_copies._among(rows, rows.where("member % 100 = 7"), "member")
+    kept = {r.member for r in found.collect()}
+    assert {k for k in range(20_000) if k % 100 == 7} <= kept and len(kept) < 220 and found.columns == rows.columns
+
+
 @pytest.mark.parametrize("block", [1 << 21, 4000])
 def test_groups_like_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "_BLOCK", block)
