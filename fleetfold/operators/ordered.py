@@ -84,6 +84,21 @@ def running_max(df: DataFrame, group_cols: list[str], order_cols: list[str],
     return joined.withColumn(out_col, combined).drop("_carry")
 
 
+def running_total(df: DataFrame, group_cols: list[str], order_col: str, value_col: str,
+                  bucket_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over the group's rows up to this one, in
+    ``order_col`` order. Rows of a group that are equal in ``order_col`` count together."""
+    df = _non_null(df, [*group_cols, bucket_col])
+    over_buckets = (Window.partitionBy(*group_cols).orderBy(bucket_col)
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (df.groupBy(*group_cols, bucket_col).agg(F.sum(value_col).alias("_bsum"))
+             .select(*group_cols, bucket_col, F.coalesce(F.sum("_bsum").over(over_buckets), F.lit(0)).alias("_carry")))
+    in_bucket = (Window.partitionBy(*group_cols, bucket_col).orderBy(order_col)
+                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = df.join(carry, [*group_cols, bucket_col], "inner")
+    return joined.withColumn(out_col, F.col("_carry") + F.sum(value_col).over(in_bucket)).drop("_carry")
+
+
 def dense_index(df: DataFrame, order_cols: list[str], bucket: Column,
                 out_col: str = "index") -> DataFrame:
     """Add a gap-free ``0 .. n-1`` integer in ``order_cols`` order over the whole frame.
@@ -131,13 +146,15 @@ def kth_smallest_bound(df: DataFrame, group_cols: list[str], id_col: str, k: int
 
 
 def group_index(df: DataFrame, group_cols: list[str], order_col: str, width: int,
-                out_col: str = "index") -> DataFrame:
-    """Add a ``0 .. n-1`` index that restarts for each group, in ``order_col`` order.
+                out_col: str = "index", first: Column | None = None) -> DataFrame:
+    """Add a ``0 .. n-1`` index that restarts for each group, in ``order_col`` order, or by
+    ``first`` (never null) and then ``order_col``.
 
     Like ``dense_index``, but the running sum of bucket counts is taken per group, so a
     large group is numbered by many tasks (one per range of ``order_col`` values).
     """
-    tagged = _non_null(df, group_cols).withColumn("_b", id_bucket(order_col, width))
+    bucket = id_bucket(order_col, width)
+    tagged = _non_null(df, group_cols).withColumn("_b", bucket if first is None else F.struct(first, bucket))
     counts = tagged.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy(*group_cols).orderBy("_b")
               .rowsBetween(Window.unboundedPreceding, -1))

@@ -16,13 +16,13 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .jobs import destination, maintenance, people, snapshots
+from .jobs import destination, maintenance, people, reports, snapshots
 from .jobs.activity_copy import ActivityCopy, BatchedCatchup, Backfill
 from .jobs.fanout import ALL_ORGANIZATIONS_SQL_TEXT, USER_OVERVIEW_SQL_TEXT, fan_out
 from .jobs.landing import Landing, landed_source
 from .jobs.refresh import full_refresh as run_full_refresh
 from .plans import (accounts, activity, anomalies, approx, audit, catalog, content, fleet,
-                    loads, models, navigation, quality, sessions)
+                    loads, models, navigation, presence, quality, sessions)
 from .session import build_session, new_run_dir
 from .streaming import jobs as streams
 from .sources.tables import FleetTables
@@ -240,6 +240,14 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_summary(_t(spark, root))
 
 
+def peak_online_users(spark: SparkSession, root: str) -> DataFrame:
+    return presence.peak_online_users(_t(spark, root))
+
+
+def automated_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return presence.automated_accounts(_t(spark, root))
+
+
 # ---- approximate reports and the audit sample -------------------------------------------------
 
 def approx_distinct_users_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -411,6 +419,11 @@ def all_organizations(spark: SparkSession, root: str, dest: str | None = None) -
                    dest or new_run_dir(spark, "all_organizations")).answers
 
 
+def export_reports(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Export the named reports together, one sheet each; returns the lines written."""
+    return reports.export_reports(_t(spark, root), dest or new_run_dir(spark, "export_reports"))
+
+
 def full_refresh(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Default refresh (users, organizations, activity copy); returns the audit."""
     return run_full_refresh(_t(spark, root), dest or new_run_dir(spark, "full_refresh"))
