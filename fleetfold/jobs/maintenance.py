@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..operators.dedupe import distinct_log, removed_per_installation
+from ..operators.ordered import id_bucket
 from ..sources.tables import FleetTables
-from .activity_copy import ActivityCopy
-from .cursors import CursorStore
+from .activity_copy import WRITE_SPAN_IDS, ActivityCopy
+
+K = "installation_id"
 
 
 def advance_cursors(t: FleetTables, dest: str) -> DataFrame:
@@ -25,15 +26,16 @@ def write_deduplicated_log(t: FleetTables, dest: str) -> tuple[DataFrame, DataFr
     """Write the log without landing repeats to ``<dest>/users_actions_log_clean``
     (partitioned by installation) and the rows removed per installation to
     ``<dest>/users_actions_log_removed``; returns both, read back."""
-    clean = distinct_log(t.log).select("installation_id", "id", "user_id", "date", "action_id")
-    (clean.write.mode("overwrite").partitionBy("installation_id")
-     .parquet(f"{dest}/users_actions_log_clean"))
-    removed = removed_per_installation(t.log.select("installation_id", "id"))
-    removed.write.mode("overwrite").parquet(f"{dest}/users_actions_log_removed")
-    spark = t.spark
-    written = (spark.read.parquet(f"{dest}/users_actions_log_clean")
-               .select("installation_id", "id", "user_id", "date", "action_id"))
-    return written, spark.read.parquet(f"{dest}/users_actions_log_removed")
+    # Repeats share an id span, so one shuffle serves both to find them and to write few files.
+    clean = (t.log.select(K, "id", "user_id", "date", "action_id").withColumn("_span", id_bucket("id", WRITE_SPAN_IDS))
+             .repartition(K, "_span").dropDuplicates([K, "_span", "id"]).drop("_span"))
+    clean.write.mode("overwrite").partitionBy(K).parquet(f"{dest}/users_actions_log_clean")
+    written = t.spark.read.parquet(f"{dest}/users_actions_log_clean").select(K, "id", "user_id", "date", "action_id")
+    rows_in = t.log.groupBy(K).agg(F.count(F.lit(1)).alias("rows_in"))
+    rows_out = written.groupBy(K).agg(F.count(F.lit(1)).alias("rows_out"))
+    (rows_in.join(rows_out, K).withColumn("removed", F.col("rows_in") - F.col("rows_out"))
+     .write.mode("overwrite").parquet(f"{dest}/users_actions_log_removed"))
+    return written, t.spark.read.parquet(f"{dest}/users_actions_log_removed")
 
 
 def write_rejects(checked: DataFrame, dest: str) -> DataFrame:
@@ -43,10 +45,6 @@ def write_rejects(checked: DataFrame, dest: str) -> DataFrame:
     return checked
 
 
-def cursor_versions(t: FleetTables, dest: str) -> CursorStore:
-    return CursorStore(t.spark, f"{dest}/state/cursors")
-
-
 # ---- SQL statements of the same results --------------------------------------------------
 
 # Cursors after one copy run: enabled installations with a cursor move up to their

@@ -16,12 +16,3 @@ LOG_KEY = ["installation_id", "id"]
 def distinct_log(log: DataFrame) -> DataFrame:
     """One row per ``(installation_id, id)``; which copy survives does not matter."""
     return log.dropDuplicates(LOG_KEY)
-
-
-def removed_per_installation(log: DataFrame) -> DataFrame:
-    """Rows that dropping repeats removes, per installation: ``installation_id, rows_in,
-    rows_out, removed``."""
-    per_key = log.groupBy(*LOG_KEY).agg(F.count(F.lit(1)).alias("copies"))
-    return (per_key.groupBy("installation_id")
-            .agg(F.sum("copies").alias("rows_in"), F.count(F.lit(1)).alias("rows_out"))
-            .withColumn("removed", F.col("rows_in") - F.col("rows_out")))

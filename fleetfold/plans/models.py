@@ -128,38 +128,35 @@ def user_segments(t: FleetTables, k: int = SEGMENTS, seed: int = SEGMENT_SEED) -
         "top_module_share", "weekend_share", "office_hours_share", "actions_per_active_day")
 
 
-# Forecast horizon; days averaged for the level; weeks of the weekday profile and the
-# pseudo-days that pull each weekday's factor towards 1 when its history is thin.
+# Forecast horizon; the ages in days at which a day counts half as much for the level and for the
+# weekday profile; and the days that pull each weekday's factor towards 1 when its history is thin.
 HORIZON_DAYS = 30
-LEVEL_DAYS = 182
-PROFILE_WEEKS = 52
+LEVEL_HALF_LIFE = 63
+PROFILE_HALF_LIFE = 252
 PROFILE_SHRINK_DAYS = 14
 
 
-def forecast_daily_actions(daily: DataFrame, horizon: int = HORIZON_DAYS,
-                           level_days: int = LEVEL_DAYS, profile_weeks: int = PROFILE_WEEKS,
+def forecast_daily_actions(daily: DataFrame, horizon: int = HORIZON_DAYS, level_half_life: float = LEVEL_HALF_LIFE,
+                           profile_half_life: float = PROFILE_HALF_LIFE,
                            shrink_days: int = PROFILE_SHRINK_DAYS) -> DataFrame:
-    """Forecast ``horizon`` days after each installation's last day from filled daily
-    counts ``installation_id, day, actions``: the mean of the last ``level_days`` days,
-    times the weekday's factor over the last ``profile_weeks`` weeks (shrunk towards 1)."""
+    """Forecast ``horizon`` days after each installation's last day from filled daily counts
+    ``installation_id, day, actions``: the mean of all days, recent ones weighted most, times
+    the weekday's share of it (shrunk towards 1), which is learned over a longer time."""
     last = daily.groupBy(K).agg(F.max("day").alias("_last"))
-    recent = daily.join(last, K).withColumn("_age", F.datediff("_last", "day"))
-    level = (recent.where(F.col("_age") < level_days).groupBy(K)
-             .agg(F.avg("actions").alias("level")))
-    window = recent.where(F.col("_age") < profile_weeks * 7)
-    overall = window.groupBy(K).agg(F.avg("actions").alias("_m"))
-    per_dow = (window.groupBy(K, F.dayofweek("day").alias("_dow"))
-               .agg(F.sum("actions").alias("_s"), F.count(F.lit(1)).alias("_d")))
+    age = F.datediff("_last", "day")
+    weighted = (daily.join(last, K).withColumn("_dow", F.dayofweek("day"))
+                .withColumns({"_w": F.pow(F.lit(0.5), age / level_half_life), "_v": F.pow(F.lit(0.5), age / profile_half_life)}))
+    per_dow = weighted.groupBy(K, "_last", "_dow").agg(
+        F.sum("_w").alias("_w"), F.sum(F.col("_w") * F.col("actions")).alias("_wa"),
+        F.sum("_v").alias("_d"), F.sum(F.col("_v") * F.col("actions")).alias("_s"))
+    whole = per_dow.groupBy(K, "_last").agg((F.sum("_wa") / F.sum("_w")).alias("level"), (F.sum("_s") / F.sum("_d")).alias("_m"))
     prior = F.lit(shrink_days) * F.col("_m")
-    profile = per_dow.join(overall, K).select(
+    profile = per_dow.join(whole.select(K, "_m"), K).select(
         K, "_dow", F.when(F.col("_m") > 0, (F.col("_s") + prior) / (F.col("_m") * F.col("_d") + prior))
         .otherwise(F.lit(1.0)).alias("factor"))
-    days = last.select(K, F.explode(F.sequence(F.date_add("_last", 1),
-                                               F.date_add("_last", horizon))).alias("day"))
-    out = (days.join(level, K).withColumn("_dow", F.dayofweek("day"))
-           .join(profile, [K, "_dow"], "left"))
-    return out.select(K, "day", (F.col("level") * F.coalesce("factor", F.lit(1.0)))
-                      .alias("forecast_actions"))
+    days = whole.select(K, "level", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("day"))
+    return (days.withColumn("_dow", F.dayofweek("day")).join(profile, [K, "_dow"], "left")
+            .select(K, "day", (F.col("level") * F.coalesce("factor", F.lit(1.0))).alias("forecast_actions")))
 
 
 def activity_forecast(t: FleetTables, horizon: int = HORIZON_DAYS) -> DataFrame:

@@ -46,6 +46,9 @@ def transition_counts(t: FleetTables) -> DataFrame:
 # Damping of the stationary ranking: the share of steps that follow an edge.
 DAMPING = 0.85
 
+# The rank is done when a step changes it by no more than this in all.
+RANK_TOLERANCE = 1e-13
+
 RANK_SCHEMA = T.StructType([
     T.StructField(K, T.IntegerType()),
     T.StructField("action_id", T.LongType()),
@@ -56,21 +59,20 @@ RANK_SCHEMA = T.StructType([
 def stationary_rank(edges: pd.DataFrame, damping: float = DAMPING) -> pd.DataFrame:
     """Damped stationary distribution of one installation's edge list (``src, dst, n``).
 
-    Solves ``r = (1 - d)/N + d * (P^T r + (sum of r over nodes without out-edges) / N)``
-    exactly as a linear system; ``r`` sums to 1.
+    Repeats ``r = (1 - d)/N + d * (P^T r + (sum of r over nodes without out-edges) / N)`` until it
+    no longer changes; ``r`` sums to 1. Only the edges are held, one for each pair of actions that
+    follow each other, however often they do.
     """
-    nodes = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]))
-    pos = {a: i for i, a in enumerate(nodes)}
-    size = len(nodes)
-    counts = np.zeros((size, size))
-    np.add.at(counts, (edges["src"].map(pos).to_numpy(), edges["dst"].map(pos).to_numpy()),
-              edges["n"].to_numpy(dtype=float))
-    out = counts.sum(axis=1)
-    dangling = out == 0
-    trans = np.divide(counts, out[:, None], out=np.zeros_like(counts), where=~dangling[:, None])
-    step = damping * (trans.T + np.outer(np.ones(size), dangling.astype(float)) / size)
-    rank = np.linalg.solve(np.eye(size) - step, np.full(size, (1 - damping) / size))
-    rank = rank / rank.sum()
+    nodes, place = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
+    src, dst = np.split(place, 2)
+    size, n = len(nodes), edges["n"].to_numpy(dtype=float)
+    out = np.bincount(src, n, size)
+    share = n / out[src]
+    rank, change = np.full(size, 1 / size), 1.0
+    while change > RANK_TOLERANCE:
+        followed = np.bincount(dst, rank[src] * share, size) + rank[out == 0].sum() / size
+        new = (1 - damping) / size + damping * followed
+        rank, change = new / new.sum(), np.abs(new - rank).sum()
     return pd.DataFrame({"action_id": nodes.astype("int64"), "rank": rank})
 
 

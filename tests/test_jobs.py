@@ -350,3 +350,14 @@ def test_fan_out_union_equals_one_plan(spark, sf01):
     one_plan = monthly_active_users(t).where(F.col("installation_id").isin(enabled))
     assert rows_of(per_source.select("installation_id", "month", "active_users", "actions")) == \
         rows_of(one_plan)
+
+
+def test_fan_out_leaves_the_sessions_views_alone(spark, tiny):
+    root = tiny(installations=([(1, "1"), (2, "1")], "id int, connect string"),
+                organizations=([(1, 5, "a{b}"), (2, 6, "c")], "installation_id int, id bigint, name string"))
+    spark.range(3).createOrReplaceTempView("organizations")
+    sql = "WITH o AS (SELECT id, name FROM organizations) SELECT id FROM o WHERE name LIKE '%{%' OR id = 6; "
+    result = fan_out(FleetTables(spark, root), sql, _dest(spark, "views"))
+    assert sorted(map(tuple, result.answers.collect())) == [(5, 1), (6, 2)]
+    assert spark.table("organizations").count() == 3
+    spark.catalog.dropTempView("organizations")
