@@ -8,17 +8,17 @@ over those outputs:
 
 * hourly and daily counts keep, per batch, rows per ``(installation, period, user)``; the
   result sums them, and a late row simply adds to its own (old) period;
-* sessions live in one table bucketed by user; a batch rewrites the buckets of the users
-  it touched, recomputing each of them from the earliest session it can change, so a late
-  row that bridges two sessions merges them.
+* sessions keep, per batch, the sessions of its own rows; the result joins those that lie
+  within the gap, so a late row that bridges two sessions merges them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.columns import hour_start, is_enabled, seconds_between
+from ..functions.columns import epoch_micros, hour_start, is_enabled, seconds_between
 from ..jobs.activity_copy import copyable_activity
+from ..operators.ordered import running_max, running_total
 from ..plans.sessions import SESSION_GAP_SECONDS, sessionize
 from ..schemas import COPIED_COLUMNS
 from ..sources.tables import FleetTables, read_written
@@ -75,20 +75,22 @@ class LogStreamJob:
 class ActivityStream(LogStreamJob):
     """The activity copy as a restartable stream: each qualifying row lands once.
 
-    Qualifying rows are those of ``activity_delta`` for the cursors stored in the
-    registry when the stream started; the users, actions and registry are static tables
-    joined inside each micro-batch.
+    Qualifying rows are those of ``activity_delta`` for the cursors that the registry held
+    when the stream first started. They are kept in ``<dest>/cursors``, so that a restart
+    copies the same rows whatever the registry holds by then. Users and actions are static
+    tables joined inside each micro-batch.
     """
 
     def __init__(self, t: FleetTables, dest: str, **kw):
         super().__init__(t, dest, **kw)
-        rows = (t.installations.where(is_enabled("connect") & F.col("max_ual").isNotNull())
-                .select(F.col("id").alias("_k"), F.col("max_ual").alias("_lo")).collect())
-        self.ranges = [(r["_k"], r["_lo"]) for r in rows]  # registry-sized
+        path, schema = f"{self.dest}/cursors", "_k int, _lo bigint"
+        if read_written(self.spark, path) is None:
+            (t.installations.where(is_enabled("connect") & F.col("max_ual").isNotNull())
+             .select(F.col("id").alias("_k"), F.col("max_ual").alias("_lo")).coalesce(1).write.mode("overwrite").parquet(path))
+        self.ranges = self.spark.read.schema(schema).parquet(path)  # registry-sized
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        ranges = F.broadcast(self.spark.createDataFrame(self.ranges, "_k int, _lo bigint"))
-        in_range = (batch.join(ranges, F.col(K) == F.col("_k"))
+        in_range = (batch.join(F.broadcast(self.ranges), F.col(K) == F.col("_k"))
                     .where(F.col("id") > F.col("_lo")).drop("_k", "_lo"))
         return copyable_activity(in_range, self.t)
 
@@ -144,74 +146,48 @@ class DailyActiveUsers(PeriodCounts):
                                     "active_users", "actions")
 
 
-# Hash buckets of users in the maintained sessions table; a batch rewrites the buckets of
-# the users it touched.
-SESSION_USER_BUCKETS = 64
+# Seconds of session pieces that one task merges for one user.
+MERGE_BUCKET_SECONDS = 86_400
 
 
-class StreamSessions(LogStreamJob):
-    """User sessions (30-minute gap), maintained per batch for the users it touched.
-
-    The sessions table is partitioned by a hash bucket of ``(installation, user)``. For a
-    touched user whose earliest new row is at ``lo``, only sessions ending at or after
-    ``lo - gap`` can change (a new row joins a session only within the gap); they and
-    everything after them are recomputed from the landed rows from the cut
-    ``min(lo, earliest such session start)``, and older sessions are carried over. The
-    touched buckets are rewritten whole (other users in them unchanged) with dynamic
-    partition overwrite, after a checkpoint so the write never reads its own target. A
-    replayed batch computes the same content.
+def merge_sessions(pieces: DataFrame) -> DataFrame:
+    """Join session pieces that lie within the session gap of each other.
+
+    Each piece is a session of some of a user's rows. Two rows that belong together lie in one piece or
+    in two that are close enough, so the merged pieces are the sessions of all rows, in whatever order
+    and batches the rows came.
     """
+    keys = [K, "user_id"]
+    placed = pieces.select(*keys, "session_start", "session_end", "actions").withColumn(
+        "_b", F.floor(epoch_micros("session_start") / F.lit(MERGE_BUCKET_SECONDS * 1_000_000)))
+    reached = running_max(placed, keys, ["session_start", "session_end"], "session_end", "_b", "_reach", inclusive=False)
+    apart = F.col("_reach").isNull() | (seconds_between("_reach", "session_start") > SESSION_GAP_SECONDS)
+    numbered = running_total(reached.withColumn("_opens", apart.cast("int")), keys, "session_start", "_opens", "_b", "_session")
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("actions").cast("bigint").alias("actions")).drop("_session")
 
-    output = "sessions"
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(K), F.col("user_id")), F.lit(SESSION_USER_BUCKETS))
+class StreamSessions(LogStreamJob):
+    """User sessions (30-minute gap). A batch writes the sessions of its own new rows and touches no
+    earlier ones; the pieces are merged when the sessions are read."""
 
-    def current(self) -> DataFrame | None:
-        return self._read_output(self.output)
+    output = "session_pieces"
 
     def on_new_rows(self, rows: DataFrame, batch_id: int) -> None:
-        fresh = rows.where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
-        touched = (fresh.groupBy(K, "user_id").agg(F.min("date").alias("_lo"))
-                   .withColumn("user_bucket", self._bucket()))
-        buckets = [r["user_bucket"] for r in touched.select("user_bucket").distinct().collect()]
-        if not buckets:
-            return
-        previous = self.current()
-        cols = [K, "user_id", "session_start", "session_end", "actions"]
-        if previous is None:
-            cuts = touched.select(K, "user_id", F.col("_lo").alias("_cut"))
-            carried = None
-        else:
-            in_buckets = previous.where(F.col("user_bucket").isin(buckets))
-            prev = in_buckets.join(touched.drop("user_bucket"), [K, "user_id"])
-            reach = seconds_between("session_end", "_lo") <= SESSION_GAP_SECONDS
-            earliest = prev.groupBy(K, "user_id").agg(
-                F.min(F.when(reach, F.col("session_start"))).alias("_first"))
-            cuts = (touched.join(earliest, [K, "user_id"], "left")
-                    .select(K, "user_id", F.least("_lo", "_first").alias("_cut")))
-            kept = (prev.join(cuts, [K, "user_id"]).where(F.col("session_start") < F.col("_cut"))
-                    .select(*cols))
-            others = in_buckets.join(touched.select(K, "user_id"), [K, "user_id"], "left_anti")
-            carried = kept.unionByName(others.select(*cols))
-        recent = (self.landed().where(F.col("user_id").isNotNull() & F.col("date").isNotNull())
-                  .join(cuts, [K, "user_id"])
-                  .where(F.col("date") >= F.col("_cut")).select(K, "user_id", "id", "date"))
-        recomputed = (sessionize(recent).groupBy(K, "user_id", "session_start")
-                      .agg(F.max("date").alias("session_end"), F.count(F.lit(1)).alias("actions")))
-        sessions = recomputed if carried is None else carried.unionByName(recomputed)
-        content = sessions.withColumn("user_bucket", self._bucket()).checkpoint()
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("user_bucket").parquet(f"{self.dest}/{self.output}"))
+        dated = rows.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()).select(K, "user_id", "id", "date")
+        pieces = (sessionize(dated).groupBy(K, "user_id", "session_start")
+                  .agg(F.max("date").alias("session_end"), F.count(F.lit(1)).alias("actions")))
+        self._write_batch_output(pieces, self.output, batch_id)
 
     def result(self) -> DataFrame:
-        current = self.current()
-        if current is None:
-            return self.spark.createDataFrame(
-                [], f"{K} int, user_id bigint, session_start timestamp_ntz, "
-                    "session_end timestamp_ntz, actions bigint, duration_seconds double")
-        return current.select(K, "user_id", "session_start", "session_end", "actions",
-                              seconds_between("session_start", "session_end").alias("duration_seconds"))
+        pieces = self._read_output(self.output)
+        if pieces is None:
+            pieces = self.spark.createDataFrame(
+                [], f"{K} int, user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, actions bigint")
+        return merge_sessions(pieces).select(
+            K, "user_id", "session_start", "session_end", "actions",
+            seconds_between("session_start", "session_end").alias("duration_seconds"))
 
 
 # ---- SQL statements of the same results --------------------------------------------------

@@ -5,9 +5,9 @@ query's checkpoint. Each micro-batch goes through ``foreachBatch``:
 
 1. repeats inside the batch are dropped on ``(installation_id, id)``;
 2. rows whose key an earlier batch already landed are dropped by an anti join against the
-   landed table, restricted to the batch's installations and id range (so it reads the
-   overlapping slice, not the whole table);
-3. the new rows are written to ``installation_id=K/batch=N`` with dynamic partition
+   landed table, restricted to the batch's installations and spans of ids (so it reads the
+   overlapping slices, not the whole table);
+3. the new rows are written to ``installation_id=K/span=S/batch=N`` with dynamic partition
    overwrite.
 
 If a run stops after step 3 but before the checkpoint records the batch, the restart
@@ -20,15 +20,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from ..operators.dedupe import distinct_log
+from ..operators.ordered import id_bucket
 from ..schemas import ACTIVITY_LOG
 from ..sources.tables import read_written
 
 K = "installation_id"
 
-LANDED_SCHEMA = T.StructType(ACTIVITY_LOG.fields + [T.StructField("batch", T.LongType())])
+LANDED_SCHEMA = T.StructType(ACTIVITY_LOG.fields + [T.StructField("span", T.LongType()), T.StructField("batch", T.LongType())])
+
+# Log ids in one folder of landed rows.
+SPAN_IDS = 10_000_000
+
+
+def _span() -> Column:
+    return id_bucket("id", SPAN_IDS).alias("span")
 
 
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,23 +57,20 @@ def new_rows(batch: DataFrame, landed_path: str, batch_id: int) -> DataFrame:
     landed = read_landed(batch.sparkSession, landed_path)
     if landed is None:
         return rows
-    ranges = rows.where(F.col(K).isNotNull() & F.col("id").isNotNull()).groupBy(K).agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()
-    if not ranges:
+    spans = rows.where(F.col(K).isNotNull() & F.col("id").isNotNull()).select(K, _span()).distinct().collect()
+    if not spans:
         return rows
-    # The literal bounds reach the scan; the small table holds each installation's own range.
-    each = F.broadcast(rows.sparkSession.createDataFrame(
-        [(r[K], r["lo"], r["hi"]) for r in ranges], f"{K} int, _lo bigint, _hi bigint"))
-    earlier = (landed.where(F.col(K).isin([r[K] for r in ranges]) & (F.col("batch") != batch_id)
-                            & F.col("id").between(min(r["lo"] for r in ranges), max(r["hi"] for r in ranges)))
-               .join(each, K).where(F.col("id").between(F.col("_lo"), F.col("_hi"))).select(K, "id"))
+    # One late row opens the files of its own span, not of all ids in between.
+    earlier = landed.where(F.col(K).isin(sorted({s[K] for s in spans})) & F.col("span").isin(sorted({s.span for s in spans}))
+                           & (F.col("batch") != batch_id)).select(K, "id")
     return rows.join(earlier, [K, "id"], "left_anti")
 
 
 def land_batch(rows: DataFrame, landed_path: str, batch_id: int) -> None:
-    (rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    (rows.withColumns({"batch": F.lit(batch_id).cast("bigint"), "span": _span()})
      .select(*[f.name for f in LANDED_SCHEMA.fields])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(K, "batch").parquet(landed_path))
+     .partitionBy(K, "span", "batch").parquet(landed_path))
 
 
 BatchHook = Callable[[DataFrame, int], None]

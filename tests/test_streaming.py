@@ -113,3 +113,29 @@ def test_replayed_session_batches_give_the_same_sessions(spark, sf01):
     for batch_id, batch in ((0, first), (0, first), (1, second), (1, second)):
         sink(batch, batch_id)  # each batch twice, as after a stop before its commit
     assert_matches_sql(job.result(), sf01, sessions.USER_SESSIONS_SQL)
+
+
+def test_a_restart_keeps_the_cursors_of_the_first_start(spark, sf01):
+    folder, add_rest = _landing(spark, sf01, 1, 1)
+    t, moved = FleetTables(spark, sf01), FleetTables(spark, sf01)
+    moved.installations = t.installations.withColumn("max_ual", F.lit(10**12))
+    dest = new_run_dir(spark, "moved-cursors")
+    streams.ActivityStream(t, dest, source=folder).run()
+    add_rest()
+    assert_matches_sql(streams.ActivityStream(moved, dest, source=folder).run(), sf01, activity_copy.ACTIVITY_DELTA_SQL)
+
+
+def test_merged_sessions_equal_sessions_of_all_rows(spark):
+    # Made-up pauses around the gap, long sessions over midnight, and equal starts.
+    pauses = [0, 1, 1799, 1800, 1801, 1700, 1790, 3600] * 40
+    start = dt.datetime(2024, 1, 1, 20)
+    dates = [start + dt.timedelta(seconds=sum(pauses[:i + 1])) for i in range(len(pauses))]
+    rows = spark.createDataFrame([(1, i, i * 7 % 2, d) for i, d in enumerate(dates)],
+                                 "installation_id int, id bigint, user_id bigint, date timestamp_ntz")
+
+    def found(part):
+        return (sessions.sessionize(part).groupBy("installation_id", "user_id", "session_start")
+                .agg(F.max("date").alias("session_end"), F.count("*").alias("actions")))
+    pieces = found(rows.where("id % 5 < 2")).unionByName(found(rows.where("id % 5 >= 2")))
+    columns = ["user_id", "session_start", "session_end", "actions"]
+    assert rows_of(streams.merge_sessions(pieces).select(*columns)) == rows_of(found(rows).select(*columns))
