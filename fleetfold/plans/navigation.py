@@ -29,7 +29,7 @@ def transitions(log: DataFrame, bucket_width: int = TRANSITION_ID_BUCKET,
     """``installation_id, user_id, id, prev_action, action_id`` for every distinct row with a
     user and action that has a predecessor (self transitions included)."""
     usable = log.where(F.col("user_id").isNotNull() & F.col("action_id").isNotNull())
-    rows = ((usable if already_distinct else distinct_log(usable))
+    rows = ((usable if already_distinct else distinct_log(usable, log.count()))
             .select(K, "user_id", "id", "action_id")
             .withColumn("_b", id_bucket("id", bucket_width)))
     paired = previous_value(rows, [K, "user_id"], ["id"], "action_id", "_b", "prev_action")

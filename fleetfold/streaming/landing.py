@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from ..operators.dedupe import distinct_log
+from ..operators.dedupe import distinct_by_span
 from ..operators.ordered import id_bucket
 from ..schemas import ACTIVITY_LOG
 from ..sources.tables import read_written
@@ -51,9 +51,10 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame | None:
     return read_written(spark, path, LANDED_SCHEMA)
 
 
-def new_rows(batch: DataFrame, landed_path: str, batch_id: int) -> DataFrame:
-    """Rows of the batch not landed by another batch, one per ``(installation_id, id)``."""
-    rows = distinct_log(batch)
+def new_rows(batch: DataFrame, landed_path: str, batch_id: int, count: int) -> DataFrame:
+    """Rows of the batch not landed by another batch, one per ``(installation_id, id)``. ``count``:
+    about how many rows the batch has."""
+    rows = distinct_by_span(batch, count)
     landed = read_landed(batch.sparkSession, landed_path)
     if landed is None:
         return rows
@@ -82,14 +83,10 @@ def landing_sink(landed_path: str, on_new_rows: BatchHook | None = None,
     ``on_new_rows`` (for incremental aggregates). ``prepare`` filters the batch first."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         source = prepare(batch) if prepare else batch
-        # Cached for the two uses below; a lost executor recomputes it from the batch's files.
-        fresh = new_rows(source, landed_path, batch_id).persist()
-        try:
-            land_batch(fresh, landed_path, batch_id)
-            if on_new_rows is not None:
-                on_new_rows(fresh, batch_id)
-        finally:
-            fresh.unpersist()
+        land_batch(new_rows(source, landed_path, batch_id, batch.count()), landed_path, batch_id)
+        landed = read_landed(batch.sparkSession, landed_path) if on_new_rows else None
+        if landed is not None:
+            on_new_rows(landed.where(F.col("batch") == batch_id).select(*ACTIVITY_LOG.names), batch_id)
     return sink
 
 
