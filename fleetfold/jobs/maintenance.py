@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..operators.ordered import id_bucket
+from ..operators.dedupe import distinct_by_span
 from ..sources.tables import FleetTables
-from .activity_copy import WRITE_SPAN_IDS, ActivityCopy
+from .activity_copy import ActivityCopy
 
 K = "installation_id"
 
@@ -26,9 +26,7 @@ def write_deduplicated_log(t: FleetTables, dest: str) -> tuple[DataFrame, DataFr
     """Write the log without landing repeats to ``<dest>/users_actions_log_clean``
     (partitioned by installation) and the rows removed per installation to
     ``<dest>/users_actions_log_removed``; returns both, read back."""
-    # Repeats share an id span, so one shuffle serves both to find them and to write few files.
-    clean = (t.log.select(K, "id", "user_id", "date", "action_id").withColumn("_span", id_bucket("id", WRITE_SPAN_IDS))
-             .repartition(K, "_span").dropDuplicates([K, "_span", "id"]).drop("_span"))
+    clean = distinct_by_span(t.log.select(K, "id", "user_id", "date", "action_id"), t.log_rows)
     clean.write.mode("overwrite").partitionBy(K).parquet(f"{dest}/users_actions_log_clean")
     written = t.spark.read.parquet(f"{dest}/users_actions_log_clean").select(K, "id", "user_id", "date", "action_id")
     rows_in = t.log.groupBy(K).agg(F.count(F.lit(1)).alias("rows_in"))

@@ -50,3 +50,9 @@ def test_streams_write_few_files(spark, tables):
         stream.run()
         assert len(stream.landed().inputFiles()) == 2
         assert stream.landed().count() == 300
+
+
+def test_larger_logs_are_dealt_to_more_tasks(log):
+    for distinct in (dedupe.distinct_log, dedupe.distinct_by_span):
+        assert distinct(log, 100 * dedupe.ROWS_PER_TASK).rdd.getNumPartitions() == 100
+        assert distinct(log, 100 * dedupe.ROWS_PER_TASK).count() == distinct(log, 1).count() == 300
