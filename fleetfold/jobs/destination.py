@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.columns import copyable_date
+from ..operators.dedupe import gather
 from ..schemas import COPIED_COLUMNS
 from ..session import new_run_dir
 from ..sources.tables import FleetTables, read_written
@@ -81,6 +82,7 @@ def compared_log(log: DataFrame, copies: DataFrame, cursors: DataFrame, only_sav
             .unionByName(copies.select(*KEY, *VALUES, "run_id", F.lit(1).alias("copy"))).join(saved, K, "left"))
     if only_saved:
         both = both.where(F.col("id") <= F.col("max_ual"))
+    both = gather(both, KEY, log.count() + copies.count())
     source, copy = F.col("copy") == 0, F.col("copy") == 1
     sides = [f(F.when(side, F.col(c))).alias(f"_{name}_{c}") for c in VALUES
              for name, f, side in (("source", F.max, source), ("low", F.min, copy), ("high", F.max, copy), ("n", F.count, copy))]

@@ -56,3 +56,11 @@ def test_larger_logs_are_dealt_to_more_tasks(log):
     for distinct in (dedupe.distinct_log, dedupe.distinct_by_span):
         assert distinct(log, 100 * dedupe.ROWS_PER_TASK).rdd.getNumPartitions() == 100
         assert distinct(log, 100 * dedupe.ROWS_PER_TASK).count() == distinct(log, 1).count() == 300
+
+
+def test_comparing_a_large_log_uses_more_tasks(spark, log, monkeypatch, capsys):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 10)
+    cursors = spark.createDataFrame([(0, 100), (1, 100)], "installation_id int, max_ual bigint")
+    compared = compared_log(log, log.withColumn("run_id", F.lit(1)), cursors, False)
+    assert any(", 66)" in line for line in shuffles(compared, capsys))
+    assert compared.count() == 300
