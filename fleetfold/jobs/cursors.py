@@ -34,7 +34,9 @@ class CursorStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._version: int | None = None  # remembered after the first read (one writer)
+        # Remembered after the first read (one writer): the newest version and its cursor and ``since`` by installation.
+        self._version: int | None = None
+        self._newest: dict[int, tuple[int | None, int]] | None = None
 
     def _all(self) -> DataFrame | None:
         return read_written(self.spark, self.path, STATE_SCHEMA)
@@ -61,10 +63,16 @@ class CursorStore:
 
     def cursors(self) -> dict[int, int | None]:
         """The newest cursors as a dict (bounded by the number of installations)."""
-        df = self.read()
-        if df is None:
-            return {}
-        return {r["installation_id"]: r["max_ual"] for r in df.collect()}
+        return {k: cursor for k, (cursor, _) in self._state().items()}
+
+    def _state(self) -> dict[int, tuple[int | None, int]]:
+        if self._newest is None:
+            version = self.latest_version()
+            if version is None:
+                return {}
+            rows = self._all().where(F.col("version") == version).collect()
+            self._newest = {r["installation_id"]: (r["max_ual"], r["since"]) for r in rows}
+        return self._newest
 
     def publish(self, cursors: dict[int, int | None], run: str | None = None,
                 copied: Collection[int] = (), restart: bool = False) -> int:
@@ -72,15 +80,14 @@ class CursorStore:
         the installations in ``copied``; with ``restart`` it replaces all their earlier runs."""
         current = self.latest_version()
         version = 0 if current is None else current + 1
-        since = {} if current is None else {
-            r["installation_id"]: r["since"] for r in self._all().where(F.col("version") == current).collect()}
+        since = {k: first for k, (_, first) in self._state().items()}
         now = dt.datetime.now().replace(microsecond=0)
         rows = [(int(k), None if v is None else int(v), run if k in copied else None,
                  version if restart and k in copied else since.get(k, 0), now, version)
                 for k, v in sorted(cursors.items())]
         (self.spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1)
          .write.mode("append").partitionBy("version").parquet(self.path))
-        self._version = version
+        self._version, self._newest = version, {r[0]: (r[1], r[3]) for r in rows}
         return version
 
     def runs(self) -> DataFrame | None:

@@ -64,3 +64,15 @@ def test_comparing_a_large_log_uses_more_tasks(spark, log, monkeypatch, capsys):
     compared = compared_log(log, log.withColumn("run_id", F.lit(1)), cursors, False)
     assert any(", 66)" in line for line in shuffles(compared, capsys))
     assert compared.count() == 300
+
+
+def test_a_round_more_costs_one_small_write(spark, tables):
+    jobs = {}
+    for size in (50, 10):
+        spark.sparkContext.setJobGroup(f"rounds-{size}", "")
+        copied, rounds = BatchedCatchup(tables, new_run_dir(spark, "rounds")).run_rounds(round_ids=size)
+        jobs[rounds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rounds-{size}"))
+        assert copied.count() == 299
+    spark.sparkContext.setJobGroup("", "")
+    few, many = sorted(jobs)
+    assert (few, many) == (3, 15) and jobs[many] - jobs[few] <= 2 * (many - few)
