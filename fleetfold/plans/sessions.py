@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.columns import epoch_micros, seconds_between
+from ..operators.dedupe import gather
 from ..sources.tables import FleetTables
-from .activity import dated_log
 
 K = "installation_id"
+ACCOUNT = [K, "user_id"]
 
 # A gap longer than this (seconds) ends a session; a gap of exactly this length does not.
 SESSION_GAP_SECONDS = 1800
@@ -64,14 +65,49 @@ def sessionize(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
             .drop("_b", "_prev", "_first_row", "_inner_open", "_first_opens", "_carry"))
 
 
+def by_account_hour(rows: DataFrame, count: int) -> DataFrame:
+    """Rows with a user and date (``installation_id, user_id, id, date``), repeats once, those of one
+    account and hour (``_hour``) together. Repeats are equal, so they share the hour and need no shuffle of
+    their own. ``count``: about how many rows there are."""
+    keys = [*ACCOUNT, "_hour"]
+    known = rows.where(F.col(K).isNotNull() & F.col("user_id").isNotNull() & F.col("date").isNotNull())
+    hours = known.select(*ACCOUNT, "id", "date", F.floor(epoch_micros("date") / F.lit(3_600_000_000)).alias("_hour"))
+    return gather(hours, keys, count).dropDuplicates([*keys, "id"])
+
+
+def session_pieces(hours: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The sessions within each account's hour alone: ``session_start, session_end, actions``."""
+    in_hour = Window.partitionBy(*ACCOUNT, "_hour").orderBy("date")
+    pause = seconds_between(F.lag("date").over(in_hour), F.col("date"))
+    opens = F.coalesce(pause > gap_seconds, F.lit(True)).cast("int")
+    piece = F.sum("_opens").over(in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (hours.withColumn("_opens", opens).withColumn("_piece", piece).groupBy(*ACCOUNT, "_hour", "_piece")
+            .agg(F.min("date").alias("session_start"), F.max("date").alias("session_end"), F.count(F.lit(1)).alias("actions"))
+            .drop("_hour", "_piece"))
+
+
+def merge_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Join session pieces that lie within the session gap of each other.
+
+    Each piece is a session of some of a user's rows. Two rows that belong together lie in one piece or
+    in two that are close enough, so the merged pieces are the sessions of all rows, in whatever order
+    and batches the rows came. An hour has few pieces however busy the account is, so one task can
+    go through an account's pieces.
+    """
+    over = Window.partitionBy(*ACCOUNT).orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(over.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(seconds_between(reach, F.col("session_start")) > gap_seconds, F.lit(True)).cast("int")
+    session = F.sum("_opens").over(over.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (pieces.withColumn("_opens", opens).withColumn("_session", session).groupBy(*ACCOUNT, "_session")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("actions").cast("bigint").alias("actions")).drop("_session"))
+
+
 def user_sessions(t: FleetTables) -> DataFrame:
     """One row per session: start, end, actions and length in seconds."""
-    rows = (dated_log(t).where(F.col("user_id").isNotNull())
-            .select(K, "user_id", "id", "date"))
-    sessions = (sessionize(rows).groupBy(K, "user_id", "session_start")
-                .agg(F.max("date").alias("session_end"), F.count(F.lit(1)).alias("actions")))
-    return sessions.select(K, "user_id", "session_start", "session_end", "actions",
-                           seconds_between("session_start", "session_end").alias("duration_seconds"))
+    return merge_sessions(session_pieces(by_account_hour(t.log, t.log_rows))).select(
+        K, "user_id", "session_start", "session_end", "actions",
+        seconds_between("session_start", "session_end").alias("duration_seconds"))
 
 
 def session_summary(t: FleetTables) -> DataFrame:

@@ -16,10 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.columns import epoch_micros, hour_start, is_enabled, seconds_between
+from ..functions.columns import hour_start, is_enabled, seconds_between
 from ..jobs.activity_copy import copyable_activity
-from ..operators.ordered import running_max, running_total
-from ..plans.sessions import SESSION_GAP_SECONDS, sessionize
+from ..plans.sessions import by_account_hour, merge_sessions, session_pieces
 from ..schemas import COPIED_COLUMNS
 from ..sources.tables import FleetTables, read_written
 from .landing import LANDED_SCHEMA, landing_sink, log_stream, read_landed, run_to_end
@@ -146,39 +145,14 @@ class DailyActiveUsers(PeriodCounts):
                                     "active_users", "actions")
 
 
-# Seconds of session pieces that one task merges for one user.
-MERGE_BUCKET_SECONDS = 86_400
-
-
-def merge_sessions(pieces: DataFrame) -> DataFrame:
-    """Join session pieces that lie within the session gap of each other.
-
-    Each piece is a session of some of a user's rows. Two rows that belong together lie in one piece or
-    in two that are close enough, so the merged pieces are the sessions of all rows, in whatever order
-    and batches the rows came.
-    """
-    keys = [K, "user_id"]
-    placed = pieces.select(*keys, "session_start", "session_end", "actions").withColumn(
-        "_b", F.floor(epoch_micros("session_start") / F.lit(MERGE_BUCKET_SECONDS * 1_000_000)))
-    reached = running_max(placed, keys, ["session_start", "session_end"], "session_end", "_b", "_reach", inclusive=False)
-    apart = F.col("_reach").isNull() | (seconds_between("_reach", "session_start") > SESSION_GAP_SECONDS)
-    numbered = running_total(reached.withColumn("_opens", apart.cast("int")), keys, "session_start", "_opens", "_b", "_session")
-    return numbered.groupBy(*keys, "_session").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("actions").cast("bigint").alias("actions")).drop("_session")
-
-
 class StreamSessions(LogStreamJob):
-    """User sessions (30-minute gap). A batch writes the sessions of its own new rows and touches no
+    """User sessions (30-minute gap). A batch writes the sessions of its own new rows, by hour, and touches no
     earlier ones; the pieces are merged when the sessions are read."""
 
     output = "session_pieces"
 
     def on_new_rows(self, rows: DataFrame, batch_id: int) -> None:
-        dated = rows.where(F.col("user_id").isNotNull() & F.col("date").isNotNull()).select(K, "user_id", "id", "date")
-        pieces = (sessionize(dated).groupBy(K, "user_id", "session_start")
-                  .agg(F.max("date").alias("session_end"), F.count(F.lit(1)).alias("actions")))
-        self._write_batch_output(pieces, self.output, batch_id)
+        self._write_batch_output(session_pieces(by_account_hour(rows, rows.count())), self.output, batch_id)
 
     def result(self) -> DataFrame:
         pieces = self._read_output(self.output)

@@ -76,3 +76,7 @@ def test_a_round_more_costs_one_small_write(spark, tables):
     spark.sparkContext.setJobGroup("", "")
     few, many = sorted(jobs)
     assert (few, many) == (3, 15) and jobs[many] - jobs[few] <= 2 * (many - few)
+
+
+def test_log_rows_are_shuffled_once_for_sessions(tables, capsys):
+    assert len(shuffles(sessions.user_sessions(tables), capsys)) <= 2
