@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.columns import epoch_micros, seconds_between
-from ..operators.ordered import previous_value, running_total
+from ..operators.dedupe import gather
+from ..operators.ordered import previous_value
 from ..sources.tables import FleetTables
-from .activity import dated_log
-from .sessions import SESSION_GAP_SECONDS, sessionize, user_sessions
+from .sessions import SESSION_GAP_SECONDS, by_account_hour, merge_sessions, session_pieces, user_sessions
 
 K = "installation_id"
 
-# One task counts at most one installation's comings and goings of this many seconds.
-PRESENCE_BUCKET_SECONDS = 60
-
 
 def _midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
@@ -26,7 +23,7 @@ def peak_online_users(t: FleetTables) -> DataFrame:
     A user stays online for 30 minutes after each action. That is as long as a session lasts without
     another action, so a user is online from the start of a session until 30 minutes after its end,
     and never counts twice. Presence is cut at midnight. Arrivals and departures are summed per moment,
-    then counted in order; the number online can only reach a new height when somebody arrives.
+    then counted in order, one installation's day at a time; the number online can only reach a new height when somebody arrives.
     """
     online = user_sessions(t).select(
         K, F.col("session_start").alias("since"),
@@ -36,10 +33,10 @@ def peak_online_users(t: FleetTables) -> DataFrame:
     departure = F.when(F.to_date("until") == F.col("day"),
                        F.struct(F.col("until").alias("at"), F.lit(0).alias("come"), F.lit(1).alias("go")))
     moments = (days.select(K, "day", F.explode(F.array_compact(F.array(arrival, departure))).alias("e"))
-               .groupBy(K, "day", F.col("e.at").alias("at")).agg(F.sum("e.come").alias("come"), F.sum("e.go").alias("go"))
-               .withColumn("change", F.col("come") - F.col("go"))
-               .withColumn("_slot", F.floor(epoch_micros("at") / F.lit(PRESENCE_BUCKET_SECONDS * 1_000_000))))
-    counted = running_total(moments, [K, "day"], "at", "change", "_slot", "after")
+               .select(K, "day", "e.*").transform(gather, [K, "day"], t.log_rows)
+               .groupBy(K, "day", "at").agg(F.sum("come").alias("come"), F.sum("go").alias("go")))
+    so_far = Window.partitionBy(K, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = moments.withColumn("after", F.sum(F.col("come") - F.col("go")).over(so_far))
     # Who leaves at a moment is still there at that moment.
     peak = (counted.where("come > 0").groupBy(K, "day")
             .agg(F.min(F.struct((-(F.col("after") + F.col("go"))).alias("n"), "at")).alias("peak")))
@@ -80,15 +77,14 @@ def automated_accounts(t: FleetTables) -> DataFrame:
     second (pauses under a second left out, as one click may log several actions). Any of the three beyond
     what a person does makes the account ``automated``; ``signs`` names them.
     """
-    rows = dated_log(t).where(F.col("user_id").isNotNull()).select(K, "user_id", "id", "date")
     keys = [K, "user_id"]
-    stretches = (sessionize(rows, REST_HOURS * 3600).groupBy(*keys, "session_start")
-                 .agg(F.max("date").alias("end"), F.count(F.lit(1)).alias("n"))
-                 .groupBy(*keys).agg(F.sum("n").alias("actions"),
-                                     F.max(seconds_between("session_start", "end") / 3600).alias("longest_stretch_hours")))
-    minutes = (rows.groupBy(*keys, F.floor(epoch_micros("date") / F.lit(60_000_000)).alias("minute"))
+    hours = by_account_hour(t.log, t.log_rows)  # shuffled once for all three
+    rest = REST_HOURS * 3600
+    stretches = (merge_sessions(session_pieces(hours, rest), rest).groupBy(*keys)
+                 .agg(F.sum("actions").alias("actions"),
+                      F.max(seconds_between("session_start", "session_end") / 3600).alias("longest_stretch_hours")))
+    minutes = (hours.groupBy(*keys, "_hour", F.floor(epoch_micros("date") / F.lit(60_000_000)).alias("minute"))
                .agg(F.count(F.lit(1)).alias("n")).groupBy(*keys).agg(F.max("n").alias("busiest_minute")))
-    hours = rows.withColumn("_hour", F.floor(epoch_micros("date") / F.lit(3_600_000_000)))
     pauses = (previous_value(hours, keys, ["date", "id"], "date", "_hour", "before")
               .withColumn("pause", F.round(seconds_between("before", "date")).cast("bigint")).where("pause >= 1")
               .groupBy(*keys, "pause").agg(F.count(F.lit(1)).alias("n"))

@@ -80,3 +80,7 @@ def test_a_round_more_costs_one_small_write(spark, tables):
 
 def test_log_rows_are_shuffled_once_for_sessions(tables, capsys):
     assert len(shuffles(sessions.user_sessions(tables), capsys)) <= 2
+
+
+def test_log_rows_and_moments_are_shuffled_once_for_presence(tables, capsys):
+    assert len(shuffles(presence.peak_online_users(tables), capsys)) <= 3
