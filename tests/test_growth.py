@@ -84,3 +84,8 @@ def test_log_rows_are_shuffled_once_for_sessions(tables, capsys):
 
 def test_log_rows_and_moments_are_shuffled_once_for_presence(tables, capsys):
     assert len(shuffles(presence.peak_online_users(tables), capsys)) <= 3
+
+
+def test_rhythm_of_accounts_is_taken_from_rows_gathered_by_hour(tables, capsys):
+    rows = [line for line in shuffles(presence.automated_accounts(tables), capsys) if "_hour#" in line]
+    assert rows and not any(" id#" in line.split("),")[0] for line in rows)
