@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.columns import copyable_date, is_enabled, outside_vendor
+from ..operators.dedupe import gather
 from ..schemas import COPIED_COLUMNS
 from ..sources.tables import FleetTables, read_written
 from .landing import run_to_end
@@ -76,10 +77,11 @@ class ChangedActivity:
         touched = self.spark.createDataFrame(changes.select(*SPAN).distinct().collect(), f"{K} int, span bigint")
         old = self._read(spans.join(touched, SPAN, "left_semi"))
         columns = [*SPAN, "id", *VALUES]
-        newest = (old.select(*columns).unionByName(changes.select(*columns)).groupBy(*SPAN, "id")
-                  .agg(F.max(F.struct(*VALUES)).alias("c")).select(*SPAN, "id", "c.*"))
-        (self._with_listing(newest).withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .repartition(*SPAN).sortWithinPartitions(*SPAN, "id")
+        # Listed first, so that one shuffle brings a row's changes together and the rows of a span in order.
+        both = self._with_listing(old.select(*columns).unionByName(changes.select(*columns)))
+        newest = (gather(both, SPAN, batch.count() + old.count()).sortWithinPartitions(*SPAN, "id").groupBy(*SPAN, "id")
+                  .agg(F.max(F.struct(*VALUES, "listed")).alias("c")).select(*SPAN, "id", "c.*"))
+        (newest.withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", *SPAN).parquet(self.rows_path))
         (touched.withColumn("batch", F.lit(batch_id).cast("bigint")).coalesce(1)
