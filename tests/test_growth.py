@@ -100,3 +100,8 @@ def test_daily_counts_write_few_files(spark, tables):
     stream = streams.DailyActiveUsers(tables, new_run_dir(spark, "few-files"))
     stream.run()
     assert len(stream.landed().inputFiles()) == 2
+
+
+def test_reports_on_a_large_log_use_more_tasks(tables, monkeypatch, capsys):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 10)
+    assert any("id#" in line and ", 33)" in line for line in shuffles(approx.approx_top_actions(tables), capsys))
