@@ -104,17 +104,19 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(axis=1, keepdims=True)
 
 
-def _histograms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct subwords of each text with their shares: rows, shares, offsets."""
-    column, parts = pa.array(texts, pa.string()), []
-    for start, end in row_slices(column, 1 << 20):
-        rows, bounds = subwords(*column_bytes(column.slice(start, end - start)))
-        for lo, hi in zip(bounds[:-1], bounds[1:]):
-            found, times = np.unique(rows[lo:hi], return_counts=True)
-            parts.append((found.astype(np.uint16), (times / max(hi - lo, 1)).astype(np.float32)))
-    return (np.concatenate([p[0] for p in parts]),
-            np.concatenate([p[1] for p in parts]),
-            np.cumsum([0, *(len(p[0]) for p in parts)]))
+def _histograms(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """Distinct subwords of each text, how often each comes, and the number of all its subwords. Counts take
+    as few bytes as they need, since all texts' histograms are in memory together."""
+    parts = []
+    for first in range(0, len(texts), 64):  # few at a time, as each step makes copies of the text
+        column = pa.array(texts[first:first + 64], pa.string())
+        for start, end in row_slices(column, 1 << 18):
+            rows, bounds = subwords(*column_bytes(column.slice(start, end - start)))
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                found, times = np.unique(rows[lo:hi], return_counts=True)
+                parts.append((found.astype(np.uint16), times.astype(np.min_scalar_type(times.max(initial=0))), int(hi - lo)))
+    release_memory()
+    return parts
 
 
 def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 6, rate: float = 8.0,
@@ -131,17 +133,17 @@ def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 6,
         words = text.split()
         start = int(rng.integers(0, max(len(words) - 3, 1)))
         short.append(" ".join(words[start:start + int(rng.integers(3, 16))]))
-    rows, shares, at = _histograms([*texts, *short])
+    histograms = _histograms([*texts, *short])
     del texts, short
     goal, unseen = np.concatenate([goal, goal]), np.concatenate([unseen, unseen])
 
     def dense(picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Shares of the texts' subwords as a matrix, and the embedding rows of its columns."""
-        spans = [slice(at[p], at[p + 1]) for p in picked]
-        used, column = np.unique(np.concatenate([rows[s] for s in spans]), return_inverse=True)
+        found, times, sizes = zip(*(histograms[p] for p in picked))
+        used, column = np.unique(np.concatenate(found), return_inverse=True)
         x = np.zeros((len(picked), len(used)), np.float32)
-        x[np.repeat(np.arange(len(picked)), [s.stop - s.start for s in spans]), column] = np.concatenate(
-            [shares[s] for s in spans])
+        x[np.repeat(np.arange(len(picked)), [len(rows) for rows in found]), column] = np.concatenate(
+            [n / np.float64(max(size, 1)) for n, size in zip(times, sizes)])
         return x, used
 
     embeddings = rng.normal(0, 0.3, (BUCKETS, width)).astype(np.float32)
@@ -171,6 +173,8 @@ def train(texts: list[str], labels: list[str], width: int = 16, epochs: int = 6,
         scores, truth = np.concatenate(scores), goal[held]
         model.sharpness = min((float(s) for s in np.geomspace(0.1, 10, 41)), key=lambda s: -np.log(
             softmax(s * scores)[np.arange(len(held)), truth] + 1e-12).mean())
+    del histograms
+    release_memory()
     return model
 
 
