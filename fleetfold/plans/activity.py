@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.columns import month_start, normalized_label
-from ..operators.joins import attach_name
+from ..operators.joins import attach_name, attach_spread
 from ..sources.tables import FleetTables
 
 K = "installation_id"
@@ -50,13 +50,10 @@ def activity_enriched(t: FleetTables) -> DataFrame:
     user_dim = (users.join(org_side,
                            (F.col(K) == F.col("_ok")) & (F.col("organization_id") == F.col("_oid")),
                            "left")
-                .select(F.col(K).alias("_uk"), F.col("id").alias("_uid"), "username",
-                        "organization_id", "organization", "country"))
-    log = t.distinct(t.log)
-    out = (log.join(action_dim,
-                    (F.col(K) == F.col("_ak")) & (F.col("action_id") == F.col("_aid")), "left")
-           .join(user_dim,
-                 (F.col(K) == F.col("_uk")) & (F.col("user_id") == F.col("_uid")), "left"))
+                .select(K, F.col("id").alias("user_id"), "username", "organization_id", "organization", "country"))
+    # Users first, so that the rows are moved without their actions' names.
+    out = (attach_spread(t.distinct(t.log), user_dim, t.log, t.log_rows)
+           .join(action_dim, (F.col(K) == F.col("_ak")) & (F.col("action_id") == F.col("_aid")), "left"))
     return out.select(K, "id", "user_id", "date", "action_id", "action", "module", "category",
                       "username", "organization_id", "organization", "country")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetfold.jobs.activity_copy import BatchedCatchup
 from fleetfold.jobs.destination import compared_log
-from fleetfold.operators import dedupe
+from fleetfold.operators import dedupe, joins
 from fleetfold.plans import activity, approx, presence, sessions
 from fleetfold.session import new_run_dir
 from fleetfold.sources.tables import FleetTables
@@ -105,3 +105,16 @@ def test_daily_counts_write_few_files(spark, tables):
 def test_reports_on_a_large_log_use_more_tasks(tables, monkeypatch, capsys):
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 10)
     assert any("id#" in line and ", 33)" in line for line in shuffles(approx.approx_top_actions(tables), capsys))
+
+
+def test_rows_of_a_busy_user_are_joined_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 10)
+    users = spark.createDataFrame([(1, 7, "busy"), (1, 8, "calm"), (2, 7, "other"), (1, None, "nobody")],
+                                  "installation_id int, user_id bigint, username string")
+    of = {7: "busy", 8: "calm", 9: None, None: None}
+    rows = [(1, i, 7 if i < 200 else [8, 9, None][i % 3]) for i in range(300)]
+    log = spark.createDataFrame(rows, "installation_id int, id bigint, user_id bigint")
+    found = (joins.attach_spread(log, users, log, 300, most=50)
+             .select("id", "user_id", "username", F.spark_partition_id().alias("task")).collect())
+    assert sorted((r.id, r.username) for r in found) == [(i, of[user]) for _, i, user in rows]
+    assert len({r.task for r in found if r.user_id == 7}) > 1
