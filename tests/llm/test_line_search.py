@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+
+import numpy as np
 
 from fleetfold.llm import line_copies
+from fleetfold.session import shared_dir
 
 
 def test_many_similar_lines(spark):
@@ -23,3 +27,28 @@ def test_many_similar_lines(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id: r.lines_removed for r in line_copies.remove_repeated_lines(docs, least=1).collect()}
     assert found == want and 100 < sum(want.values()) < 650
+
+
+def test_alike_lines_are_not_paired(spark):
+    names = [f"w{k}" for k in range(30)]
+    texts = [" ".join([*names[:k % 30], f"x{k}", *names[k % 30 + 1:]]) for k in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    folder = Path(shared_dir(spark).removeprefix("file:"), "fleetfold")
+    before = set(folder.glob("line-copies-*"))
+    assert line_copies.remove_repeated_lines(docs, least=1).where("lines_removed = 1").count() == 399
+    run, = set(folder.glob("line-copies-*")) - before
+    assert max(spark.read.parquet(str(table)).count() for table in run.iterdir()) <= 800
+
+
+def test_similar_sets_share_a_key():
+    draw, sets = np.random.default_rng(3), []
+    for n in range(4, 160):
+        words = np.unique(draw.integers(0, 1 << 40, n, np.uint64))
+        sets += [words, words[draw.permutation(n)[:-(-n * 8 // 10)]]]
+    size = np.array([len(s) for s in sets])
+    keys = line_copies.line_keys(np.concatenate([np.sort(s) for s in sets]), size, 80)
+    found = [{} for _ in sets]
+    for line, key, parity, limit in zip(*(column.tolist() for column in keys)):
+        found[line][key] = parity, limit
+    for a, b in zip(found[::2], found[1::2]):
+        assert any((a[k][0] ^ b[k][0]).bit_count() <= min(a[k][1], b[k][1]) for k in a.keys() & b.keys())
