@@ -20,7 +20,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+
 # Pieces of these characters have one spelling in every Unicode version and normal form, and
 # lower-case letter by letter. Other pieces go through the library's whole pipeline.
 _PLAIN = regex.compile(r"[!-~¡-¬®-įı-ňŊ-ž]+")
-_REMEMBERED = 1 << 19
+_REMEMBERED = 3 << 17  # in each half of the memory, at some 200 bytes each
 
 
 def read_vocabulary(folder: str | None = None) -> str:
@@ -36,6 +36,28 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
+class Recent(dict):
+    """What was asked for lately, in two halves. A full newer half becomes the older one, whose entries go
+    unless they are asked for again. So what comes often stays, and what is rare takes bounded room."""
+
+    def __init__(self, most: int):
+        super().__init__()
+        self.most, self.older = most, {}
+
+    def turn(self) -> bool:
+        """Whether the newer half was full and is now empty."""
+        if full := len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+        return full
+
+    def recall(self, keys: set[str]) -> set[str]:
+        """Take ``keys`` over from the older half; returns those that have to be learnt."""
+        known = keys & self.older.keys()
+        self.update(zip(known, map(self.older.__getitem__, known)))
+        return keys - known
+
+
 class PieceEncoder:
     """Ids (as little-endian 32-bit bytes) and decoded text of space-separated pieces."""
 
@@ -48,34 +70,32 @@ class PieceEncoder:
         self.merge = self.tokenizer.model.tokenize
         self.letters = byte_letters()
         self.lexicon = lexicon
-        # Without a lexicon beside it there is room to remember twice as much.
-        self.most = _REMEMBERED if lexicon else 2 * _REMEMBERED
-        self.words: dict[str, bytes] = {}
-        self.ids: dict[str, bytes] = {"": b""}
+        self.ids = Recent(_REMEMBERED)  # of pieces, and of the lower-cased words in them
 
     def word_ids(self, word: str) -> bytes:
         """Ids of one lower-cased word, merged by the vocabulary's rules."""
-        known = self.words.get(word)
+        known = self.ids.get(word)
         if known is None:
-            spelled = "".join(map(self.letters.__getitem__, word.encode("utf-8")))
-            known = self.words[word] = b"".join([self.packed[token.id] for token in self.merge(spelled)])
+            plain = word.isascii() and word.isprintable()  # each byte then stands for itself
+            spelled = word if plain else "".join(map(self.letters.__getitem__, word.encode("utf-8")))
+            known = self.ids[word] = b"".join([self.packed[token.id] for token in self.merge(spelled)])
         return known
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces not met before."""
-        if len(self.words) > self.most:
-            self.words.clear()
         split, unusual = {}, []
         for piece in pieces:
-            if _PLAIN.fullmatch(piece) and "<|" not in piece:
+            if piece.isascii() and piece.isalpha():
+                split[piece] = [piece.lower()]
+            elif _PLAIN.fullmatch(piece) and "<|" not in piece:
                 split[piece] = WORD.findall(piece.lower())
             else:
                 unusual.append(piece)
+        new = self.ids.recall({w for words in split.values() for w in words if w not in self.ids})
         if self.lexicon is not None:
-            new = {w for words in split.values() for w in words if w not in self.words}
-            self.words.update(self.lexicon.find(sorted(new)))
+            self.ids.update(self.lexicon.find(sorted(new)))
         for piece, words in split.items():
-            self.ids[piece] = b"".join(map(self.word_ids, words))
+            self.ids[piece] = b"".join(map(self.word_ids, words)) if len(words) > 1 else self.word_ids(words[0])
         if unusual:
             for piece, code in zip(unusual, self.tokenizer.encode_batch(unusual, add_special_tokens=False)):
                 self.ids[piece] = np.array(code.ids, "<u4").tobytes()
@@ -86,10 +106,9 @@ class PieceEncoder:
         for text in texts:
             pieces = (text or "").replace("\n", " ").split(" ")
             if new := {p for p in pieces if p not in self.ids}:
-                if len(self.ids) > self.most:  # start anew, with all of this text's pieces
-                    self.ids = {"": b""}
+                if self.ids.turn():
                     new = set(pieces)
-                self._learn(new)
+                self._learn(self.ids.recall(new))
             encoded.append(b"".join(map(self.ids.__getitem__, pieces)))
         return encoded
 
