@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.columns import epoch_micros, seconds_between
 from ..operators.dedupe import gather
-from ..operators.ordered import previous_value
 from ..sources.tables import FleetTables
-from .sessions import SESSION_GAP_SECONDS, by_account_hour, merge_sessions, session_pieces, user_sessions
+from .sessions import ACCOUNT, SESSION_GAP_SECONDS, by_account_hour, user_sessions
 
 K = "installation_id"
 
@@ -69,6 +68,12 @@ STEADY_SHARE = 0.5
 STEADY_PAUSES = 20
 
 
+def _pause(earlier: Column, later: str) -> Column:
+    """Whole seconds between two actions; null if less than one."""
+    seconds = F.round(seconds_between(earlier, later)).cast("bigint")
+    return F.when(seconds >= 1, seconds)
+
+
 def automated_accounts(t: FleetTables) -> DataFrame:
     """Every account with activity, how restless, fast and steady it is, and whether a script runs it.
 
@@ -77,19 +82,32 @@ def automated_accounts(t: FleetTables) -> DataFrame:
     second (pauses under a second left out, as one click may log several actions). Any of the three beyond
     what a person does makes the account ``automated``; ``signs`` names them.
     """
-    keys = [K, "user_id"]
-    hours = by_account_hour(t.log, t.log_rows)  # shuffled once for all three
-    rest = REST_HOURS * 3600
-    stretches = (merge_sessions(session_pieces(hours, rest), rest).groupBy(*keys)
-                 .agg(F.sum("actions").alias("actions"),
-                      F.max(seconds_between("session_start", "session_end") / 3600).alias("longest_stretch_hours")))
-    minutes = (hours.groupBy(*keys, "_hour", F.floor(epoch_micros("date") / F.lit(60_000_000)).alias("minute"))
-               .agg(F.count(F.lit(1)).alias("n")).groupBy(*keys).agg(F.max("n").alias("busiest_minute")))
-    pauses = (previous_value(hours, keys, ["date", "id"], "date", "_hour", "before")
-              .withColumn("pause", F.round(seconds_between("before", "date")).cast("bigint")).where("pause >= 1")
-              .groupBy(*keys, "pause").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy(*keys).agg(F.sum("n").alias("pauses"), F.max("n").alias("same")))
-    seen = stretches.join(minutes, keys).join(pauses, keys, "left").withColumn(
+    keys = ACCOUNT
+    # Each hour of an account becomes one row; its pauses are few, as they all lie within the hour.
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy("date")
+    minutes = (by_account_hour(t.log, t.log_rows).withColumn("pause", _pause(F.lag("date").over(in_hour), "date"))
+               .groupBy(*keys, "_hour", F.floor(epoch_micros("date") / F.lit(60_000_000)).alias("minute"))
+               .agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("first"), F.max("date").alias("last"),
+                    F.collect_list("pause").alias("pauses")))
+    hours = (minutes.groupBy(*keys, "_hour")
+             .agg(F.sum("n").alias("n"), F.max("n").alias("busiest"), F.min("first").alias("first"),
+                  F.max("last").alias("last"), F.flatten(F.collect_list("pauses")).alias("pauses")))
+    # All else is found in an account's hours, in order.
+    over = Window.partitionBy(*keys).orderBy("_hour")
+    before = F.lag("last").over(over)
+    rested = F.coalesce(seconds_between(before, F.col("first")) > REST_HOURS * 3600, F.lit(True))
+    awake = (gather(hours, keys, t.log_rows)
+             .withColumns({"pauses": F.concat("pauses", F.array(_pause(before, "first"))),
+                           "since": F.when(rested, F.col("first"))})
+             .withColumn("since", F.max("since").over(over.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    pauses = (awake.select(*keys, "n", "busiest", (seconds_between("since", "last") / 3600).alias("stretch"),
+                           F.posexplode("pauses").alias("at", "pause"))
+              .groupBy(*keys, "pause")
+              .agg(F.count("pause").alias("same"), F.sum(F.when(F.col("at") == 0, F.col("n"))).alias("actions"),
+                   F.max("stretch").alias("stretch"), F.max("busiest").alias("busiest")))
+    seen = pauses.groupBy(*keys).agg(
+        F.sum("actions").alias("actions"), F.max("stretch").alias("longest_stretch_hours"),
+        F.max("busiest").alias("busiest_minute"), F.sum("same").alias("pauses"), F.max("same").alias("same")).withColumn(
         "steady_share", F.when(F.col("pauses") >= STEADY_PAUSES, F.col("same") / F.col("pauses")))
     signs = F.array_compact(F.array(F.when(F.col("longest_stretch_hours") > AWAKE_HOURS, "restless"),
                                     F.when(F.col("busiest_minute") > ACTIONS_PER_MINUTE, "fast"),

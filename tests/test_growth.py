@@ -91,6 +91,10 @@ def test_rhythm_of_accounts_is_taken_from_rows_gathered_by_hour(tables, capsys):
     assert rows and not any(" id#" in line.split("),")[0] for line in rows)
 
 
+def test_rhythm_of_accounts_takes_two_shuffles(tables, capsys):
+    assert len(shuffles(presence.automated_accounts(tables), capsys)) == 2
+
+
 def test_log_with_names_is_dealt_to_more_tasks_when_large(tables, monkeypatch, capsys):
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 10)
     assert any("id#" in line and ", 33)" in line for line in shuffles(activity.dated_log(tables), capsys))
