@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.columns import hour_start, is_enabled, seconds_between
 from ..jobs.activity_copy import copyable_activity
+from ..operators.dedupe import gather
 from ..plans.sessions import by_account_hour, merge_sessions, session_pieces
 from ..schemas import COPIED_COLUMNS
 from ..sources.tables import FleetTables, read_written
@@ -101,6 +102,9 @@ class DedupCopy(LogStreamJob):
     """The log landed from a stream with each ``(installation_id, id)`` exactly once."""
 
 
+PERIOD_USER = [K, "period", "user_id"]
+
+
 class PeriodCounts(LogStreamJob):
     """Actions and distinct users per installation and period, maintained per batch."""
 
@@ -110,8 +114,8 @@ class PeriodCounts(LogStreamJob):
         raise NotImplementedError
 
     def on_new_rows(self, rows: DataFrame, batch_id: int) -> None:
-        per_user = (rows.where(F.col("date").isNotNull())
-                    .groupBy(K, self.period().alias("period"), "user_id")
+        periods = rows.where(F.col("date").isNotNull()).select(K, self.period().alias("period"), "user_id")
+        per_user = (gather(periods, PERIOD_USER, rows.count()).groupBy(*PERIOD_USER)
                     .agg(F.count(F.lit(1)).alias("n")))
         self._write_batch_output(per_user, self.output, batch_id)
 
@@ -119,8 +123,9 @@ class PeriodCounts(LogStreamJob):
         parts = self._read_output(self.output)
         if parts is None:
             return self.spark.createDataFrame([], f"{K} int, period timestamp_ntz, actions bigint, active_users bigint")
-        return parts.groupBy(K, "period").agg(F.sum("n").cast("bigint").alias("actions"),
-                                              F.count_distinct("user_id").alias("active_users"))
+        users = gather(parts.select(*PERIOD_USER, "n"), PERIOD_USER, parts.count()).groupBy(*PERIOD_USER).agg(F.sum("n").alias("n"))
+        return users.groupBy(K, "period").agg(F.sum("n").cast("bigint").alias("actions"),
+                                              F.count("user_id").alias("active_users"))
 
 
 class HourlyCounts(PeriodCounts):

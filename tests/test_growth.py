@@ -95,6 +95,23 @@ def test_rhythm_of_accounts_takes_two_shuffles(tables, capsys):
     assert len(shuffles(presence.automated_accounts(tables), capsys)) == 2
 
 
+def test_daily_counts_of_a_large_log_use_more_tasks(spark, tables, monkeypatch, capsys):
+    stream = streams.DailyActiveUsers(tables, new_run_dir(spark, "many-rows"))
+    assert stream.run().count() == 2
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 1)
+    assert any("user_id#" in line and ", 14)" in line for line in shuffles(stream.counts(), capsys))
+
+
+def test_tasks_of_a_large_log_are_not_merged(spark, log, capsys):
+    usual, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", 8 * cores)
+    try:
+        for rows, fixed in ((cores * dedupe.ROWS_PER_TASK, False), (cores * dedupe.ROWS_PER_TASK + 1, True)):
+            assert ("REPARTITION_BY_NUM" in shuffles(dedupe.gather(log, ["id"], rows), capsys)[0]) == fixed
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_log_with_names_is_dealt_to_more_tasks_when_large(tables, monkeypatch, capsys):
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 10)
     assert any("id#" in line and ", 33)" in line for line in shuffles(activity.dated_log(tables), capsys))
