@@ -97,9 +97,9 @@ def test_rhythm_of_accounts_takes_two_shuffles(tables, capsys):
 
 def test_daily_counts_of_a_large_log_use_more_tasks(spark, tables, monkeypatch, capsys):
     stream = streams.DailyActiveUsers(tables, new_run_dir(spark, "many-rows"))
-    assert stream.run().count() == 2
+    assert stream.run().count() == 6  # three days of two installations, seven users each
     monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 1)
-    assert any("user_id#" in line and ", 14)" in line for line in shuffles(stream.counts(), capsys))
+    assert any("user_id#" in line and ", 42)" in line for line in shuffles(stream.counts(), capsys))
 
 
 def test_tasks_of_a_large_log_are_not_merged(spark, log, capsys):
